@@ -57,18 +57,22 @@ def term_counts(words: Column) -> Column:
     """``array<struct<word, tf>>``: each distinct word of an array with its count.
 
     Counted inside the row by sorting and measuring runs of equal words, which costs
-    n log n per text and needs no document id and no shuffle.
+    n log n per text and needs no document id and no shuffle. Every lambda reads
+    only its own arguments: an outer array referenced inside a lambda would be
+    evaluated again for each element.
     """
     s = F.array_sort(words)
     n = F.size(s)
-    starts = F.filter(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: (i == 1) | (F.try_element_at(s, i) != F.try_element_at(s, i - 1)),
+    # Each sorted word beside its predecessor and its 1-based position.
+    previous = F.slice(F.concat(F.array(F.lit(None).cast("string")), s), 1, F.greatest(n, F.lit(1)))
+    aligned = F.arrays_zip(
+        s.alias("w"), previous.alias("p"), F.sequence(F.lit(1), F.greatest(n, F.lit(1))).alias("i")
+    )
+    starts = F.filter(aligned, lambda z: z["p"].isNull() | (z["w"] != z["p"]))
+    next_starts = F.concat(
+        F.slice(F.transform(starts, lambda z: z["i"]), 2, F.greatest(n, F.lit(1))), F.array(n + 1)
     )
-    ends = F.concat(F.slice(starts, 2, F.greatest(n, F.lit(1))), F.array(n + 1))
     runs = F.zip_with(
-        starts,
-        ends,
-        lambda a, b: F.struct(F.try_element_at(s, a).alias("word"), (b - a).cast("long").alias("tf")),
+        starts, next_starts, lambda a, b: F.struct(a["w"].alias("word"), (b - a["i"]).cast("long").alias("tf"))
     )
     return F.when(n > 0, runs).otherwise(F.array().cast("array<struct<word:string,tf:bigint>>"))
