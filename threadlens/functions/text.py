@@ -19,7 +19,7 @@ ASCII_SPACE = r" \t\n\x0B\f\r"
 NOT_LETTER_OR_SPACE = rf"[^a-z{ASCII_SPACE}]"
 SPACE_RUN = rf"[{ASCII_SPACE}]+"
 
-EMPTY_WORDS = F.array().cast("array<string>")
+EMPTY_WORDS_TYPE = "array<string>"
 
 
 def _not_stop_word(word: Column, stop_words: Sequence[str]) -> Column:
@@ -36,7 +36,7 @@ def tokens(text: Column, stop_words: Sequence[str]) -> Column:
     """Cleaned words in order, repeats kept; empty for a null or wordless text."""
     words = F.split(clean_text(text), SPACE_RUN)
     kept = F.filter(words, lambda w: (w != F.lit("")) & _not_stop_word(w, stop_words))
-    return F.coalesce(kept, EMPTY_WORDS)
+    return F.coalesce(kept, F.array().cast(EMPTY_WORDS_TYPE))
 
 
 def tokens_or_empty_word(text: Column, stop_words: Sequence[str]) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.messages import encode_record, landed_columns
-from threadlens.functions.time import epoch_to_event_time, floor_time
+from threadlens.functions import time as event_time
 from threadlens.operators import approx
 from threadlens.operators import references as refs
 from threadlens.operators import tfidf
@@ -22,10 +22,10 @@ def landed_exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup(inputs.landed(spark, tables_dir))
 
 
-def epoch_to_event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def epoch_to_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landed ``created_utc`` with its event time, null where no calendar holds it."""
     return inputs.landed(spark, tables_dir).select(
-        "created_utc", epoch_to_event_time(F.col("created_utc")).alias("event_time")
+        "created_utc", event_time.epoch_to_event_time(F.col("created_utc")).alias("event_time")
     )
 
 
@@ -56,7 +56,7 @@ def top_references_per_window(spark: SparkSession, tables_dir: str) -> DataFrame
 def approx_distinct_references_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact references and estimated distinct reference texts per hour."""
     e = _events(spark, tables_dir).where(F.col("timestamp").isNotNull())
-    return e.groupBy(floor_time(F.col("timestamp"), 3600).alias("hour_start")).agg(
+    return e.groupBy(event_time.floor_time(F.col("timestamp"), 3600).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_references"), approx.approx_distinct(F.col("reference")).alias("n_distinct_est")
     )
 
