@@ -18,7 +18,12 @@ from threadlens.schemas import RECORD_FIELDS
 _BAD = "_unparsed"
 
 # Strict JSON: NaN and Infinity are not numbers on the wire.
-_OPTIONS = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _BAD, "mode": "PERMISSIVE"}
+_OPTIONS = {
+    "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
+    "columnNameOfCorruptRecord": _BAD,
+    "mode": "PERMISSIVE",
+}
 
 _TYPED = (
     "comment string, prev_comment string, post string, author string, created_utc double, " f"{_BAD} string"
