@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadlens.plans import inputs
-from threadlens.schemas import LANDED_SCHEMA, WIRE_SCHEMA
+from threadlens.schemas import COMMENT_SCHEMA, LANDED_SCHEMA, WIRE_SCHEMA
 from threadlens.sources.tables import stream_table
+from threadlens.streaming import enrich as enrich_stream
 from threadlens.streaming import landing, references, terms
 from threadlens.streaming.triggers import EVERY_FIVE_SECONDS
 from threadlens.workspace import run_folder
@@ -175,3 +176,20 @@ def stream_progress_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = Deployment(spark, wire_stream(spark, tables_dir), inputs.stop_words(spark, tables_dir), run_folder(spark, "fanout"))
     d.drain()
     return d.progress()
+
+
+def stream_thread_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The comment feed enriched as a stream against history tables of the latest
+    comments and posts; rejects go to their own table."""
+    run = run_folder(spark, "stream_enrich")
+    feed = stream_table(spark, tables_dir, COMMENT_SCHEMA, file_glob="forum_comments.parquet")
+    q = enrich_stream.start_enrichment(
+        feed,
+        inputs.comments(spark, tables_dir).drop("event_time"),
+        inputs.posts(spark, tables_dir),
+        f"{run}/enriched",
+        f"{run}/rejects",
+        f"{run}/checkpoint",
+    )
+    run_to_end(q)
+    return enrich_stream.read_output(spark, f"{run}/enriched")
