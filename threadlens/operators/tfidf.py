@@ -30,6 +30,12 @@ from pyspark.sql import functions as F
 from threadlens.functions.text import term_counts
 
 DEFAULT_VOCAB_SIZE = 1000
+
+
+
+def _marker() -> Column:
+    """The cell each document adds to the histogram to be counted: null word, tf 0."""
+    return F.struct(F.lit(None).cast("string").alias("word"), F.lit(0).cast("long").alias("tf"))
 DEFAULT_TOP_K = 10
 SCORE_DECIMALS = 6
 
@@ -96,9 +102,20 @@ def idf_weights(vocab: DataFrame, sizes: DataFrame, keys: Sequence[str]) -> Data
 
 
 def fit(docs: DataFrame, keys: Sequence[str], tokens_col: str = "tokens", vocab_size: int = DEFAULT_VOCAB_SIZE, min_df: int = 1):
-    """Histogram and per-corpus weights (vocabulary with idf) of a document set."""
-    hist = tf_histogram(term_cells(docs, keys, tokens_col), keys)
-    weights = idf_weights(vocabulary(term_stats(hist, keys), keys, vocab_size, min_df), corpus_sizes(docs, keys), keys)
+    """Histogram and per-corpus weights (vocabulary with idf) of a document set.
+
+    Every document also emits one marker cell (null word, ``tf`` 0), so the
+    histogram carries each corpus's document count, tokenless documents included,
+    and the documents are read and shuffled once for counts, vocabulary and scores.
+    """
+    marked = docs.select(
+        *keys,
+        F.explode(F.concat(F.array(_marker()), term_counts(F.col(tokens_col)))).alias("_t"),
+    ).select(*keys, F.col("_t.word").alias("word"), F.col("_t.tf").alias("tf"))
+    all_cells = tf_histogram(marked, keys)
+    sizes = all_cells.where(F.col("word").isNull()).select(*keys, F.col("n_cells").alias("n_docs"))
+    hist = all_cells.where(F.col("word").isNotNull())
+    weights = idf_weights(vocabulary(term_stats(hist, keys), keys, vocab_size, min_df), sizes, keys)
     return hist, weights
 
 

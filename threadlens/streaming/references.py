@@ -19,6 +19,12 @@ from threadlens.streaming.triggers import EVERY_FIVE_SECONDS
 
 WATERMARK_DELAY = "2 minutes"
 
+# Late rows are dropped by the watermark in force at their own trigger: the
+# greatest event time of earlier triggers minus the delay. Spark's default, made
+# for chains of stateful operators, filters late rows by the previous trigger's
+# watermark instead; these queries hold a single aggregation.
+_LATE_ROWS_BY_CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
 
 def watermarked_references(landed: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """``(timestamp, kind, reference)`` events with the watermark on ``timestamp``."""
@@ -37,6 +43,7 @@ def start_updates(
     updates: DataFrame, result_path: str, checkpoint: str, trigger: dict | None = None, query_name: str | None = None
 ) -> StreamingQuery:
     """Write each micro-batch of window updates to the result table's batch folders."""
+    spark = updates.sparkSession
     writer = (
         updates.writeStream.outputMode("update")
         .foreachBatch(batches.batch_writer(result_path))
@@ -45,7 +52,18 @@ def start_updates(
     )
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start()
+    # A query takes its settings when it starts, so the session keeps its own.
+    saved = {k: spark.conf.get(k, None) for k in _LATE_ROWS_BY_CURRENT_WATERMARK}
+    try:
+        for k, v in _LATE_ROWS_BY_CURRENT_WATERMARK.items():
+            spark.conf.set(k, v)
+        return writer.start()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def start_reference_totals(landed: DataFrame, result_path: str, checkpoint: str, trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
