@@ -61,7 +61,7 @@ def term_counts(words: Column) -> Column:
     only its own arguments: an outer array referenced inside a lambda would be
     evaluated again for each element.
     """
-    s = F.array_sort(words)
+    s = F.sort_array(words)
     n = F.size(s)
     # Each sorted word beside its predecessor and its 1-based position.
     previous = F.slice(F.concat(F.array(F.lit(None).cast("string")), s), 1, F.greatest(n, F.lit(1)))
@@ -76,3 +76,23 @@ def term_counts(words: Column) -> Column:
         starts, next_starts, lambda a, b: F.struct(a["w"].alias("word"), (b - a["i"]).cast("long").alias("tf"))
     )
     return F.when(n > 0, runs).otherwise(F.array().cast("array<struct<word:string,tf:bigint>>"))
+
+
+def sorted_term_counts(sorted_words: Column) -> Column:
+    """As :func:`term_counts`, for a column that already holds a sorted array.
+
+    The lambdas index the column directly, which is cheap only when it is a
+    column of an earlier projection (``sort_array`` in one ``select``, this in the
+    next), not an expression that would be evaluated again for each element.
+    """
+    s = sorted_words
+    n = F.size(s)
+    one = F.greatest(n, F.lit(1))
+    starts = F.filter(
+        F.sequence(F.lit(1), one), lambda i: (i == 1) | (F.try_element_at(s, i) != F.try_element_at(s, i - 1))
+    )
+    ends = F.concat(F.slice(starts, 2, one), F.array(n + 1))
+    runs = F.zip_with(
+        starts, ends, lambda a, b: F.struct(F.try_element_at(s, a).alias("word"), (b - a).cast("long").alias("tf"))
+    )
+    return F.when(n > 0, runs).otherwise(F.array().cast("array<struct<word:string,tf:bigint>>"))

@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.functions.text import term_counts
+from threadlens.functions.text import sorted_term_counts
 
 DEFAULT_VOCAB_SIZE = 1000
 
@@ -46,9 +46,16 @@ def corpus_sizes(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return docs.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_docs"))
 
 
+def _sorted(docs: DataFrame, keep: Sequence[str], tokens_col: str) -> DataFrame:
+    """``keep + _sorted``: each document's tokens sorted once, in their own
+    projection, for :func:`sorted_term_counts` to index."""
+    return docs.select(*keep, F.sort_array(F.col(tokens_col)).alias("_sorted"))
+
+
 def term_cells(docs: DataFrame, keys: Sequence[str], tokens_col: str, id_cols: Sequence[str] = ()) -> DataFrame:
     """``keys + id_cols + (word, tf)``: one row per document and distinct word."""
-    return docs.select(*keys, *id_cols, F.explode(term_counts(F.col(tokens_col))).alias("_t")).select(
+    sorted_docs = _sorted(docs, [*keys, *id_cols], tokens_col)
+    return sorted_docs.select(*keys, *id_cols, F.explode(sorted_term_counts(F.col("_sorted"))).alias("_t")).select(
         *keys, *id_cols, F.col("_t.word").alias("word"), F.col("_t.tf").alias("tf")
     )
 
@@ -108,9 +115,9 @@ def fit(docs: DataFrame, keys: Sequence[str], tokens_col: str = "tokens", vocab_
     histogram carries each corpus's document count, tokenless documents included,
     and the documents are read and shuffled once for counts, vocabulary and scores.
     """
-    marked = docs.select(
+    marked = _sorted(docs, keys, tokens_col).select(
         *keys,
-        F.explode(F.concat(F.array(_marker()), term_counts(F.col(tokens_col)))).alias("_t"),
+        F.explode(F.concat(F.array(_marker()), sorted_term_counts(F.col("_sorted")))).alias("_t"),
     ).select(*keys, F.col("_t.word").alias("word"), F.col("_t.tf").alias("tf"))
     all_cells = tf_histogram(marked, keys)
     sizes = all_cells.where(F.col("word").isNull()).select(*keys, F.col("n_cells").alias("n_docs"))
@@ -188,7 +195,9 @@ def dense_features(docs: DataFrame, weights: DataFrame, keys: Sequence[str], id_
     vocab = weights.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("term_index", "word", "idf"))).alias("_vocab")
     )
-    per_doc = docs.select(*keys, id_col, F.map_from_entries(term_counts(F.col(tokens_col))).alias("_tf"))
+    per_doc = _sorted(docs, [*keys, id_col], tokens_col).select(
+        *keys, id_col, F.map_from_entries(sorted_term_counts(F.col("_sorted"))).alias("_tf")
+    )
     joined = per_doc.join(vocab, list(keys))
     cells = F.transform(
         F.col("_vocab"),

@@ -5,7 +5,7 @@ One new document changes a window's document count and with it every score in
 the window, so each micro-batch:
 
 1. appends its documents (window and token array, no raw text) to a history
-   table, in a folder per batch id and partitioned by window, so a replayed batch
+   table, in a folder per batch id, sorted by window, so a replayed batch
    replaces its own history;
 2. reads back the whole history of the windows it touched, and only those;
 3. scores those windows with the batch TF-IDF operator and writes their complete
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,31 +34,70 @@ WINDOW = ["window_start", "window_end"]
 WINDOW_KEY = "window_id"
 
 
-def window_documents(landed: DataFrame, stop_words: Sequence[str], seconds: int = 60) -> DataFrame:
-    """Landed rows with a time, as documents of their epoch-aligned window:
-    ``window_id`` (epoch seconds of the start), ``window_start``, ``window_end``
-    and ``tokens``."""
+def window_rows(landed: DataFrame, seconds: int = 60) -> DataFrame:
+    """Landed rows with a time, with their epoch-aligned window: ``window_id``
+    (epoch seconds of the start), ``window_start``, ``window_end`` and ``comment``."""
     s = F.unix_seconds(F.col("timestamp"))
     start = s - F.pmod(s, F.lit(seconds))
     return landed.where(F.col("timestamp").isNotNull()).select(
         start.alias(WINDOW_KEY),
         F.timestamp_seconds(start).alias("window_start"),
         F.timestamp_seconds(start + seconds).alias("window_end"),
-        tokens(F.col("comment"), stop_words).alias("tokens"),
+        "comment",
     )
 
 
-def rescore_batch(history_path: str, result_path: str, k: int = tfidf.DEFAULT_TOP_K, vocab_size: int = tfidf.DEFAULT_VOCAB_SIZE):
-    """The ``foreachBatch`` function of the ranking stream."""
+def as_documents(rows: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    return rows.select(WINDOW_KEY, *WINDOW, tokens(F.col("comment"), stop_words).alias("tokens"))
+
+
+def window_documents(landed: DataFrame, stop_words: Sequence[str], seconds: int = 60) -> DataFrame:
+    """Landed rows with a time as token documents of their window."""
+    return as_documents(window_rows(landed, seconds), stop_words)
+
+
+# A batch touching at most this many windows reads their history with a literal
+# filter that the Parquet scan pushes down; more windows use a semi-join.
+MAX_LISTED_WINDOWS = 10_000
 
-    def run(docs: DataFrame, batch_id: int) -> None:
-        spark = docs.sparkSession
-        if docs.isEmpty():
+
+def rescore_batch(
+    stop_words: Sequence[str],
+    history_path: str,
+    result_path: str,
+    k: int = tfidf.DEFAULT_TOP_K,
+    vocab_size: int = tfidf.DEFAULT_VOCAB_SIZE,
+):
+    """The ``foreachBatch`` function of the ranking stream.
+
+    A batch's documents are range-partitioned and sorted by window before they are
+    written, so the text work spreads over the cluster and each history file holds
+    a contiguous run of windows whose Parquet statistics let later reads skip it.
+    """
+
+    def run(rows: DataFrame, batch_id: int) -> None:
+        # The batch is bounded by the stream's files per trigger and read three
+        # times (windows, range bounds, documents), so it is kept for the batch.
+        rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _rescore(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _rescore(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        touched = rows.select(WINDOW_KEY).distinct().limit(MAX_LISTED_WINDOWS + 1).collect()
+        if not touched:
             return
-        batches.write_batch(docs, history_path, batch_id, partition_by=[WINDOW_KEY])
-        touched = spark.read.parquet(batches.batch_folder(history_path, batch_id)).select(WINDOW_KEY).distinct()
+        n_files = max(1, spark.sparkContext.defaultParallelism)
+        spread = rows.repartitionByRange(n_files, WINDOW_KEY).sortWithinPartitions(WINDOW_KEY)
+        batches.write_batch(as_documents(spread, stop_words), history_path, batch_id)
         history = batches.read_batches(spark, history_path).where(F.col(batches.BATCH_COLUMN) <= batch_id)
-        window_docs = history.join(touched, WINDOW_KEY, "left_semi")
+        if len(touched) <= MAX_LISTED_WINDOWS:
+            window_docs = history.where(F.col(WINDOW_KEY).isin([r[WINDOW_KEY] for r in touched]))
+        else:
+            ids = spark.read.parquet(batches.batch_folder(history_path, batch_id)).select(WINDOW_KEY).distinct()
+            window_docs = history.join(ids, WINDOW_KEY, "left_semi")
         hist, weights = tfidf.fit(window_docs, WINDOW, vocab_size=vocab_size)
         ranking = tfidf.top_cells(hist, weights, WINDOW, k).select(
             "word", "tfidf", F.col("rank").cast("int").alias("rank"), *WINDOW
@@ -79,8 +119,8 @@ def start_top_terms(
     query_name: str | None = None,
 ) -> StreamingQuery:
     writer = (
-        window_documents(landed, stop_words, seconds)
-        .writeStream.foreachBatch(rescore_batch(history_path, result_path, k))
+        window_rows(landed, seconds)
+        .writeStream.foreachBatch(rescore_batch(stop_words, history_path, result_path, k))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or EVERY_FIVE_SECONDS))
     )
