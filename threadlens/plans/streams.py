@@ -182,11 +182,14 @@ def stream_thread_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The comment feed enriched as a stream against history tables of the latest
     comments and posts; rejects go to their own table."""
     run = run_folder(spark, "stream_enrich")
+    comments_path, posts_path = enrich_stream.write_history(
+        inputs.comments(spark, tables_dir).drop("event_time"), inputs.posts(spark, tables_dir), f"{run}/history"
+    )
     feed = stream_table(spark, tables_dir, COMMENT_SCHEMA, file_glob="forum_comments.parquet")
     q = enrich_stream.start_enrichment(
         feed,
-        inputs.comments(spark, tables_dir).drop("event_time"),
-        inputs.posts(spark, tables_dir),
+        spark.read.parquet(comments_path),
+        spark.read.parquet(posts_path),
         f"{run}/enriched",
         f"{run}/rejects",
         f"{run}/checkpoint",

@@ -11,6 +11,7 @@ replayed batch replaces its own output.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,34 +21,66 @@ from threadlens.streaming import batches
 from threadlens.streaming.triggers import EVERY_FIVE_SECONDS
 
 
+# A micro-batch needing at most this many distinct parent or post keys sends them
+# to every task to narrow the history tables without shuffling them; more keys
+# use a shuffled semi-join.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def _needed(table: DataFrame, table_key: str, rows: DataFrame, row_key: str) -> DataFrame:
+    """Rows of a history table whose key some row of the micro-batch refers to."""
+    keys = rows.select(F.col(row_key).alias(table_key)).where(F.col(table_key).isNotNull()).distinct()
+    if keys.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return table.join(keys, table_key, "left_semi")
+
+
 def enrich_batch(history: DataFrame, posts: DataFrame, enriched_path: str, rejects_path: str):
     """The ``foreachBatch`` function: every feed row of the batch, repeats and
-    re-deliveries included, is either enriched or rejected with its reason."""
+    re-deliveries included, is either enriched or rejected with its reason.
+
+    The history tables are narrowed to the keys the batch refers to before the
+    lookups, so a micro-batch scans them but never shuffles them.
+    """
     parents = history.select(F.col("comment_id").alias("_parent_key"), F.col("body").alias("_parent_body"))
     post_text = posts.select(F.col("post_id").alias("_post_key"), F.col("selftext").alias("_post_text"))
 
     def run(rows: DataFrame, batch_id: int) -> None:
-        looked_up = (
-            rows.join(parents, rows["parent_id"] == parents["_parent_key"], "left")
-            .join(post_text, rows["post_id"] == post_text["_post_key"], "left")
-            .select(
-                "comment_id",
-                F.col("body").alias("comment"),
-                F.col("_parent_body").alias("prev_comment"),
-                F.col("_post_text").alias("post"),
-                F.coalesce(F.col("author"), F.lit(enrich.DELETED_AUTHOR)).alias("author"),
-                "created_utc",
-                F.col("_parent_key").isNotNull().alias("has_parent"),
-                F.col("_post_key").isNotNull().alias("has_post"),
+        rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            found_parents = _needed(parents, "_parent_key", rows, "parent_id")
+            found_posts = _needed(post_text, "_post_key", rows, "post_id")
+            looked_up = (
+                rows.join(found_parents, rows["parent_id"] == found_parents["_parent_key"], "left")
+                .join(found_posts, rows["post_id"] == found_posts["_post_key"], "left")
+                .select(
+                    "comment_id",
+                    F.col("body").alias("comment"),
+                    F.col("_parent_body").alias("prev_comment"),
+                    F.col("_post_text").alias("post"),
+                    F.coalesce(F.col("author"), F.lit(enrich.DELETED_AUTHOR)).alias("author"),
+                    "created_utc",
+                    F.col("_parent_key").isNotNull().alias("has_parent"),
+                    F.col("_post_key").isNotNull().alias("has_post"),
+                )
+                .checkpoint()
             )
-            .checkpoint()
-        )
-        batches.write_batch(enrich.enriched(looked_up), enriched_path, batch_id)
-        batches.write_batch(enrich.rejects(looked_up), rejects_path, batch_id)
+            batches.write_batch(enrich.enriched(looked_up), enriched_path, batch_id)
+            batches.write_batch(enrich.rejects(looked_up), rejects_path, batch_id)
+        finally:
+            rows.unpersist()
 
     return run
 
 
+def write_history(comments: DataFrame, posts: DataFrame, folder: str) -> tuple[str, str]:
+    """Store the latest comments and posts as the history tables the stream looks
+    up, so micro-batches read them instead of recomputing the latest versions."""
+    comments.write.mode("errorifexists").parquet(f"{folder}/comments")
+    posts.write.mode("errorifexists").parquet(f"{folder}/posts")
+    return f"{folder}/comments", f"{folder}/posts"
+
+
 def start_enrichment(
     feed: DataFrame,
     history: DataFrame,
