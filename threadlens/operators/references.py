@@ -58,6 +58,16 @@ def window_reference_counts(events: DataFrame, time_col: str, size_seconds: int
     )
 
 
+def window_kind_totals(events: DataFrame, time_col: str, size_seconds: int = 60, slide_seconds: int = 5) -> DataFrame:
+    """``(window_start, window_end, kind, total_references)`` per sliding window and kind."""
+    return (
+        events.select(time_col, "kind")
+        .groupBy(sliding_windows(F.col(time_col), size_seconds, slide_seconds).alias("w"), "kind")
+        .agg(F.count(F.lit(1)).alias("total_references"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "kind", "total_references")
+    )
+
+
 def minute_kind_totals(events: DataFrame, time_col: str, seconds: int = 60) -> DataFrame:
     """References per tumbling window and kind."""
     return (

@@ -67,6 +67,16 @@ def stream_reference_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return references.final_counts(spark, f"{run}/counts")
 
 
+def reference_kind_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final user, community and URL totals per sliding window, each kind kept
+    apart, maintained by a watermarked stream over landed records."""
+    run = run_folder(spark, "reference_kind_totals")
+    updates = references.window_kind_updates(landed_stream(spark, tables_dir))
+    q = references.start_updates(updates, f"{run}/totals", f"{run}/checkpoint")
+    run_to_end(q)
+    return references.final_kind_totals(spark, f"{run}/totals")
+
+
 def top_terms_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest top-ten TF-IDF ranking of every minute, maintained by a stream."""
     run = run_folder(spark, "top_terms")
@@ -178,9 +188,8 @@ def stream_progress_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return d.progress()
 
 
-def stream_thread_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The comment feed enriched as a stream against history tables of the latest
-    comments and posts; rejects go to their own table."""
+def _enrich_feed_stream(spark: SparkSession, tables_dir: str) -> str:
+    """Run the feed enrichment stream to the end; returns its run folder."""
     run = run_folder(spark, "stream_enrich")
     comments_path, posts_path = enrich_stream.write_history(
         inputs.comments(spark, tables_dir).drop("event_time"), inputs.posts(spark, tables_dir), f"{run}/history"
@@ -195,4 +204,16 @@ def stream_thread_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{run}/checkpoint",
     )
     run_to_end(q)
-    return enrich_stream.read_output(spark, f"{run}/enriched")
+    return run
+
+
+def stream_thread_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The comment feed enriched as a stream against history tables of the latest
+    comments and posts; rejects go to their own table."""
+    return enrich_stream.read_output(spark, f"{_enrich_feed_stream(spark, tables_dir)}/enriched")
+
+
+def stream_thread_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed rows the enrichment stream rejects, each with its reason: a parent
+    not in history (taking priority) or a post not in history."""
+    return enrich_stream.read_output(spark, f"{_enrich_feed_stream(spark, tables_dir)}/rejects")

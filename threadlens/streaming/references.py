@@ -39,6 +39,10 @@ def window_count_updates(landed: DataFrame, delay: str = WATERMARK_DELAY) -> Dat
     return refs.window_reference_counts(watermarked_references(landed, delay), "timestamp")
 
 
+def window_kind_updates(landed: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+    return refs.window_kind_totals(watermarked_references(landed, delay), "timestamp")
+
+
 def start_updates(
     updates: DataFrame, result_path: str, checkpoint: str, trigger: dict | None = None, query_name: str | None = None
 ) -> StreamingQuery:
@@ -86,3 +90,11 @@ def final_counts(spark: SparkSession, result_path: str) -> DataFrame:
     return batches.latest_rows(rows, ["window_start", "reference"]).select(
         "window_start", "window_end", "reference", F.col("count")
     )
+
+
+def final_kind_totals(spark: SparkSession, result_path: str) -> DataFrame:
+    """The last total the stream emitted for each window and kind."""
+    rows = batches.read_batches(spark, result_path)
+    return batches.latest_rows(rows, ["window_start", "kind"]).select(
+        "window_start", "window_end", "kind", "total_references"
+    )
