@@ -116,3 +116,12 @@ def test_landing_stream_equals_batch_decode(spark, small_tables):
     batch = landed_records(wire)
     assert streamed.exceptAll(batch).count() == 0
     assert batch.exceptAll(streamed).count() == 0
+
+
+def test_quarantine_and_landing_split_the_wire(spark, small_tables, scratch_dir):
+    wire = spark.read.parquet(f"{small_tables}/wire_messages.parquet")
+    validation.quarantine_and_land(wire, f"{scratch_dir}/q", f"{scratch_dir}/l")
+    quarantined = spark.read.parquet(f"{scratch_dir}/q")
+    landed_rows = spark.read.parquet(f"{scratch_dir}/l")
+    assert quarantined.count() + landed_rows.count() == wire.count()
+    assert landed_rows.where("timestamp IS NULL OR comment IS NULL").count() == 0

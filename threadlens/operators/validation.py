@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.functions.messages import comment_is_json_string, parse_message
+from threadlens.functions.messages import comment_is_json_string, landed_columns, parse_message
 from threadlens.functions.time import epoch_to_event_time
 
 OK = "ok"
@@ -57,3 +57,12 @@ def duplicate_lines(messages: DataFrame) -> DataFrame:
         )
         .where(F.col("n_copies") >= 2)
     )
+
+
+def quarantine_and_land(messages: DataFrame, quarantine_path: str, landing_path: str) -> None:
+    """Write the lines that fail a check, with their reason, to the quarantine
+    table, and land only the lines that pass, as typed records with an event time."""
+    checked = with_outcome(messages)
+    quarantined(checked).write.mode("errorifexists").parquet(quarantine_path)
+    passed = checked.where(F.col("outcome") == OK)
+    passed.select(*landed_columns(F.col("value"))).write.mode("errorifexists").parquet(landing_path)

@@ -10,6 +10,7 @@ from threadlens.functions.messages import landed_columns
 from threadlens.operators import references as refs
 from threadlens.operators import validation, watermarks
 from threadlens.plans import inputs
+from threadlens.workspace import run_folder
 
 
 def message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,8 +19,11 @@ def message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Wire lines that cannot become a usable record, with the first reason found."""
-    return validation.quarantined(validation.with_outcome(inputs.wire(spark, tables_dir)))
+    """Wire lines that cannot become a usable record, with the first reason found,
+    written to their own table while only the passing lines are landed."""
+    run = run_folder(spark, "quarantine")
+    validation.quarantine_and_land(inputs.wire(spark, tables_dir), f"{run}/quarantine", f"{run}/landed")
+    return spark.read.parquet(f"{run}/quarantine")
 
 
 def message_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,6 +35,12 @@ def run_to_end(*queries: StreamingQuery) -> None:
             q.stop()
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Write the latest values as a result table and read it back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def wire_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_table(spark, tables_dir, WIRE_SCHEMA, file_glob="wire_messages.parquet")
 
@@ -56,7 +62,7 @@ def reference_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "reference_totals")
     q = references.start_reference_totals(landed_stream(spark, tables_dir), f"{run}/totals", f"{run}/checkpoint")
     run_to_end(q)
-    return references.final_totals(spark, f"{run}/totals")
+    return _stored(references.final_totals(spark, f"{run}/totals"), f"{run}/latest")
 
 
 def stream_reference_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +70,7 @@ def stream_reference_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "reference_counts")
     q = references.start_reference_counts(landed_stream(spark, tables_dir), f"{run}/counts", f"{run}/checkpoint")
     run_to_end(q)
-    return references.final_counts(spark, f"{run}/counts")
+    return _stored(references.final_counts(spark, f"{run}/counts"), f"{run}/latest")
 
 
 def reference_kind_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
