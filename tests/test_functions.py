@@ -90,3 +90,21 @@ def test_channel_selection_ignores_case_not_space(spark):
     df = spark.createDataFrame(rows, "channel string")
     kept = sorted(r.channel for r in select_channels(df, ["eurocuplive", "COURTLINE"]).collect())
     assert kept == ["CourtLine", "EUROCUPLIVE", "EuroCupLive", "eurocuplive"]
+
+
+def test_dense_vectors_follow_vocabulary_order(spark):
+    from threadlens.operators import tfidf
+
+    # Two windows, one with a two-word vocabulary, one with three.
+    docs = spark.createDataFrame(
+        [(1, 1, ["goal", "goal", "ref"]), (1, 2, ["ref"]), (2, 3, ["a", "b", "c", "c"]), (2, 4, [])],
+        "w int, doc int, tokens array<string>",
+    )
+    _, weights = tfidf.fit(docs, ["w"])
+    features = tfidf.dense_features(docs, weights, ["w"], "doc")
+    vectors = {r.doc: r for r in tfidf.dense_vectors(features, ["w"], "doc").collect()}
+    rows = {(r.doc, r.term_index): r.tfidf for r in features.collect()}
+    for doc, v in vectors.items():
+        assert v.n_terms == len(v.scores)
+        assert v.scores == [rows[(doc, i)] for i in range(v.n_terms)]
+    assert vectors[4].scores == [0.0, 0.0, 0.0]

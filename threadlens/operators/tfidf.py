@@ -210,3 +210,24 @@ def dense_features(docs: DataFrame, weights: DataFrame, keys: Sequence[str], id_
     return joined.select(*keys, id_col, F.explode(cells).alias("_c")).select(
         *keys, id_col, "_c.term_index", "_c.word", "_c.tfidf"
     )
+
+
+def dense_vectors(features: DataFrame, keys: Sequence[str], id_col: str, size_col: str = "n_terms") -> DataFrame:
+    """One ``array<double>`` of scores per document, in vocabulary order, from the
+    rows of :func:`dense_features`: ``keys + (id_col, n_terms, scores)``.
+
+    Each document's array has one entry per word of its corpus's vocabulary, so it
+    is bounded by the vocabulary size; positions missing from the rows score 0.
+    """
+    per_doc = features.groupBy(*keys, id_col).agg(
+        F.map_from_entries(F.collect_list(F.struct("term_index", "tfidf"))).alias("_scores"),
+        F.count(F.lit(1)).cast("int").alias(size_col),
+    )
+    return per_doc.select(
+        *keys,
+        id_col,
+        size_col,
+        F.transform(
+            F.sequence(F.lit(0), F.col(size_col) - 1), lambda i: F.coalesce(F.col("_scores")[i], F.lit(0.0))
+        ).alias("scores"),
+    )
