@@ -20,6 +20,7 @@ def _one(spark, col, value, schema="v string"):
 
 
 def test_first_references_follow_patterns(spark):
+    # Made-up comment text for the test, with near misses of each pattern.
     text = "hey /u/renée and /U/x u/y http://no /r/Court_1-x see https://a.io/r/deep). /u/bob"
     refs = _one(spark, first_references, text)
     assert [(r.kind, r.reference) for r in refs] == [
@@ -53,6 +54,7 @@ def test_url_host(spark):
 
 
 def test_tokens_delete_characters_and_stop_words(spark):
+    # Made-up comment text for the test.
     text = "Don't  STOP\tthe half-time\x0bMbappé https://x.io　end"
     words = _one(spark, lambda c: tokens(c, STOP), text)
     assert words == ["dont", "stop", "halftime", "mbapp", "httpsxioend"]

@@ -13,7 +13,7 @@ the window, so each micro-batch:
 
 The current ranking of a window is the one written by the latest batch that
 touched it, so a window's ranking is always replaced whole. Text history lives in
-tables on shared storage, never in driver memory or streaming state.
+tables on shared storage, never in the Spark driver's memory or in streaming state.
 """
 
 from __future__ import annotations
