@@ -15,10 +15,13 @@ from threadlens.workspace import run_folder
 WINDOW = ["window_start", "window_end"]
 
 
-def _prepared(spark: SparkSession, tables_dir: str, empty_word: bool = False) -> DataFrame:
-    """Latest comments with their whole-minute window and cleaned tokens."""
+def _prepared(spark: SparkSession, tables_dir: str, empty_word: bool = False, windowed: bool = True) -> DataFrame:
+    """Latest comments with their whole-minute window and cleaned tokens. With
+    ``windowed``, comments without a valid event time (no window) are left out."""
     stop = inputs.stop_words(spark, tables_dir)
-    c = inputs.comments(spark, tables_dir).where(F.col("event_time").isNotNull())
+    c = inputs.comments(spark, tables_dir)
+    if windowed:
+        c = c.where(F.col("event_time").isNotNull())
     s = F.unix_seconds(F.col("event_time"))
     start = s - F.pmod(s, F.lit(60))
     tok = tokens_or_empty_word if empty_word else tokens
@@ -122,7 +125,7 @@ def tfidf_top_terms_empty_token(spark: SparkSession, tables_dir: str) -> DataFra
 
 def channel_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most distinctive words of each community over the whole feed."""
-    docs = _prepared(spark, tables_dir)
+    docs = _prepared(spark, tables_dir, windowed=False)
     _, w = tfidf.fit(docs, ["channel"])
     return tfidf.top_distinct_words(w, ["channel"]).select(
         "channel", F.col("rank").cast("int").alias("rank"), "word", "tfidf"
@@ -151,12 +154,12 @@ def apply_model(docs: DataFrame, model: DataFrame, id_col: str = "comment_id") -
 
 def tfidf_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vocabulary and IDF weights fitted on the whole comment history, stored as a table."""
-    return fit_model(_prepared(spark, tables_dir), f"{run_folder(spark, 'tfidf_model')}/model")
+    return fit_model(_prepared(spark, tables_dir, windowed=False), f"{run_folder(spark, 'tfidf_model')}/model")
 
 
 def tfidf_model_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Later comments scored with a model fitted on earlier ones, split at the median time."""
-    docs = _prepared(spark, tables_dir)
+    docs = _prepared(spark, tables_dir, windowed=False)
     m = median(docs, F.col("created_utc"))
     model = fit_model(docs.where(F.col("created_utc") < F.lit(m)), f"{run_folder(spark, 'tfidf_model')}/model")
     return apply_model(docs.where(F.col("created_utc") >= F.lit(m)), model)
