@@ -47,3 +47,9 @@ def test_term_ranking_reads_comments_once(spark, small_tables):
     plan = executed_plan(terms.tfidf_top_terms(spark, small_tables))
     assert _final_scans(plan) == 1
     assert "Reused" in plan
+
+
+def test_enrichment_reads_comments_once(spark, small_tables):
+    plan = executed_plan(feed.thread_enrich(spark, small_tables))
+    # One scan of comments (shared by a comment and its parent) and one of posts.
+    assert _final_scans(plan) == 2

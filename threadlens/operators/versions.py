@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def latest_rows(df: DataFrame, key: str, order_col: str) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order_col``.
-
-    Planned as a per-key top-1, which Spark runs partly before the shuffle, so a key
-    delivered many times sends one row per map task, not all its copies.
-    Rows tied on ``(key, order_col)`` must be identical copies.
+    """One row per ``key``: the row with the greatest ``order_col`` (a null
+    ``order_col`` ranks lowest). Rows tied on ``(key, order_col)`` must be identical
+    copies.
+
+    An aggregate keeping the whole row of the greatest order value, combined on
+    each map task before the shuffle, so a key delivered many times sends one row
+    per task, not all its copies. Every consumer of the result shares the same
+    aggregate, whatever columns it reads, so a self-join (a comment and its
+    parent) scans and shuffles the table once.
     """
-    w = Window.partitionBy(key).orderBy(F.col(order_col).desc())
-    return df.withColumn("_version_rank", F.row_number().over(w)).where("_version_rank = 1").drop("_version_rank")
+    rank = F.struct(F.col(order_col).isNotNull(), F.col(order_col))
+    return df.groupBy(key).agg(F.max_by(F.struct(*df.columns), rank).alias("_latest")).select("_latest.*")
 
 
 def latest_comments(comments: DataFrame) -> DataFrame:
