@@ -69,3 +69,16 @@ def test_deployment_matches_batch_analyses(spark, small_tables):
         assert r.total_references == totals.get(r.window_start)
         assert (r.top_word, r.top_tfidf) == top.get(r.window_start, (None, None))
     assert {r.window_start for r in summary} == {t for t in totals if t.second == 0} | set(top)
+
+
+def test_streams_over_tables_stored_as_folders(spark, scratch_dir, small_tables):
+    # Made-up landed records for the test: one without references, stored as a folder.
+    rows = spark.createDataFrame(
+        [("plain words here", None, None, "a", 1781956802.0)],
+        "comment string, prev_comment string, post string, author string, created_utc double",
+    ).selectExpr("*", "timestamp_seconds(CAST(created_utc AS BIGINT)) AS timestamp")
+    rows.coalesce(1).write.parquet(f"{scratch_dir}/landed_records.parquet")
+    spark.read.parquet(f"{small_tables}/stop_words.parquet").write.parquet(f"{scratch_dir}/stop_words.parquet")
+    assert streams.reference_totals_stream(spark, scratch_dir).count() == 0
+    ranking = streams.top_terms_stream(spark, scratch_dir).collect()
+    assert sorted(r.word for r in ranking) == ["plain", "words"]

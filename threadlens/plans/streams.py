@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadlens.plans import inputs
 from threadlens.schemas import COMMENT_SCHEMA, LANDED_SCHEMA, WIRE_SCHEMA
-from threadlens.sources.tables import stream_table
+from threadlens.sources.tables import stream_named_table
 from threadlens.streaming import enrich as enrich_stream
 from threadlens.streaming import landing, references, terms
 from threadlens.streaming.triggers import EVERY_FIVE_SECONDS
@@ -42,11 +42,11 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
 
 
 def wire_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_table(spark, tables_dir, WIRE_SCHEMA, file_glob="wire_messages.parquet")
+    return stream_named_table(spark, tables_dir, "wire_messages", WIRE_SCHEMA)
 
 
 def landed_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
-    return stream_table(spark, tables_dir, LANDED_SCHEMA, file_glob="landed_records.parquet", max_files_per_trigger=max_files)
+    return stream_named_table(spark, tables_dir, "landed_records", LANDED_SCHEMA, max_files)
 
 
 def message_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,7 +200,7 @@ def _enrich_feed_stream(spark: SparkSession, tables_dir: str) -> str:
     comments_path, posts_path = enrich_stream.write_history(
         inputs.comments(spark, tables_dir).drop("event_time"), inputs.posts(spark, tables_dir), f"{run}/history"
     )
-    feed = stream_table(spark, tables_dir, COMMENT_SCHEMA, file_glob="forum_comments.parquet")
+    feed = stream_named_table(spark, tables_dir, "forum_comments", COMMENT_SCHEMA)
     q = enrich_stream.start_enrichment(
         feed,
         spark.read.parquet(comments_path),

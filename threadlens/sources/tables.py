@@ -44,3 +44,25 @@ def stream_table(
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.load(folder)
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def stream_named_table(
+    spark: SparkSession,
+    tables_dir: str,
+    name: str,
+    schema: T.StructType,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Table ``name`` of a folder as a file stream, whether it is stored as one
+    ``<name>.parquet`` file beside other tables or as a folder of that name."""
+    path = table_path(tables_dir, name)
+    if _is_directory(spark, path):
+        return stream_table(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+    return stream_table(spark, tables_dir, schema, file_glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger)

@@ -37,12 +37,25 @@ def batch_writer(root: str) -> Callable[[DataFrame, int], None]:
 
 
 def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
+    """Every batch folder under ``root``, with the batch id as a column. With a
+    ``schema`` (which names the batch column too), a stream that wrote no rows
+    reads as an empty table."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
+        if not _has_batches(spark, root):
+            return spark.createDataFrame([], schema)
     return reader.option("basePath", root).parquet(f"{root.rstrip('/')}/{BATCH_COLUMN}=*")
 
 
+def _has_batches(spark: SparkSession, root: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{BATCH_COLUMN}=*")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(path)
+    return found is not None and len(found) > 0
+
+
 def latest_rows(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``batches`` written by the greatest batch id of their key, without
     the batch column. A key's rows from one batch stay together, so a batch that

@@ -78,15 +78,21 @@ def start_reference_counts(landed: DataFrame, result_path: str, checkpoint: str,
     return start_updates(window_count_updates(landed), result_path, checkpoint, trigger, query_name)
 
 
+_WINDOW_FIELDS = "window_start timestamp, window_end timestamp"
+TOTALS_SCHEMA = f"{_WINDOW_FIELDS}, total_references long, {batches.BATCH_COLUMN} long"
+COUNTS_SCHEMA = f"{_WINDOW_FIELDS}, reference string, count long, {batches.BATCH_COLUMN} long"
+KIND_TOTALS_SCHEMA = f"{_WINDOW_FIELDS}, kind string, total_references long, {batches.BATCH_COLUMN} long"
+
+
 def final_totals(spark: SparkSession, result_path: str) -> DataFrame:
     """The last total the stream emitted for each window."""
-    rows = batches.read_batches(spark, result_path)
+    rows = batches.read_batches(spark, result_path, TOTALS_SCHEMA)
     return batches.latest_rows(rows, ["window_start"]).select("window_start", "window_end", "total_references")
 
 
 def final_counts(spark: SparkSession, result_path: str) -> DataFrame:
     """The last count the stream emitted for each window and reference."""
-    rows = batches.read_batches(spark, result_path)
+    rows = batches.read_batches(spark, result_path, COUNTS_SCHEMA)
     return batches.latest_rows(rows, ["window_start", "reference"]).select(
         "window_start", "window_end", "reference", F.col("count")
     )
@@ -94,7 +100,7 @@ def final_counts(spark: SparkSession, result_path: str) -> DataFrame:
 
 def final_kind_totals(spark: SparkSession, result_path: str) -> DataFrame:
     """The last total the stream emitted for each window and kind."""
-    rows = batches.read_batches(spark, result_path)
+    rows = batches.read_batches(spark, result_path, KIND_TOTALS_SCHEMA)
     return batches.latest_rows(rows, ["window_start", "kind"]).select(
         "window_start", "window_end", "kind", "total_references"
     )

@@ -129,7 +129,12 @@ def start_top_terms(
     return writer.start()
 
 
+RANKING_SCHEMA = (
+    f"word string, tfidf double, rank int, window_start timestamp, window_end timestamp, {batches.BATCH_COLUMN} long"
+)
+
+
 def latest_rankings(spark: SparkSession, result_path: str) -> DataFrame:
     """Each window's ranking from the latest batch that rescored it."""
-    rows = batches.read_batches(spark, result_path)
+    rows = batches.read_batches(spark, result_path, RANKING_SCHEMA)
     return batches.latest_rows(rows, ["window_start"]).select("word", "tfidf", "rank", *WINDOW)
