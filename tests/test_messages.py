@@ -125,3 +125,27 @@ def test_quarantine_and_landing_split_the_wire(spark, small_tables, scratch_dir)
     landed_rows = spark.read.parquet(f"{scratch_dir}/l")
     assert quarantined.count() + landed_rows.count() == wire.count()
     assert landed_rows.where("timestamp IS NULL OR comment IS NULL").count() == 0
+
+
+def test_json_landing_reads_back_typed(spark, small_tables, scratch_dir):
+    from threadlens.plans.streams import run_to_end, wire_stream
+    from threadlens.streaming import landing
+
+    q = landing.start_landing(
+        wire_stream(spark, small_tables), f"{scratch_dir}/landed", f"{scratch_dir}/ck", file_format="json"
+    )
+    run_to_end(q)
+    back = landing.read_landing_table(spark, f"{scratch_dir}/landed", file_format="json")
+    expected = landing.landed_records(spark.read.parquet(f"{small_tables}/wire_messages.parquet"))
+    assert back.exceptAll(expected).count() == 0
+    assert expected.exceptAll(back).count() == 0
+
+
+def test_landing_scan_reads_text_timestamps(spark, scratch_dir):
+    from threadlens.streaming import landing
+
+    # Made-up landed lines for the test, with the time written as text in UTC.
+    lines = ['{"comment": "a /u/x", "author": "None", "created_utc": 1781956802.0, "timestamp": "2026-06-20 12:00:02"}']
+    spark.createDataFrame([(v,) for v in lines], "value string").write.text(f"{scratch_dir}/json")
+    row = landing.read_landing_table(spark, f"{scratch_dir}/json", file_format="json").first()
+    assert row.timestamp is not None and row.timestamp.hour == 12 and row.prev_comment is None
