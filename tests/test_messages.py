@@ -149,3 +149,13 @@ def test_landing_scan_reads_text_timestamps(spark, scratch_dir):
     spark.createDataFrame([(v,) for v in lines], "value string").write.text(f"{scratch_dir}/json")
     row = landing.read_landing_table(spark, f"{scratch_dir}/json", file_format="json").first()
     assert row.timestamp is not None and row.timestamp.hour == 12 and row.prev_comment is None
+
+
+def test_validated_landing_stream_equals_batch_quarantine(spark, small_tables):
+    from threadlens.plans import messages
+
+    streamed = streams.landing_quarantine_stream(spark, small_tables)
+    batch = validation.quarantined(validation.with_outcome(spark.read.parquet(f"{small_tables}/wire_messages.parquet")))
+    assert streamed.exceptAll(batch).count() == 0
+    assert batch.exceptAll(streamed).count() == 0
+    assert messages.message_quarantine(spark, small_tables).count() == batch.count()

@@ -17,7 +17,7 @@ from threadlens.plans import inputs
 from threadlens.schemas import COMMENT_SCHEMA, LANDED_SCHEMA, WIRE_SCHEMA
 from threadlens.sources.tables import stream_named_table
 from threadlens.streaming import enrich as enrich_stream
-from threadlens.streaming import landing, references, terms
+from threadlens.streaming import batches, landing, references, terms
 from threadlens.streaming.triggers import EVERY_FIVE_SECONDS
 from threadlens.workspace import run_folder
 
@@ -223,3 +223,15 @@ def stream_thread_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed rows the enrichment stream rejects, each with its reason: a parent
     not in history (taking priority) or a post not in history."""
     return enrich_stream.read_output(spark, f"{_enrich_feed_stream(spark, tables_dir)}/rejects")
+
+
+QUARANTINE_SCHEMA = "value string, received_at timestamp, reason string, batch long"
+
+
+def landing_quarantine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landing stream with validation: messages that fail a check are written
+    with their reason to a quarantine table, and only passing messages land."""
+    run = run_folder(spark, "validated_landing")
+    q = landing.start_validated_landing(wire_stream(spark, tables_dir), f"{run}/landed", f"{run}/quarantine", f"{run}/checkpoint")
+    run_to_end(q)
+    return batches.read_batches(spark, f"{run}/quarantine", QUARANTINE_SCHEMA).drop(batches.BATCH_COLUMN)
