@@ -22,7 +22,7 @@ def enrich_feed(comments: DataFrame, posts: DataFrame, channels=inputs.SELECTED_
     ``posts`` post fetches. The channel selection runs before the lookups; parents
     are looked up among all communities' comments.
     """
-    history = latest_comments(comments)
+    history = latest_comments(comments, shared=True)
     selected = enrich.select_channels(history, channels)
     lookup = enrich.thread_lookup(selected, history, latest_posts(posts))
     return enrich.enriched(lookup), enrich.rejects(lookup)
@@ -62,7 +62,7 @@ def _before(comments: DataFrame, micros: float) -> DataFrame:
 
 
 def _enrich_all(comments: DataFrame, posts: DataFrame) -> DataFrame:
-    history = latest_comments(comments)
+    history = latest_comments(comments, shared=True)
     return enrich.enriched(enrich.thread_lookup(history, history, latest_posts(posts)))
 
 
@@ -106,6 +106,6 @@ def reject_retry(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = inputs.post_fetches(spark, tables_dir)
     m = _split_time(feed)
     rejects_path = f"{run_folder(spark, 'reject_retry')}/rejects"
-    early = latest_comments(_before(feed, m))
+    early = latest_comments(_before(feed, m), shared=True)
     enrich.rejects(enrich.thread_lookup(early, early, latest_posts(posts))).write.mode("errorifexists").parquet(rejects_path)
     return retry_rejects(spark, rejects_path, _enrich_all(feed, posts))

@@ -33,7 +33,7 @@ def post_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = inputs.comments(spark, tables_dir).drop("event_time")
+    c = inputs.comments(spark, tables_dir, shared=True).drop("event_time")
     return enrich.thread_lookup(c, c, inputs.posts(spark, tables_dir))
 
 

@@ -22,9 +22,10 @@ def post_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "forum_posts")
 
 
-def comments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per comment in its latest delivery, with ``event_time``."""
-    latest = latest_comments(comment_feed(spark, tables_dir))
+def comments(spark: SparkSession, tables_dir: str, shared: bool = False) -> DataFrame:
+    """One row per comment in its latest delivery, with ``event_time``. With
+    ``shared``, the reduction is one aggregate that both sides of a self-join read."""
+    latest = latest_comments(comment_feed(spark, tables_dir), shared)
     return latest.withColumn("event_time", epoch_to_event_time(F.col("created_utc")))
 
 
