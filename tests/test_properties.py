@@ -51,3 +51,22 @@ def test_token_counts_match_python(spark, texts):
         words = [w for w in re.split(r"[ \t\n\x0b\f\r]+", cleaned) if w and w not in STOP]
         assert r.words == words
         assert {c.word: c.tf for c in r.counts} == dict(Counter(words))
+
+
+def test_partitioning_does_not_change_results(spark, small_tables):
+    from threadlens.plans import landed, terms
+
+    results = []
+    saved = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(
+                (
+                    sorted(tuple(r) for r in terms.tfidf_top_terms(spark, small_tables).collect()),
+                    sorted(tuple(r) for r in landed.reference_totals(spark, small_tables).collect()),
+                )
+            )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", saved)
+    assert results[0] == results[1]
