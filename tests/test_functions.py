@@ -110,3 +110,10 @@ def test_dense_vectors_follow_vocabulary_order(spark):
         assert v.n_terms == len(v.scores)
         assert v.scores == [rows[(doc, i)] for i in range(v.n_terms)]
     assert vectors[4].scores == [0.0, 0.0, 0.0]
+
+
+def test_folder_without_stop_list_uses_spark_english_list(spark, scratch_dir):
+    from threadlens.sources.tables import read_stop_words
+
+    words = read_stop_words(spark, scratch_dir)
+    assert "the" in words and "and" in words and len(words) > 100

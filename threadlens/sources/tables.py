@@ -19,7 +19,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_stop_words(spark: SparkSession, tables_dir: str) -> list[str]:
-    """The stop list as Python strings, after checking that it is small."""
+    """The stop list as Python strings, after checking that it is small. A folder
+    without a ``stop_words`` table uses Spark's built-in English stop list."""
+    if not _exists(spark, table_path(tables_dir, "stop_words")):
+        from pyspark.ml.feature import StopWordsRemover
+
+        return sorted(set(StopWordsRemover.loadDefaultStopWords("english")))
     words = read_table(spark, tables_dir, "stop_words").where("word IS NOT NULL").select("word").distinct()
     head = words.limit(MAX_STOP_WORDS + 1).collect()
     if len(head) > MAX_STOP_WORDS:
@@ -46,6 +51,12 @@ def stream_table(
     return reader.load(folder)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
