@@ -138,6 +138,13 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     )
 
 
+def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents in which no benchmark item is found."""
+    texts = documents.select(F.xxhash64("text").alias("text_hash"), "text").where("text IS NOT NULL")
+    found = contaminated(texts, benchmark, "text_hash").select("text_hash").distinct()
+    return documents.join(found, F.xxhash64(documents["text"]) == found["text_hash"], "left_anti")
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item found in a document."""
     return contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

@@ -275,7 +275,8 @@ def cut(value: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
 
 
 def without_spans(value: Column, spans: Column) -> Column:
-    """Struct of the bytes ``kept`` of a text and the number of ``gaps``."""
+    """Struct of the bytes ``kept`` of a text and the number of ``gaps``. A character
+    may be cut."""
 
     @F.arrow_udf("kept binary, gaps long")
     def left(values: pa.Array, spans: pa.Array) -> pa.Array:
@@ -298,6 +299,24 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     return joined.select("row", without_spans(F.col("row.text"), F.col("spans")).alias("left")).select("row", "left.*")
 
 
+def readable(kept: Column) -> Column:
+    """Bytes as text, without the remains of characters that were cut."""
+
+    @F.arrow_udf("string")
+    def texts(kept: pa.Array) -> pa.Array:
+        return pa.array([k.as_py().decode(errors="ignore") for k in kept], pa.string())
+
+    return texts(kept)
+
+
+def cleaned_texts(documents: DataFrame) -> DataFrame:
+    """The documents with the texts that ``without_repeats`` leaves, and their new
+    ``n_chars``. A document of which nothing is left has an empty text; null texts stay."""
+    cleaned = without_repeats(documents).select("row", F.when(F.col("row.text").isNotNull(), readable(F.col("kept"))).alias("left"))
+    new = {"text": F.col("left").alias("text"), "n_chars": F.length("left").cast("long").alias("n_chars")}
+    return cleaned.select(*(new.get(c, F.col("row")[c].alias(c)) for c in documents.columns))
+
+
 def deduplicated_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What ``without_repeats`` removes from each document, and a digest of the rest."""
     found = without_repeats(read_table(spark, tables_dir, "documents"))

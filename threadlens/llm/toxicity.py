@@ -141,6 +141,13 @@ def probabilities(chain: Chain, text: Column) -> Column:
     return scored(text)
 
 
+def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that are not toxic, with their own columns."""
+    scored = probabilities(train(documents, labels), F.col("text"))["toxic"]
+    kept = documents.select(F.struct("*").alias("row"), scored.alias("toxic")).where(F.col("toxic") < REJECTED_FROM)
+    return kept.select("row.*")
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probabilities of ``CATEGORIES`` and the verdict ``is_toxic`` of every document.
     Repeated rows stay; an empty or null text is judged by the classifiers' bias."""
