@@ -33,7 +33,9 @@ SPACE = "▁"
 #: Words, line ends and spaces of a text whose spaces are written as ``SPACE``.
 WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: A worker forgets its words beyond this many; longer words are not remembered.
-WORDS_KEPT, LONGEST_KEPT = 600_000, 40
+WORDS_KEPT, LONGEST_KEPT = 400_000, 40
+#: Texts encoded at a time.
+TOGETHER = 500
 NONE = np.iinfo(np.int32).max
 #: One text in this many, and the first of each batch, is checked against the library.
 CHECK_EVERY = 32
@@ -159,8 +161,8 @@ class PieceMerger:
 
     def encode(self, texts: list[str]) -> Iterator[list[int]]:
         """Ids of each text, without begin or end id."""
-        for k in range(0, len(texts), 1000):
-            split = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts[k : k + 1000]]
+        for k in range(0, len(texts), TOGETHER):
+            split = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts[k : k + TOGETHER]]
             words = set().union(*split)
             new = words - self.known.keys()
             if len(self.known) + len(new) > WORDS_KEPT:
@@ -187,19 +189,19 @@ def encoder(model: bytes, end: bool = True, check_every: int = CHECK_EVERY):
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         merge = merger(model)
         library, last = merge.library, [merge.library.eos_id()] if end else []
-        for texts in batches:
-            ids, decoded = [], []
-            strings = [t or "" for t in texts.to_pylist()]
-            for k, (text, found) in enumerate(zip(strings, merge.encode(strings), strict=True)):
-                found += last
-                if k % check_every == 0 and found != library.encode(text, add_eos=end):
-                    raise AssertionError(f"ids differ from the library's for {text[:200]!r}")
-                decoded.append(library.decode(found))
-                ids.append(pa.array(found, pa.int32()))
-            counts = pa.array([0, *map(len, ids)], pa.int32())
-            flat = pa.concat_arrays(ids) if ids else pa.array([], pa.int32())
-            lists = pa.ListArray.from_arrays(pa.compute.cumulative_sum(counts), flat)
-            yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
+        for batch in batches:
+            for at in range(0, len(batch), TOGETHER):
+                texts = [t or "" for t in batch.slice(at, TOGETHER).to_pylist()]
+                ids, decoded = [], []
+                for k, (text, found) in enumerate(zip(texts, merge.encode(texts), strict=True)):
+                    found += last
+                    if k % check_every == 0 and found != library.encode(text, add_eos=end):
+                        raise AssertionError(f"ids differ from the library's for {text[:200]!r}")
+                    decoded.append(library.decode(found))
+                    ids.append(pa.array(found, pa.int32()))
+                ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+                lists = pa.ListArray.from_arrays(ends, pa.concat_arrays(ids))
+                yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
 
     return encoded
 
