@@ -7,11 +7,11 @@ the other. Texts that share any of many sketches are candidates and are aligned:
 similarity is the length of the longest common subsequence of runs over the number of
 runs in either, 0.8 or more for near copies.
 
-A group of candidates is first aligned with one member only. Those it leaves apart are
-then aligned with all members that may still be near: similarity is bounded by shared
-runs, whose distance obeys the triangle inequality. No two near texts that share a
-sketch stay unlinked, and groups of many alike texts need no comparison of all pairs.
-Exact copies count as one text throughout.
+A group of candidates is first aligned with one member only. Texts that it leaves apart
+are joined with all texts of their groups by their rarest runs: near texts have so many
+runs in common that one must be among the rarest fifth of either. So no two near texts
+that share a sketch stay unlinked, and a group whose texts share a common passage needs
+no comparison of all pairs. Exact copies count as one text throughout.
 """
 
 from __future__ import annotations
@@ -133,28 +133,53 @@ def aligned(a: list[bytes], b: list[bytes], band: int) -> int:
     return len(b) - open_.bit_count()
 
 
-def compared(a: bytes, b: bytes, least: float = SIMILARITY) -> tuple[float, bool]:
-    """Distance of two texts by the runs they share, and whether they are near."""
+def compared(a: bytes, b: bytes, least: float = SIMILARITY) -> bool:
+    """Whether two texts are near."""
     a, b = runs_of(a), runs_of(b)
     total = len(a) + len(b)
     shared = (Counter(a) & Counter(b)).total()
-    distance = 1 - shared / max(1, total - shared)
-    if distance > 1 - least + 1e-9:
-        return distance, False
+    if not total or shared < least * (total - shared) - 1e-9:
+        return False
     # near texts differ in so few runs that no match lies further apart
     common = aligned(a, b, int(total * (1 - least) / (1 + least)) + 1)
-    return distance, common >= least * (total - common) - 1e-9
+    return common >= least * (total - common) - 1e-9
+
+
+def labelled(words: Column) -> Column:
+    """Hashes of the labelled runs of a text, given as its ``words``."""
+
+    @F.arrow_udf("array<long>")
+    def runs(texts: pa.Array) -> pa.Array:
+        found = []
+        for text in texts:
+            word = np.frombuffer(text.as_py(), np.uint16).astype(np.uint64)
+            none = np.zeros(len(word), np.int64)
+            found.append(labelled_runs(arrays.Words(word, none, none, none, arrays.mixed(word + np.uint64(1))))[1].view(np.int64))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    return runs(words)
+
+
+def rarest_runs(texts: DataFrame) -> DataFrame:
+    """``key``, ``size`` and ``run`` for those of the rarest runs of each text, given
+    with its ``words``, of which one must be shared by a near text, and that another
+    text has at all."""
+    runs = texts.select("key", labelled(F.col("words")).alias("runs")).select("key", F.size("runs").alias("size"), F.explode("runs").alias("run"))
+    shared = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
+    sorted_ = runs.join(shared, "run").groupBy("key", "size").agg(F.array_sort(F.collect_list(F.struct("n", "run"))).alias("runs"))
+    # runs that no other text has are the rarest of all
+    wanted = F.col("size") - F.ceil(F.col("size") * SIMILARITY - 1e-6) + 1 - (F.col("size") - F.size("runs"))
+    return sorted_.where(wanted > 0).select("key", "size", F.explode(F.slice("runs", F.lit(1), wanted.cast("int"))).alias("r")).select(
+        "key", "size", "r.run"
+    )
 
 
 def near(a: Column, b: Column) -> Column:
-    """Struct of ``distance`` and ``linked`` for two texts, given as their ``words``."""
+    """Whether two texts, given as their ``words``, are near."""
 
-    @F.arrow_udf("distance double, linked boolean")
+    @F.arrow_udf("boolean")
     def pairs(a: pa.Array, b: pa.Array) -> pa.Array:
-        found = [compared(x.as_py(), y.as_py()) for x, y in zip(a, b, strict=True)]
-        return pa.StructArray.from_arrays(
-            [pa.array([d for d, _ in found], pa.float64()), pa.array([n for _, n in found], pa.bool_())], ["distance", "linked"]
-        )
+        return pa.array([compared(x.as_py(), y.as_py()) for x, y in zip(a, b, strict=True)], pa.bool_())
 
     return pairs(a, b)
 
@@ -192,13 +217,13 @@ def near_copies(documents: DataFrame) -> DataFrame:
     members = spark.read.parquet(f"{folder}/members")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
-        """Write the pairs ``a`` - ``b`` with the result of their comparison."""
+        """Write the pairs ``a`` - ``b`` and whether they are ``linked``."""
         words = rows.select("key", "words").join(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "key", "left_semi")
         words = words.groupBy("key").agg(F.first("words").alias("words"))
         joined = pairs.join(words.select(F.col("key").alias("a"), F.col("words").alias("words_a")), "a").join(
             words.select(F.col("key").alias("b"), F.col("words").alias("words_b")), "b"
         )
-        joined.select("a", "b", near(F.col("words_a"), F.col("words_b")).alias("found")).select("a", "b", "found.*").write.parquet(
+        joined.select("a", "b", near(F.col("words_a"), F.col("words_b")).alias("linked")).write.parquet(
             f"{folder}/{name}"
         )
         return spark.read.parquet(f"{folder}/{name}")
@@ -206,19 +231,23 @@ def near_copies(documents: DataFrame) -> DataFrame:
     first = verified(members.where("key <> leader").select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct(), "first")
     joined = components(first.where("linked"), f"{folder}/joined")
 
-    # texts apart from the leader of their sketch, and those of the sketch they may be near
+    # texts apart from the leader of a sketch, and all others that have the sketch
     component = F.coalesce("component", "key").alias("component")
     placed = members.join(joined.withColumnRenamed("node", "key"), "key", "left").select("sketch", "leader", "key", component)
-    distance = first.select(F.col("a").alias("key"), F.col("b").alias("leader"), "distance")
-    placed = placed.join(distance, ["key", "leader"], "left").na.fill(0.0, ["distance"])
     led = joined.select(F.col("node").alias("leader"), F.col("component").alias("led"))
-    apart = placed.join(led, "leader", "left").where(F.col("component") != F.coalesce("led", "leader"))
-    apart = apart.where("key <> leader").select("sketch", F.col("key").alias("a"), F.col("component").alias("of_a"), F.col("distance").alias("to_a"))
-    others = placed.where("key <> leader").select("sketch", F.col("key").alias("b"), F.col("component").alias("of_b"), F.col("distance").alias("to_b"))
-    more = apart.join(others, "sketch").where(
-        (F.col("of_a") != F.col("of_b")) & (F.abs(F.col("to_a") - F.col("to_b")) <= 1 - SIMILARITY + 1e-9)
-    )
-    second = verified(more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "second")
+    apart = F.col("component") != F.coalesce("led", "leader")
+    placed = placed.join(led, "leader", "left").select("sketch", "key", "component", apart.alias("apart"))
+    mixed = placed.where("apart").select("sketch").distinct()
+    open_ = placed.join(mixed, "sketch", "left_semi").groupBy("key", "component").agg(F.max("apart").alias("apart"))
+    open_.write.parquet(f"{folder}/open")
+    open_ = spark.read.parquet(f"{folder}/open")
+    words = rows.join(open_, "key", "left_semi").groupBy("key").agg(F.first("words").alias("words"))
+    rarest_runs(words).join(open_, "key").write.parquet(f"{folder}/rarest")
+    rarest = spark.read.parquet(f"{folder}/rarest")
+    a, b = rarest.where("apart").alias("a"), rarest.alias("b")
+    alike = F.least("a.size", "b.size") >= SIMILARITY * F.greatest("a.size", "b.size") - 1e-6
+    more = a.join(b, F.col("a.run") == F.col("b.run")).where((F.col("a.component") != F.col("b.component")) & alike)
+    second = verified(more.select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b")).distinct(), "second")
 
     links = first.where("linked").unionByName(second.where("linked")).select("a", "b")
     found = components(links, f"{folder}/components")
