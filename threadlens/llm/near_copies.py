@@ -7,7 +7,7 @@ the other. Texts that share any of many sketches are candidates and are aligned:
 similarity is the length of the longest common subsequence of runs over the number of
 runs in either, 0.8 or more for near copies.
 
-A group of candidates is first aligned with one member only. Texts that it leaves apart
+A group of candidates is first aligned with its most central member only. Texts that it leaves apart
 are joined with all texts of their groups by their rarest runs: near texts have so many
 runs in common that one must be among the rarest fifth of either. So no two near texts
 that share a sketch stay unlinked, and a group whose texts share a common passage needs
@@ -212,8 +212,13 @@ def near_copies(documents: DataFrame) -> DataFrame:
 
     texts = rows.groupBy("key").agg(F.min("sketches").alias("sketches"))
     members = texts.select("key", F.explode("sketches").alias("sketch"))
-    leaders = members.groupBy("sketch").agg(F.min("key").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members.join(leaders, "sketch").write.parquet(f"{folder}/members")
+    members.join(members.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1"), "sketch").write.parquet(f"{folder}/shared")
+    members = spark.read.parquet(f"{folder}/shared")
+    # the text that others resemble most leads: an original rather than one of its variants
+    central = members.groupBy("key").agg(F.sum("n").alias("met"))
+    leaders = members.join(central, "key").groupBy("sketch").agg(F.max(F.struct("met", "key")).alias("most"))
+    leaders = leaders.select("sketch", F.col("most.key").alias("leader"))
+    members.select("sketch", "key").join(leaders, "sketch").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
