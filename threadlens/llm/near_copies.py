@@ -161,16 +161,18 @@ def labelled(words: Column) -> Column:
 
 
 def rarest_runs(texts: DataFrame) -> DataFrame:
-    """``key``, ``size`` and ``run`` for those of the rarest runs of each text, given
-    with its ``words``, of which one must be shared by a near text, and that another
-    text has at all."""
+    """``key``, ``size``, ``run`` and its place ``at`` for those of the rarest runs of
+    each text, given with its ``words``, of which one must be shared by a near text, and
+    that another text has at all."""
     runs = texts.select("key", labelled(F.col("words")).alias("runs")).select("key", F.size("runs").alias("size"), F.explode("runs").alias("run"))
     shared = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
     sorted_ = runs.join(shared, "run").groupBy("key", "size").agg(F.array_sort(F.collect_list(F.struct("n", "run"))).alias("runs"))
     # runs that no other text has are the rarest of all
-    wanted = F.col("size") - F.ceil(F.col("size") * SIMILARITY - 1e-6) + 1 - (F.col("size") - F.size("runs"))
-    return sorted_.where(wanted > 0).select("key", "size", F.explode(F.slice("runs", F.lit(1), wanted.cast("int"))).alias("r")).select(
-        "key", "size", "r.run"
+    unique = F.col("size") - F.size("runs")
+    wanted = F.col("size") - F.ceil(F.col("size") * SIMILARITY - 1e-6) + 1 - unique
+    rarest = F.slice("runs", F.lit(1), wanted.cast("int"))
+    return sorted_.where(wanted > 0).select("key", "size", unique.alias("unique"), F.posexplode(rarest).alias("k", "r")).select(
+        "key", "size", (F.col("unique") + F.col("k")).alias("at"), "r.run"
     )
 
 
@@ -201,7 +203,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
     document.
 
     A class holds the texts that chains of near copies connect, and all their exact
-    copies (texts equal but for case, punctuation and white space); ``class_id`` is its
+    copies (texts equal but for ASCII case, punctuation and white space); ``class_id`` is its
     least ``doc_id``, and ``links`` counts the near copies found for the text. The row
     of the least id is ``kept``; of repeated rows all are, as rows are not told apart.
     Texts without five words have exact copies only. Null texts are empty."""
@@ -250,7 +252,9 @@ def near_copies(documents: DataFrame) -> DataFrame:
     rarest_runs(words).join(open_, "key").write.parquet(f"{folder}/rarest")
     rarest = spark.read.parquet(f"{folder}/rarest")
     a, b = rarest.where("apart").alias("a"), rarest.alias("b")
-    alike = F.least("a.size", "b.size") >= SIMILARITY * F.greatest("a.size", "b.size") - 1e-6
+    # what two texts can still share from this run on must be enough to be near
+    left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+    alike = left >= SIMILARITY / (1 + SIMILARITY) * (F.col("a.size") + F.col("b.size")) - 1e-6
     more = a.join(b, F.col("a.run") == F.col("b.run")).where((F.col("a.component") != F.col("b.component")) & alike)
     second = verified(more.select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b")).distinct(), "second")
 
