@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 #: ASCII letters in lower case; bytes of other characters count as letters.

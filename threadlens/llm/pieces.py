@@ -33,7 +33,7 @@ SPACE = "▁"
 #: Words, line ends and spaces of a text whose spaces are written as ``SPACE``.
 WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: A worker forgets its words beyond this many; longer words are not remembered.
-WORDS_KEPT, LONGEST_KEPT = 400_000, 40
+WORDS_KEPT, LONGEST_KEPT = 200_000, 40
 #: Texts encoded at a time.
 TOGETHER = 500
 NONE = np.iinfo(np.int32).max
