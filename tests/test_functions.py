@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from threadlens.functions.references import all_references, first_references, url_host
@@ -112,8 +113,26 @@ def test_dense_vectors_follow_vocabulary_order(spark):
     assert vectors[4].scores == [0.0, 0.0, 0.0]
 
 
-def test_folder_without_stop_list_uses_spark_english_list(spark, scratch_dir):
+def test_stop_list_is_read_whole_and_never_made_up(spark, scratch_dir):
+    from pyspark.errors import AnalysisException
+
     from threadlens.sources.tables import read_stop_words
 
-    words = read_stop_words(spark, scratch_dir)
-    assert "the" in words and "and" in words and len(words) > 100
+    with pytest.raises(AnalysisException):
+        read_stop_words(spark, scratch_dir)
+    spark.range(12_000).selectExpr("concat('w', id) AS word").write.parquet(f"{scratch_dir}/stop_words.parquet")
+    assert len(read_stop_words(spark, scratch_dir)) == 12_000
+
+
+def test_channels_match_by_full_case_folding(spark):
+    from threadlens.operators.enrich import select_channels
+
+    rows = spark.createDataFrame([("hoopſnight",), ("HOOPSNIGHT",), ("other",)], "channel string")
+    assert select_channels(rows, ["hoopsnight"]).count() == 2
+
+
+def test_single_corpus_without_documents_has_no_weights(spark):
+    from threadlens.operators import tfidf
+
+    docs = spark.createDataFrame([], "tokens array<string>")
+    assert tfidf.fit(docs, [])[1].count() == 0

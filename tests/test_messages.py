@@ -159,3 +159,14 @@ def test_validated_landing_stream_equals_batch_quarantine(spark, small_tables):
     assert streamed.exceptAll(batch).count() == 0
     assert batch.exceptAll(streamed).count() == 0
     assert messages.message_quarantine(spark, small_tables).count() == batch.count()
+
+
+def test_a_line_must_be_one_json_object(spark):
+    """Lines made up for the test: text or another value after an object."""
+    from threadlens.functions.messages import parse_message
+
+    good = '{"comment":"a","created_utc":5}'
+    lines = [good, f"  {good}\r", f"{good} trailing", f"{good}{good}", f"{good},{good}", f'{good},{{"_end":1}}', f"{good}]", None]
+    rows = spark.createDataFrame([(k, x) for k, x in enumerate(lines)], "k int, value string")
+    found = rows.select("k", parse_message(F.col("value")).alias("m")).select("k", "m.is_object", "m.comment").collect()
+    assert {r.k for r in found if r.is_object} == {0, 1} == {r.k for r in found if r.comment}

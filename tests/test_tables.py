@@ -16,9 +16,9 @@ def test_upsert_inserts_replaces_and_is_idempotent(spark, scratch_dir):
     base = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "comment_id long, text string")
     merge.write_keyed_table(base, path, "comment_id", buckets=4)
     update = spark.createDataFrame([(2, "B"), (4, "D")], "comment_id long, text string")
-    merge.upsert(spark, path, update, "comment_id", buckets=4)
+    merge.upsert(spark, path, update, "comment_id")
     once = sorted(tuple(r) for r in merge.read_keyed_table(spark, path).collect())
-    merge.upsert(spark, path, update, "comment_id", buckets=4)
+    merge.upsert(spark, path, update, "comment_id")
     twice = sorted(tuple(r) for r in merge.read_keyed_table(spark, path).collect())
     assert once == [(1, "a"), (2, "B"), (3, "c"), (4, "D")]
     assert twice == once

@@ -3,8 +3,8 @@
 Parsing is permissive. A JSON string field gives its decoded text; a number,
 boolean, array or object gives its compact JSON text; null or absent gives null;
 other keys are ignored. ``created_utc`` keeps only JSON numbers. A line that is
-not a JSON object (malformed, truncated, empty, an array, a bare literal) gives a
-record whose five fields are all null.
+not exactly one JSON object (malformed, truncated, empty, an array, a bare literal, an
+object with text after it) gives a record whose five fields are all null.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def parse_message(value: Column) -> Column:
     flagged = typed[_BAD].isNotNull()
     text_only = F.from_json(value, _TEXT_ONLY, _OPTIONS)
     reparsed_is_object = text_only.isNotNull() & text_only[_BAD].isNull()
-    is_object = typed.isNotNull() & F.when(flagged, reparsed_is_object).otherwise(F.lit(True))
+    is_object = typed.isNotNull() & _is_one_value(value) & F.when(flagged, reparsed_is_object).otherwise(F.lit(True))
     fields = [
         F.when(is_object, F.when(flagged, text_only[f]).otherwise(typed[f])).alias(f)
         for f in RECORD_FIELDS
@@ -52,6 +52,13 @@ def parse_message(value: Column) -> Column:
     return F.struct(is_object.alias("is_object"), *fields, created)
 
 
+def _is_one_value(value: Column) -> Column:
+    """Whether nothing follows the first JSON value of a line. The line is put into an
+    array before a marker: text after its first value would take the marker's place."""
+    marked = F.from_json(F.concat(F.lit("["), value, F.lit(',{"_end":1}]')), "array<struct<_end:int>>")
+    return F.coalesce((F.size(marked) == 2) & (F.get(marked, F.lit(1))["_end"] == 1), F.lit(False))
+
+
 def decode_record(value: Column) -> list[Column]:
     """The five record fields of a message line, as columns."""
     parsed = parse_message(value)

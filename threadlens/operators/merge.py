@@ -1,6 +1,7 @@
 """Keyed upserts into a Parquet table, in place.
 
-The table is stored in hash buckets of its key (``bucket=<n>`` folders). A merge
+The table is stored in hash buckets of its key (``buckets=<count>/bucket=<n>`` folders),
+as many as its first rows need. Merges take the count from the table. A merge
 reads only the buckets the update touches, keeps their rows whose key the update
 does not carry, adds the update's rows, and overwrites exactly those buckets
 (dynamic partition overwrite). Untouched buckets are never read or rewritten. The
@@ -17,34 +18,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
+BUCKETS, BUCKET = "buckets", "bucket"
+ROWS_PER_BUCKET = 1_000_000
+LEAST_BUCKETS = 16
 
 
 def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def write_keyed_table(df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Create the table at ``path`` from ``df``, bucketed by ``key``."""
+def in_buckets(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    return df.withColumn(BUCKETS, F.lit(buckets)).withColumn(BUCKET, bucket_of(F.col(key), buckets))
+
+
+def write_keyed_table(df: DataFrame, path: str, key: str, buckets: int | None = None) -> None:
+    """Create the table at ``path`` from ``df``, bucketed by ``key``. By default the
+    rows are counted first, for buckets of about ``ROWS_PER_BUCKET``."""
+    buckets = buckets or max(LEAST_BUCKETS, -(-df.count() // ROWS_PER_BUCKET))
     (
-        df.withColumn(BUCKET, bucket_of(F.col(key), buckets))
+        in_buckets(df, key, buckets)
         .repartition(BUCKET)
         .write.mode("errorifexists")
-        .partitionBy(BUCKET)
+        .partitionBy(BUCKETS, BUCKET)
         .parquet(path)
     )
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+    return spark.read.parquet(path).drop(BUCKETS, BUCKET)
 
 
-def upsert(spark: SparkSession, path: str, updates: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def upsert(spark: SparkSession, path: str, updates: DataFrame, key: str) -> None:
     """Merge ``updates`` (one row per key) into the table at ``path``: insert new
     keys, replace existing ones, delete nothing."""
-    upd = updates.withColumn(BUCKET, bucket_of(F.col(key), buckets))
     current = spark.read.parquet(path)
+    stored = current.select(BUCKETS).first()
+    upd = in_buckets(updates, key, stored[BUCKETS] if stored else LEAST_BUCKETS)
     touched = upd.select(BUCKET).distinct()
     current_touched = current.join(touched, BUCKET, "left_semi")
     kept = current_touched.join(upd.select(key), key, "left_anti")
@@ -52,6 +61,6 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, key: str, buckets
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .partitionBy(BUCKETS, BUCKET)
         .parquet(path)
     )

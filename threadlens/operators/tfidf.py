@@ -103,7 +103,8 @@ def idf_weights(vocab: DataFrame, sizes: DataFrame, keys: Sequence[str]) -> Data
     if keys:
         joined = vocab.join(sizes, list(keys))
     else:
-        n = sizes.first()["n_docs"]
+        size = sizes.first()
+        n = size["n_docs"] if size else 0
         joined = vocab.withColumn("n_docs", F.lit(n).cast("long"))
     return joined.withColumn("idf", idf_column(F.col("n_docs"), F.col("doc_freq")))
 

@@ -31,8 +31,9 @@ def latest_comments(comments: DataFrame, shared: bool = False) -> DataFrame:
 
 
 def latest_posts(posts: DataFrame) -> DataFrame:
-    """Each post in its latest fetch (greatest ``fetched_at``)."""
-    return latest_rows(posts, "post_id", "fetched_at")
+    """Each post in its latest fetch (greatest ``fetched_at``). An aggregate rather than
+    a window, so that Spark can split a join with the comments of one huge post."""
+    return latest_rows(posts, "post_id", "fetched_at", shared=True)
 
 
 def exact_dedup(df: DataFrame) -> DataFrame:

@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# The stop list becomes a literal set inside the tokeniser, so its size must stay
-# small. The table is a fixed word list; a longer one is refused, not truncated.
-MAX_STOP_WORDS = 10_000
-
-
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -19,17 +14,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_stop_words(spark: SparkSession, tables_dir: str) -> list[str]:
-    """The stop list as Python strings, after checking that it is small. A folder
-    without a ``stop_words`` table uses Spark's built-in English stop list."""
-    if not _exists(spark, table_path(tables_dir, "stop_words")):
-        from pyspark.ml.feature import StopWordsRemover
-
-        return sorted(set(StopWordsRemover.loadDefaultStopWords("english")))
+    """The stop list as Python strings. The table is a fixed list of function words
+    that does not grow with the data."""
     words = read_table(spark, tables_dir, "stop_words").where("word IS NOT NULL").select("word").distinct()
-    head = words.limit(MAX_STOP_WORDS + 1).collect()
-    if len(head) > MAX_STOP_WORDS:
-        raise ValueError(f"stop list has more than {MAX_STOP_WORDS} words")
-    return sorted(r.word for r in head)
+    return sorted(r.word for r in words.collect())
 
 
 def stream_table(
@@ -51,12 +39,6 @@ def stream_table(
     return reader.load(folder)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

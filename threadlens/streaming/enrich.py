@@ -21,17 +21,9 @@ from threadlens.streaming import batches
 from threadlens.streaming.triggers import EVERY_FIVE_SECONDS
 
 
-# A micro-batch needing at most this many distinct parent or post keys sends them
-# to every task to narrow the history tables without shuffling them; more keys
-# use a shuffled semi-join.
-MAX_BROADCAST_KEYS = 1_000_000
-
-
 def _needed(table: DataFrame, table_key: str, rows: DataFrame, row_key: str) -> DataFrame:
     """Rows of a history table whose key some row of the micro-batch refers to."""
     keys = rows.select(F.col(row_key).alias(table_key)).where(F.col(table_key).isNotNull()).distinct()
-    if keys.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
-        keys = F.broadcast(keys)
     return table.join(keys, table_key, "left_semi")
 
 
@@ -40,7 +32,7 @@ def enrich_batch(history: DataFrame, posts: DataFrame, enriched_path: str, rejec
     re-deliveries included, is either enriched or rejected with its reason.
 
     The history tables are narrowed to the keys the batch refers to before the
-    lookups, so a micro-batch scans them but never shuffles them.
+    lookups; Spark sends few keys to every task and shuffles many.
     """
     parents = history.select(F.col("comment_id").alias("_parent_key"), F.col("body").alias("_parent_body"))
     post_text = posts.select(F.col("post_id").alias("_post_key"), F.col("selftext").alias("_post_text"))
