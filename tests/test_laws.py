@@ -49,7 +49,7 @@ def test_mentions_of_first_occurrences_equal_extraction(spark, odd_tables):
 
 
 def test_late_totals_never_exceed_full_totals(spark, odd_tables, scratch_dir):
-    from threadlens.plans import messages
+    from threadlens.plans import streams
     from threadlens.streaming.landing import landed_records
 
     decoded = landed_records(spark.read.parquet(f"{odd_tables}/wire_messages.parquet"))
@@ -57,7 +57,7 @@ def test_late_totals_never_exceed_full_totals(spark, odd_tables, scratch_dir):
     full = landed.reference_totals(spark, scratch_dir).select(
         "window_start", F.col("total_references").alias("full")
     )
-    late = messages.stream_late_data(spark, odd_tables)
+    late = streams.stream_late_data(spark, odd_tables)
     joined = late.join(full, "window_start", "left")
     assert late.count() > 0
     assert joined.where(F.col("full").isNull() | (F.col("total_references") > F.col("full"))).count() == 0

@@ -17,49 +17,54 @@ from pyspark.sql import functions as F
 MAX_ROUNDS = 64
 
 
-def reply_depth(comments: DataFrame, cut_lineage_every: int = 2) -> DataFrame:
+def reply_depth(comments: DataFrame) -> DataFrame:
     """``(comment_id, root_id, depth, root_found)`` for one row per comment.
 
     ``root_found`` is false when the chain reaches a parent id naming no comment;
     then ``root_id`` is null and ``depth`` counts hops to the last comment found.
-    Every few rounds the state is checkpointed to the session's checkpoint folder,
-    so the plan stays short and a lost executor recomputes one round, not all.
+    Top-level comments are settled from the start and take part in no lookup of a
+    parent. Each round writes only the comments that were still open to the session's
+    checkpoint folder, so a lost executor recomputes one round, not all.
     """
-    nodes = comments.select("comment_id", "parent_id")
-    known = nodes.select(F.col("comment_id").alias("_known"))
-    start = nodes.join(known, nodes["parent_id"] == known["_known"], "left").select(
-        "comment_id",
-        # Settled top-level comments and comments with a missing parent point at themselves.
-        F.when(F.col("_known").isNotNull(), F.col("parent_id")).otherwise(F.col("comment_id")).alias("ptr"),
-        F.when(F.col("_known").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("dist"),
-        F.col("_known").isNull().alias("done"),
-        F.col("parent_id").isNull().alias("found"),
+    here = [F.col("comment_id"), F.col("comment_id").alias("ptr"), F.lit(0).alias("dist")]
+    top_level = comments.where("parent_id is null").select(*here, F.lit(True).alias("found"))
+    known = comments.select(F.col("comment_id").alias("_known"))
+    replies = comments.where("parent_id is not null").select("comment_id", "parent_id")
+    has_parent = F.col("_known").isNotNull()
+    state = (
+        replies.join(known, F.col("parent_id") == F.col("_known"), "left")
+        .select(
+            "comment_id",
+            # A comment whose parent is missing is settled and points at itself.
+            F.when(has_parent, F.col("parent_id")).otherwise(F.col("comment_id")).alias("ptr"),
+            has_parent.cast("int").alias("dist"),
+            (~has_parent).alias("done"),
+            F.lit(False).alias("found"),
+        )
+        .checkpoint()
     )
-    state = start.checkpoint()
-    for round_no in range(1, MAX_ROUNDS + 1):
-        if state.where(~F.col("done")).limit(1).count() == 0:
+    settled = top_level.unionByName(state.where("done").drop("done"))
+    for _ in range(MAX_ROUNDS):
+        open_ = state.where("not done").drop("done")
+        if open_.isEmpty():
             break
-        target = state.select(
-            F.col("comment_id").alias("_t_id"),
-            F.col("ptr").alias("_t_ptr"),
-            F.col("dist").alias("_t_dist"),
-            F.col("done").alias("_t_done"),
-            F.col("found").alias("_t_found"),
-        )
-        active = state.where(~F.col("done"))
-        jumped = active.join(target, active["ptr"] == target["_t_id"], "inner").select(
-            "comment_id",
-            F.col("_t_ptr").alias("ptr"),
-            (F.col("dist") + F.col("_t_dist")).alias("dist"),
-            F.col("_t_done").alias("done"),
-            F.col("_t_found").alias("found"),
+        pointed_at = settled.withColumn("done", F.lit(True)).unionByName(open_.withColumn("done", F.lit(False)))
+        target = pointed_at.select(*(F.col(c).alias(f"_t_{c}") for c in pointed_at.columns))
+        state = (
+            open_.join(target, F.col("ptr") == F.col("_t_comment_id"))
+            .select(
+                "comment_id",
+                F.col("_t_ptr").alias("ptr"),
+                (F.col("dist") + F.col("_t_dist")).alias("dist"),
+                F.col("_t_done").alias("done"),
+                F.col("_t_found").alias("found"),
+            )
+            .checkpoint()
         )
-        state = state.where(F.col("done")).unionByName(jumped)
-        if round_no % cut_lineage_every == 0:
-            state = state.checkpoint()
+        settled = settled.unionByName(state.where("done").drop("done"))
     else:
         raise RuntimeError("reply chains did not resolve; the parent links may contain a cycle")
-    return state.select(
+    return settled.select(
         "comment_id",
         F.when(F.col("found"), F.col("ptr")).alias("root_id"),
         F.col("dist").cast("int").alias("depth"),

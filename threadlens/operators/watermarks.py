@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadlens.functions.messages import landed_columns
+from threadlens.operators.references import reference_events
+
 TRIGGER = "trigger_start"
 
 
@@ -23,14 +26,31 @@ def trigger_start(received_at: Column, trigger_seconds: int) -> Column:
     return s - F.pmod(s, F.lit(trigger_seconds))
 
 
-def watermark_per_trigger(events: DataFrame, delay_seconds: int) -> DataFrame:
-    """``(trigger_start, watermark)`` for every trigger holding a reference; null
-    watermark for the first one. ``events`` carries ``trigger_start`` and
-    ``event_time``."""
-    per_trigger = events.groupBy(TRIGGER).agg(F.max(F.unix_seconds("event_time")).alias("_max"))
+def arrival_references(messages: DataFrame, trigger_seconds: int = 60) -> DataFrame:
+    """Reference events of wire messages (``value``, ``received_at``) with their
+    ``event_time`` and the trigger they arrive in."""
+    landed = messages.select("received_at", *landed_columns(F.col("value")))
+    return reference_events(landed, "comment", ["received_at", "timestamp"]).select(
+        "received_at",
+        trigger_start(F.col("received_at"), trigger_seconds).alias(TRIGGER),
+        F.col("timestamp").alias("event_time"),
+        "kind",
+        "reference",
+    )
+
+
+def newest_per_trigger(events: DataFrame) -> DataFrame:
+    """``(trigger_start, newest)``: the greatest event time, in epoch seconds, of each
+    trigger holding a reference."""
+    return events.groupBy(TRIGGER).agg(F.max(F.unix_seconds("event_time")).alias("newest"))
+
+
+def watermark_per_trigger(newest: DataFrame, delay_seconds: int) -> DataFrame:
+    """``(trigger_start, watermark)`` for every trigger of :func:`newest_per_trigger`;
+    null watermark for the first one."""
     earlier = Window.orderBy(TRIGGER).rowsBetween(Window.unboundedPreceding, -1)
-    return per_trigger.select(
-        TRIGGER, F.timestamp_seconds(F.max("_max").over(earlier) - F.lit(delay_seconds)).alias("watermark")
+    return newest.select(
+        TRIGGER, F.timestamp_seconds(F.max("newest").over(earlier) - F.lit(delay_seconds)).alias("watermark")
     )
 
 
@@ -49,7 +69,7 @@ def dropped_references(
     ``reference``; references without an event time are not listed.
     """
     timed = events.where(F.col("event_time").isNotNull())
-    marks = watermark_per_trigger(timed, delay_seconds)
+    marks = watermark_per_trigger(newest_per_trigger(timed), delay_seconds)
     return (
         timed.join(marks, TRIGGER)
         .where(last_window_end(F.col("event_time"), size_seconds, slide_seconds) <= F.col("watermark"))
@@ -58,13 +78,19 @@ def dropped_references(
 
 
 def window_totals_after_watermark(
-    events: DataFrame, delay_seconds: int = 120, size_seconds: int = 60, slide_seconds: int = 5
+    events: DataFrame,
+    delay_seconds: int = 120,
+    size_seconds: int = 60,
+    slide_seconds: int = 5,
+    newest: DataFrame | None = None,
 ) -> DataFrame:
     """Final totals per sliding window of a stream whose triggers and watermark
     follow the rule above: each reference counts in those of its windows that end
-    after its trigger's watermark. ``events`` as for :func:`dropped_references`."""
+    after its trigger's watermark. ``events`` as for :func:`dropped_references`.
+    ``newest`` may name the newest event times of these and earlier triggers, where
+    ``events`` are only a part of what has arrived."""
     timed = events.where(F.col("event_time").isNotNull())
-    marks = watermark_per_trigger(timed, delay_seconds)
+    marks = watermark_per_trigger(newest_per_trigger(timed) if newest is None else newest, delay_seconds)
     per_event = size_seconds // slide_seconds
     s = F.unix_seconds("event_time")
     last_start = s - F.pmod(s, F.lit(slide_seconds))

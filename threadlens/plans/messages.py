@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.messages import decode_record
-from threadlens.functions.messages import landed_columns
-from threadlens.operators import references as refs
 from threadlens.operators import validation, watermarks
 from threadlens.plans import inputs
 from threadlens.workspace import run_folder
@@ -36,37 +34,7 @@ def duplicate_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.duplicate_lines(inputs.wire(spark, tables_dir))
 
 
-# Arrival triggers of the late-data audit: one per whole minute of arrival time.
-AUDIT_TRIGGER_SECONDS = 60
-WATERMARK_DELAY_SECONDS = 120
-
-
-def _arrival_references(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reference events of the decoded wire messages with their arrival trigger."""
-    wire = inputs.wire(spark, tables_dir)
-    landed = wire.select("received_at", *landed_columns(F.col("value")))
-    events = refs.reference_events(landed, "comment", ["received_at", "timestamp"]).select(
-        "received_at",
-        watermarks.trigger_start(F.col("received_at"), AUDIT_TRIGGER_SECONDS).alias(watermarks.TRIGGER),
-        F.col("timestamp").alias("event_time"),
-        "kind",
-        "reference",
-    )
-    return events
-
-
 def late_reference_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """References of wire messages that the 2-minute watermark drops from every
     window, when messages arrive in one trigger per minute of arrival time."""
-    return watermarks.dropped_references(_arrival_references(spark, tables_dir), WATERMARK_DELAY_SECONDS)
-
-
-def stream_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final reference totals per sliding window of the landing-and-counting stream
-    when messages arrive in one trigger per minute of arrival time: each reference
-    counts in those of its 12 windows that end after its trigger's watermark.
-
-    Computed in batch from the trigger rule; the streaming job that produces the
-    same totals as it runs is ``streaming.references.start_updates``.
-    """
-    return watermarks.window_totals_after_watermark(_arrival_references(spark, tables_dir), WATERMARK_DELAY_SECONDS)
+    return watermarks.dropped_references(watermarks.arrival_references(inputs.wire(spark, tables_dir)))

@@ -17,7 +17,8 @@ from threadlens.plans import inputs
 from threadlens.schemas import COMMENT_SCHEMA, LANDED_SCHEMA, WIRE_SCHEMA
 from threadlens.sources.tables import stream_named_table
 from threadlens.streaming import enrich as enrich_stream
-from threadlens.streaming import batches, landing, references, terms
+from threadlens.streaming import batches, landing, late, references, terms
+from threadlens.streaming.progress import ProgressLog
 from threadlens.streaming.triggers import EVERY_FIVE_SECONDS
 from threadlens.workspace import run_folder
 
@@ -83,6 +84,16 @@ def reference_kind_totals_stream(spark: SparkSession, tables_dir: str) -> DataFr
     return references.final_kind_totals(spark, f"{run}/totals")
 
 
+def stream_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final reference totals per sliding window when messages arrive in one trigger per
+    minute of arrival time and a 2-minute watermark closes old windows, maintained by a
+    checkpointed stream that takes many arrival minutes per micro-batch."""
+    run = run_folder(spark, "late_data")
+    q = late.start_late_totals(wire_stream(spark, tables_dir), f"{run}/totals", f"{run}/newest", f"{run}/checkpoint")
+    run_to_end(q)
+    return late.final_totals(spark, f"{run}/totals")
+
+
 def top_terms_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest top-ten TF-IDF ranking of every minute, maintained by a stream."""
     run = run_folder(spark, "top_terms")
@@ -153,32 +164,6 @@ class Deployment:
             )
         )
 
-    def progress(self) -> DataFrame:
-        """One row per micro-batch of each query: input and processing rates,
-        duration and state size, from the queries' own progress reports."""
-        rows = []
-        for q in self.queries:
-            for p in q.recentProgress:
-                state = p.stateOperators or []
-                rows.append(
-                    (
-                        q.name,
-                        int(p.batchId),
-                        p.timestamp,
-                        int(p.numInputRows),
-                        float(p.inputRowsPerSecond or 0.0),
-                        float(p.processedRowsPerSecond or 0.0),
-                        int((p.durationMs or {}).get("triggerExecution", 0)),
-                        int(sum(s.numRowsTotal for s in state)),
-                        int(sum(s.memoryUsedBytes for s in state)),
-                    )
-                )
-        schema = (
-            "query string, batch_id long, batch_started string, num_input_rows long, input_rows_per_second double, "
-            "processed_rows_per_second double, batch_duration_ms long, state_rows long, state_memory_bytes long"
-        )
-        return self.spark.createDataFrame(rows, schema).withColumn("batch_started", F.to_timestamp("batch_started"))
-
 
 def landing_fanout_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing and both analyses from one landing table, summarised per minute."""
@@ -189,9 +174,11 @@ def landing_fanout_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_progress_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-batch rates, durations and state sizes of the landing and analysis streams."""
-    d = Deployment(spark, wire_stream(spark, tables_dir), inputs.stop_words(spark, tables_dir), run_folder(spark, "fanout"))
+    run = run_folder(spark, "progress")
+    log = ProgressLog(spark, f"{run}/reports")
+    d = Deployment(spark, wire_stream(spark, tables_dir), inputs.stop_words(spark, tables_dir), run)
     d.drain()
-    return d.progress()
+    return log.reports(d.queries)
 
 
 def _enrich_feed_stream(spark: SparkSession, tables_dir: str) -> str:

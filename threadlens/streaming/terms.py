@@ -56,11 +56,6 @@ def window_documents(landed: DataFrame, stop_words: Sequence[str], seconds: int
     return as_documents(window_rows(landed, seconds), stop_words)
 
 
-# A batch touching at most this many windows reads their history with a literal
-# filter that the Parquet scan pushes down; more windows use a semi-join.
-MAX_LISTED_WINDOWS = 10_000
-
-
 def rescore_batch(
     stop_words: Sequence[str],
     history_path: str,
@@ -86,18 +81,17 @@ def rescore_batch(
 
     def _rescore(rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
-        touched = rows.select(WINDOW_KEY).distinct().limit(MAX_LISTED_WINDOWS + 1).collect()
-        if not touched:
+        span = rows.agg(F.min(WINDOW_KEY).alias("first"), F.max(WINDOW_KEY).alias("last")).first()
+        if span["first"] is None:
             return
         n_files = max(1, spark.sparkContext.defaultParallelism)
         spread = rows.repartitionByRange(n_files, WINDOW_KEY).sortWithinPartitions(WINDOW_KEY)
         batches.write_batch(as_documents(spread, stop_words), history_path, batch_id)
         history = batches.read_batches(spark, history_path).where(F.col(batches.BATCH_COLUMN) <= batch_id)
-        if len(touched) <= MAX_LISTED_WINDOWS:
-            window_docs = history.where(F.col(WINDOW_KEY).isin([r[WINDOW_KEY] for r in touched]))
-        else:
-            ids = spark.read.parquet(batches.batch_folder(history_path, batch_id)).select(WINDOW_KEY).distinct()
-            window_docs = history.join(ids, WINDOW_KEY, "left_semi")
+        # The scan skips files outside the span; the join keeps the touched windows.
+        near = history.where(F.col(WINDOW_KEY).between(span["first"], span["last"]))
+        touched = spark.read.parquet(batches.batch_folder(history_path, batch_id)).select(WINDOW_KEY).distinct()
+        window_docs = near.join(touched, WINDOW_KEY, "left_semi")
         hist, weights = tfidf.fit(window_docs, WINDOW, vocab_size=vocab_size)
         ranking = tfidf.top_cells(hist, weights, WINDOW, k).select(
             "word", "tfidf", F.col("rank").cast("int").alias("rank"), *WINDOW
