@@ -53,3 +53,16 @@ def test_enrichment_reads_comments_once(spark, small_tables):
     plan = executed_plan(feed.thread_enrich(spark, small_tables))
     # One scan of comments (shared by a comment and its parent) and one of posts.
     assert _final_scans(plan) == 2
+
+
+@pytest.mark.parametrize(
+    "job",
+    [feed.channel_minute_activity, feed.reference_extract, feed.reference_extract_all, feed.channel_reference_totals,
+     feed.url_host_counts, feed.mention_edges, feed.approx_comment_length_quantiles],
+    ids=lambda job: job.__name__,
+)
+def test_bodies_are_not_shuffled(spark, small_tables, job):
+    node = job(spark, small_tables)._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Window":  # picks the latest version of each comment
+        node = node.children().apply(0)
+    assert "body#" not in node.output().mkString(",")

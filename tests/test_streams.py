@@ -7,9 +7,12 @@ import json
 from pyspark.sql import functions as F
 
 from threadlens.operators import tfidf, watermarks
+from threadlens.operators.references import reference_events, window_totals
 from threadlens.operators.threads import reply_depth
-from threadlens.plans.streams import run_to_end
-from threadlens.schemas import LANDED_SCHEMA, WIRE_SCHEMA
+from threadlens.plans import inputs
+from threadlens.plans.enrichment import enrich_feed, publish_lines
+from threadlens.plans.streams import count_published, run_to_end
+from threadlens.schemas import LANDED_SCHEMA, RECORD_FIELDS, WIRE_SCHEMA
 from threadlens.streaming import late, terms
 from threadlens.streaming.progress import ProgressLog
 from threadlens.streaming.triggers import AVAILABLE_NOW
@@ -77,6 +80,18 @@ def test_late_rows_rescore_old_windows(spark, scratch_dir):
     assert [r[0] for r in last.select(F.unix_seconds("window_start")).distinct().collect()] == [START]
 
 
+def test_published_lines_land_as_the_enriched_records(spark, small_tables, scratch_dir):
+    feed, posts = inputs.comment_feed(spark, small_tables), inputs.post_fetches(spark, small_tables)
+    enriched = enrich_feed(feed, posts)[0]
+    publish_lines(enriched, f"{scratch_dir}/messages")
+    totals = count_published(spark, f"{scratch_dir}/messages", scratch_dir)
+    landed = spark.read.parquet(f"{scratch_dir}/landed")
+    assert landed.count() > 0
+    assert rows_of(landed.select(F.to_json(F.struct(*RECORD_FIELDS)))) == rows_of(enriched.select(F.to_json(F.struct(*RECORD_FIELDS))))
+    events = reference_events(landed, "comment", ["timestamp"])
+    assert rows_of(totals) == rows_of(window_totals(events, "timestamp"))
+
+
 def test_progress_of_every_batch_is_kept(spark, scratch_dir):
     setting = "spark.sql.streaming.numRecentProgressUpdates"
     spark.conf.set(setting, "2")

@@ -6,7 +6,7 @@ column, created_utc cut to whole seconds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.time import floor_time
@@ -50,14 +50,18 @@ def author_activity(comments: DataFrame) -> DataFrame:
     )
 
 
+def is_gone(body: Column) -> Column:
+    """Whether a comment's text was deleted or removed."""
+    return body.isNull() | body.isin(*GONE_BODIES)
+
+
 def channel_minute_activity(comments: DataFrame) -> DataFrame:
-    gone = F.col("body").isNull() | F.col("body").isin(*GONE_BODIES)
     return comments.groupBy(
         F.lower("channel").alias("channel"), floor_time(F.col("event_time"), 60).alias("window_start")
     ).agg(
         F.count(F.lit(1)).alias("n_comments"),
         F.countDistinct("author").alias("n_authors"),
-        F.count(F.when(gone, F.lit(1))).alias("n_gone"),
+        F.count_if("gone").alias("n_gone"),
     )
 
 

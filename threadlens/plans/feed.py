@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens.functions.references import all_references, first_references
 from threadlens.functions.time import floor_time
 from threadlens.operators import activity, approx, enrich, threads
 from threadlens.operators import references as refs
@@ -70,7 +71,7 @@ def hot_threads_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def channel_minute_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Comments, distinct authors and gone comments per community and minute."""
-    return activity.channel_minute_activity(inputs.comments(spark, tables_dir))
+    return activity.channel_minute_activity(inputs.comments(spark, tables_dir, gone=activity.is_gone(F.col("body"))))
 
 
 def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,14 +89,14 @@ def approx_distinct_authors_window(spark: SparkSession, tables_dir: str) -> Data
 
 def approx_comment_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of comment length per community."""
-    c = inputs.comments(spark, tables_dir).where(F.col("body").isNotNull())
-    q = approx.length_quantiles(c, F.lower("channel"), F.length("body"))
+    c = inputs.comments(spark, tables_dir, length=F.length("body")).where(F.col("length").isNotNull())
+    q = approx.length_quantiles(c, F.lower("channel"), F.col("length"))
     return q.select(F.col("_g").alias("channel"), "n", "q50", "q90", "q99")
 
 
 def _reference_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = inputs.comments(spark, tables_dir)
-    return refs.reference_events(c, "body", ["comment_id", "channel", "event_time"])
+    c = inputs.comments(spark, tables_dir, found=first_references(F.col("body")))
+    return refs.unnested(c, F.col("found"), ["comment_id", "channel", "event_time"])
 
 
 def reference_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,9 +106,9 @@ def reference_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reference_extract_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user, community and URL reference of each comment, numbered per kind."""
-    c = inputs.comments(spark, tables_dir)
-    return refs.all_reference_events(c, "body", ["comment_id"]).withColumn(
-        "occurrence", F.col("occurrence").cast("int")
+    c = inputs.comments(spark, tables_dir, found=all_references(F.col("body")))
+    return c.select("comment_id", F.explode("found").alias("r")).select(
+        "comment_id", "r.kind", F.col("r.occurrence").cast("int").alias("occurrence"), "r.reference"
     )
 
 
@@ -126,5 +127,5 @@ def url_host_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mention_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The who-mentions-whom graph of authors and mentioned users."""
-    return refs.mention_edges(inputs.comments(spark, tables_dir))
+    return refs.mention_edges(inputs.comments(spark, tables_dir, mentions=refs.mention_counts(F.col("body"))))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.time import epoch_to_event_time
@@ -22,10 +22,13 @@ def post_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "forum_posts")
 
 
-def comments(spark: SparkSession, tables_dir: str, shared: bool = False) -> DataFrame:
+def comments(spark: SparkSession, tables_dir: str, shared: bool = False, **derived: Column) -> DataFrame:
     """One row per comment in its latest delivery, with ``event_time``. With
-    ``shared``, the reduction is one aggregate that both sides of a self-join read."""
-    latest = latest_comments(comment_feed(spark, tables_dir), shared)
+    ``shared``, the reduction is one aggregate that both sides of a self-join read.
+
+    ``derived`` columns are computed before the reduction, so a job that needs only a
+    length or a few references of each body does not shuffle the bodies."""
+    latest = latest_comments(comment_feed(spark, tables_dir).withColumns(derived), shared)
     return latest.withColumn("event_time", epoch_to_event_time(F.col("created_utc")))
 
 

@@ -40,7 +40,7 @@ def reference_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reference_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct reference text per 60 s window sliding by 5 s."""
-    return refs.window_reference_counts(_events(spark, tables_dir), "timestamp")
+    return refs.window_reference_counts_by_slot(_events(spark, tables_dir), "timestamp")
 
 
 def reference_kind_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

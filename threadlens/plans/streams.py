@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadlens.plans import inputs
 from threadlens.schemas import COMMENT_SCHEMA, LANDED_SCHEMA, WIRE_SCHEMA
-from threadlens.sources.tables import stream_named_table
+from threadlens.plans.enrichment import enrich_feed, publish_lines
+from threadlens.sources.tables import stream_named_table, stream_table
 from threadlens.streaming import enrich as enrich_stream
 from threadlens.streaming import batches, landing, late, references, terms
 from threadlens.streaming.progress import ProgressLog
@@ -25,6 +26,8 @@ from threadlens.workspace import run_folder
 # The ranking stream takes at most this many new landing files per micro-batch.
 TERMS_FILES_PER_TRIGGER = 10
 
+LINE_SCHEMA = "value string"
+
 
 def run_to_end(*queries: StreamingQuery) -> None:
     """Process everything available, in order, then stop the queries."""
@@ -172,6 +175,25 @@ def landing_fanout_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return d.minute_summary()
 
 
+def published_reference_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole way of a comment: the selected communities' comments are enriched and
+    published as JSON lines, a stream lands the lines as records, and another counts
+    the landed references per sliding window."""
+    run = run_folder(spark, "published_totals")
+    enriched, _ = enrich_feed(inputs.comment_feed(spark, tables_dir), inputs.post_fetches(spark, tables_dir))
+    publish_lines(enriched, f"{run}/messages")
+    return count_published(spark, f"{run}/messages", run)
+
+
+def count_published(spark: SparkSession, lines_path: str, run: str) -> DataFrame:
+    """Land the text lines of a folder in ``<run>/landed`` and count their references."""
+    lines = stream_table(spark, lines_path, LINE_SCHEMA, file_format="text")
+    run_to_end(landing.start_landing(lines, f"{run}/landed", f"{run}/checkpoints/landing"))
+    landed = landing.stream_landing_table(spark, f"{run}/landed")
+    run_to_end(references.start_reference_totals(landed, f"{run}/totals", f"{run}/checkpoints/totals"))
+    return references.final_totals(spark, f"{run}/totals")
+
+
 def stream_progress_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-batch rates, durations and state sizes of the landing and analysis streams."""
     run = run_folder(spark, "progress")
