@@ -143,13 +143,9 @@ def fit_model(docs: DataFrame, path: str, vocab_size: int = tfidf.DEFAULT_VOCAB_
 
 
 def apply_model(docs: DataFrame, model: DataFrame, id_col: str = "comment_id") -> DataFrame:
-    """Score documents with a stored model; words outside its vocabulary are ignored.
-
-    The model holds at most its vocabulary size in rows, so it is broadcast.
-    """
+    """Score documents with a stored model; words outside its vocabulary are ignored."""
     cells = tfidf.term_cells(docs, [], "tokens", [id_col])
-    m = F.broadcast(model.select("word", "idf"))
-    return cells.join(m, "word").select(id_col, "word", "tf", (F.col("tf") * F.col("idf")).alias("tfidf"))
+    return cells.join(model.select("word", "idf"), "word").select(id_col, "word", "tf", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 
 def tfidf_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
