@@ -134,6 +134,21 @@ def test_scores_follow_the_token_counts(documents, empty):
     assert language_model.score_documents(empty).count() == 0
 
 
+def test_scores_do_not_depend_on_what_is_broadcast(documents):
+    rows = lambda rarest: [(r.doc_id, r.n_known, round(r.base_score, 4), round(r.score, 4)) for r in language_model.score_documents(documents, rarest).collect()]
+    assert same_rows(rows(language_model.RAREST), rows(50))
+
+
+def test_bytes_are_predicted_across_tokens(spark):
+    held = next(i for i in range(99) if zlib.crc32(str(i).encode()) % 5 == 1)
+    learnt = [i for i in range(1000) if zlib.crc32(str(i).encode()) % 5 != 1]
+    pairs = [("ax by", "cx dy")[k % 2] for k in range(len(learnt))]
+    texts = [*zip(learnt, pairs, strict=True), (held, "ax by"), (held, "ax dy")]
+    found = language_model.score_documents(spark.createDataFrame(texts, "doc_id long, text string")).where("held_out").collect()
+    usual, mixed = sorted((r.score for r in found), reverse=True)
+    assert len({round(r.base_score, 2) for r in found}) == 1 and usual > mixed + 1
+
+
 def test_items_are_found_with_other_parameters(spark, documents, empty):
     asked = "In total Anna buys 3 apples and then Anna gives 5.5 kg apples to the old farmer Bob near town today"
     again = "In total Carl buys 12 apples and then Carl gives 7 miles apples to the old farmer Dora near town today"

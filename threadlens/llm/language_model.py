@@ -1,21 +1,21 @@
 """Log probabilities of texts by prediction by partial matching.
 
-The longest context of a token is its own start: a token seen in the training texts is
-predicted as a whole, by its count. Any other is an escape to its bytes, predicted one by
-one from the bytes before them. For these the model keeps a trie of byte contexts of up to ``ORDER`` bytes with the bytes
-that followed them in the training texts. A byte not seen after a context is an
-escape to the context without its first byte, where the bytes already ruled out are
-excluded. The share of escapes is learnt from the contexts themselves: of all contexts
-with as many bytes, and as many different ones, how often was the next byte new? Shorter
-contexts count in how many longer ones a byte was seen.
+A text is spelt out as its tokens in lower case, each with a space after it, and an end.
+Every byte is predicted from the ``ORDER`` bytes before it, across tokens. A byte not
+seen after a context is an escape to the context without its first byte, where the
+bytes already ruled out are excluded. The share of escapes is learnt from the contexts
+themselves: of all contexts with as many bytes, and as many different ones, how often
+was the next byte new? Shorter contexts count in how many longer ones a byte was seen.
 
 Each text also adapts the model to itself: after two tokens that it has had before, the
 token that followed them then is predicted first, with a probability learnt from the
-training texts for so many right predictions in a row; anything else is an escape.
+training texts for so many right predictions in a row; anything else is an escape to
+its bytes.
 
-Two tables are broadcast: the trie, and the counts of common tokens. Both hold only
-what makes up at least a ``RAREST``-th of all, and so at most ``RAREST`` entries,
-however large the corpus. Other tokens are counted by a join.
+All contexts are counted, and their probabilities worked out, in tables. The most common
+ones, and the most common tokens, are broadcast: those that make up at least a
+``RAREST``-th of all, and so at most ``RAREST`` entries, however large the corpus. All
+others are looked up by a join, so the scores do not depend on what is broadcast.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.llm import arrays
@@ -51,25 +51,22 @@ CONTEXT, TOKEN, REPEAT = 0, 1, 2
 RECURRING, RUNS = 2, 12
 
 COUNTS = "kind int, key long, n long"
-SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, mass double, escapes int, rare array<struct<key:long,log:double>>"
+SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<struct<kind:int,key:long>>"
 
 
-def distinct_tokens(data: np.ndarray, begins: np.ndarray) -> tuple[arrays.Words, np.ndarray, np.ndarray]:
-    """Tokens of texts, the first of each kind, and the kind of every token."""
-    tokens = arrays.words(data, begins, in_word=IN_TOKEN)
-    _, first, kind = np.unique(tokens.hash, return_index=True, return_inverse=True)
-    return tokens, first, kind
-
-
-def context_keys(tokens: arrays.Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of the tokens ``which``, and the byte that ends each: the byte
-    with the ``ORDER`` bytes before it in one number, and the token it belongs to."""
-    start = tokens.start[which]
-    length = tokens.end[which] - start + 1
-    token = np.repeat(np.arange(len(which)), length)
-    place = np.arange(len(token)) - np.repeat(np.cumsum(length) - length, length)
-    at = np.minimum(start[token] + place, len(tokens.data) - 1)
-    byte = np.where(place == length[token] - 1, TOKEN_END, arrays.LOWER[tokens.data[at]]).astype(np.uint64)
+def context_keys(tokens: arrays.Words, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of the texts as they are spelt out: the byte with the ``ORDER``
+    bytes before it in one number, and its token, counted as in ``with_ends``."""
+    at = np.searchsorted(tokens.text, np.arange(texts), side="right")
+    start = np.insert(tokens.start, at, 0)
+    length = np.insert(tokens.end - tokens.start + 1, at, 1)
+    last = np.cumsum(length) - 1
+    token = np.repeat(np.arange(len(length)), length)
+    place = np.arange(len(token))
+    byte = arrays.LOWER[np.append(tokens.data, np.uint8(0))[start[token] + place - (last - length + 1)[token]]].astype(np.uint64)
+    ends = last[at + np.arange(texts)]
+    byte[last], byte[ends] = TOKEN_END, END_BYTE
+    place -= np.repeat(np.append(0, ends[:-1] + 1)[:texts], np.diff(ends, prepend=-1))
     key = byte.copy()
     for k in range(1, ORDER + 1):
         key[k:] |= np.where(place[k:] >= k, byte[:-k] << np.uint64(8 * k), np.uint64(0))
@@ -121,21 +118,26 @@ class Tally:
 
 
 def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of ``COUNTS``: a task's tokens and contexts."""
-    tokens, contexts, recurring, texts = Tally(), Tally(), Tally(), 0
+    """Rows of ``COUNTS``: a task's tokens and contexts. Contexts that only texts held
+    out have count 0 times."""
+    tokens, contexts, recurring = Tally(), Tally(), Tally()
     for batch in batches:
-        texts += len(batch)
-        for _, data, begins in arrays.byte_blocks(batch.column("text")):
-            found, first, kind = distinct_tokens(data, begins)
-            n = np.bincount(kind, minlength=len(first))
-            tokens.add(found.hash[first].view(np.int64), n)
-            key, token = context_keys(found, first)
-            contexts.add(key.view(np.int64), n[token])
-            predicted, right, run = repeats(*with_ends(found, len(begins) - 1))
-            n = np.bincount((2 * run + right)[predicted >= 0], minlength=2 * RUNS + 2)
+        trains = ~batch.column("held_out").to_numpy(zero_copy_only=False)
+        for at, data, begins in arrays.byte_blocks(batch.column("text")):
+            texts = len(begins) - 1
+            found = arrays.words(data, begins, in_word=IN_TOKEN)
+            sequence, text = with_ends(found, texts)
+            learnt = trains[at : at + texts][text]
+            keys, n = np.unique(sequence[learnt].view(np.int64), return_counts=True)
+            tokens.add(keys, n)
+            key, token = context_keys(found, texts)
+            learnt_key = learnt[token]
+            for part, times in ((key[learnt_key], 1), (key[~learnt_key], 0)):
+                keys, n = np.unique(part.view(np.int64), return_counts=True)
+                contexts.add(keys, n * times)
+            predicted, right, run = repeats(sequence, text)
+            n = np.bincount((2 * run + right)[(predicted >= 0) & learnt], minlength=2 * RUNS + 2)
             recurring.add(np.arange(len(n)), n)
-    tokens.add(np.array([END]), np.array([texts]))
-    contexts.add(np.array([END_BYTE]), np.array([texts]))
     for kind, tally in ((TOKEN, tokens), (CONTEXT, contexts), (REPEAT, recurring)):
         keys, n = tally.total()
         for k in range(0, len(keys), 100_000):
@@ -152,137 +154,115 @@ def found_at(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at, keys[at] == wanted
 
 
-def escape_shares(total: np.ndarray, kinds: np.ndarray, once: np.ndarray) -> np.ndarray:
-    """The share of escapes of contexts with so many bytes, different bytes, and bytes
-    seen once. Each byte seen is left out in turn: one seen once would be an escape
-    from the context as it is without it."""
-    grade = lambda t, d: np.minimum(np.log2(np.maximum(t, 1)) * 4, TOTAL_GRADES).astype(int) * KIND_GRADES + np.minimum(d, KIND_GRADES - 1).astype(int)
-    more = total > 1
-    size = (TOTAL_GRADES + 1) * KIND_GRADES
-    escapes = np.bincount(grade(total - 1, kinds - 1)[more], once[more], size)
-    stays = np.bincount(grade(total - 1, kinds)[more], (total - once)[more], size)
-    of = grade(total, kinds)
-    return np.clip((escapes[of] + 0.5) / (escapes[of] + stays[of] + 1), 1e-5, 0.99)
+def grade(total: Column, kinds: Column) -> Column:
+    """A number for all contexts that count as alike."""
+    return F.least(F.log2(F.greatest(total, F.lit(1))) * 4, F.lit(TOTAL_GRADES)).cast("int") * KIND_GRADES + F.least(kinds, F.lit(KIND_GRADES - 1)).cast("int")
 
 
-@dataclass
-class Level:
-    """Contexts of one length: log probabilities of the bytes seen after them, and
-    what an escape multiplies the probability in the shorter context by."""
-
-    keys: np.ndarray
-    seen: np.ndarray
-    contexts: np.ndarray
-    escape: np.ndarray
-
-
-class ByteTrie:
-    """The model, from keys as ``context_keys`` gives them and their counts."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order].astype(float)
-        by_length = []
-        for length in range(ORDER, -1, -1):
-            keep = np.uint64((1 << 8 * (length + 1)) - 1)
-            short, at = np.unique(keys & keep, return_inverse=True)
-            counts = np.bincount(at, counts if length == ORDER else np.ones(len(at)), len(short))
-            keys = short
-            by_length.append((keys, counts))
-        self.levels: list[Level] = []
-        for keys, counts in reversed(by_length):
-            contexts, at = np.unique(keys >> np.uint64(8), return_inverse=True)
-            total = np.bincount(at, counts)
-            left = escape_shares(total, np.bincount(at), np.bincount(at, counts == 1))
-            share = counts / total[at] * (1 - left[at])
-            shorter = np.exp(self.log(keys))
-            free = np.maximum(1 - np.bincount(at, shorter), 1e-12)
-            self.levels.append(Level(keys, np.log(share), contexts, np.log(left) - np.log(free)))
-
-    def log(self, keys: np.ndarray) -> np.ndarray:
-        """Natural logarithm of the probability of the last byte of each key."""
-        out = np.zeros(len(keys))
-        open_ = np.arange(len(keys))
-        for length in range(len(self.levels) - 1, -1, -1):
-            level = self.levels[length]
-            key = keys[open_] & np.uint64((1 << 8 * (length + 1)) - 1)
-            at, there = found_at(level.keys, key)
-            out[open_[there]] += level.seen[at[there]]
-            open_, key = open_[~there], key[~there]
-            at, there = found_at(level.contexts, key >> np.uint64(8))
-            out[open_[there]] += level.escape[at[there]]
-        out[open_] -= np.log(256)
-        return out
+def escape_shares(level: DataFrame) -> np.ndarray:
+    """The share of escapes by ``grade``, from ``key`` and ``n`` of all contexts of one
+    length. Each byte seen is left out in turn: one seen once would be an escape from
+    the context as it is without it."""
+    total, kinds, once = F.col("total"), F.col("kinds"), F.col("once")
+    contexts = level.where("n > 0").groupBy(F.shiftright("key", 8)).agg(
+        F.sum("n").alias("total"), F.count("*").alias("kinds"), F.count_if(F.col("n") == 1).alias("once")
+    )
+    left_out = F.array(
+        F.struct(grade(total - 1, kinds - 1).alias("grade"), once.alias("escapes"), F.lit(0).cast("long").alias("stays")),
+        F.struct(grade(total - 1, kinds).alias("grade"), F.lit(0).cast("long").alias("escapes"), (total - once).alias("stays")),
+    )
+    rows = contexts.where("total > 1").select(F.inline(left_out)).groupBy("grade").agg(F.sum("escapes"), F.sum("stays")).collect()
+    escapes, stays = np.zeros((2, (TOTAL_GRADES + 1) * KIND_GRADES))
+    for k, e, s in rows:
+        escapes[k], stays[k] = e, s
+    return np.clip((escapes + 0.5) / (escapes + stays + 1), 1e-5, 0.99)
+
+
+def byte_logs(counts: DataFrame, folder: str) -> DataFrame:
+    """``key``, ``n`` and ``log``, the natural logarithm of the probability of the last
+    byte of each key, for keys as ``context_keys`` gives them and their counts ``n``."""
+    spark = counts.sparkSession
+    levels = [counts.select("key", "n")]
+    for length in range(ORDER - 1, -1, -1):
+        short = F.col("key").bitwiseAND(F.lit((1 << 8 * (length + 1)) - 1))
+        levels[-1].groupBy(short.alias("key")).agg(F.count_if(F.col("n") > 0).alias("n")).write.parquet(f"{folder}/seen{length}")
+        levels.append(spark.read.parquet(f"{folder}/seen{length}"))
+    logs = None
+    for length, level in enumerate(reversed(levels)):
+        shares = F.array(*(F.lit(float(x)) for x in escape_shares(level)))
+        if logs is None:
+            level = level.withColumn("shorter", F.lit(-float(np.log(256))))
+        else:
+            level = level.withColumn("short", F.col("key").bitwiseAND(F.lit((1 << 8 * length) - 1)))
+            level = level.join(logs.select(F.col("key").alias("short"), F.col("log").alias("shorter")), "short")
+        seen, context = F.col("n") > 0, Window.partitionBy(F.shiftright("key", 8))
+        level = level.select(
+            "key", "n", "shorter",
+            F.sum("n").over(context).alias("total"),
+            F.count_if(seen).over(context).alias("kinds"),
+            F.greatest(1 - F.sum(F.when(seen, F.exp("shorter")).otherwise(0.0)).over(context), F.lit(1e-12)).alias("free"),
+        ).withColumn("left", F.get(shares, grade(F.col("total"), F.col("kinds"))))
+        log = (
+            F.when(seen, F.log(F.col("n") / F.col("total") * (1 - F.col("left"))))
+            .when(F.col("total") > 0, F.col("shorter") + F.log("left") - F.log("free"))
+            .otherwise(F.col("shorter"))
+        )
+        level.select("key", "n", log.alias("log")).write.parquet(f"{folder}/log{length}")
+        logs = spark.read.parquet(f"{folder}/log{length}")
+    return logs
 
 
 @dataclass
 class TokenCounts:
-    """Counts of the common tokens, and of all: tokens, different ones, and ones seen
-    once."""
+    """Counts of the common tokens, and of all: tokens, and different ones."""
 
     keys: np.ndarray
     counts: np.ndarray
     total: int
     distinct: int
-    once: int
-
-    @property
-    def unseen(self) -> float:
-        """Probability of a token never seen: the share of those seen once, each of
-        which was new."""
-        return min(0.5, max(1, self.once) / max(2, self.total))
 
     def log10(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
 
 
-def adapted(log: np.ndarray, hashes: np.ndarray, text: np.ndarray, trust: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probabilities of tokens where their texts predict some of them, and which
-    those are. ``trust`` is the share of right predictions after so many right ones
-    in a row."""
-    predicted, right, run = repeats(hashes, text)
-    escaped = log + np.log1p(-trust[run]) - np.log1p(-np.exp(np.minimum(log[predicted], -1e-9)))
-    return np.where(predicted < 0, log, np.where(right, np.log(trust[run]), escaped)), right
-
-
-def scorer(trie: ByteTrie, common: TokenCounts, trust: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows of ``SCORED``. ``rare`` has the tokens that are not in ``common``. ``base``
-    and ``score`` take them for tokens never seen, of which ``escapes`` count in
-    ``score``; ``log`` is what such a token adds to it, and null if its text predicted
-    it. ``mass`` adds up to the probability that the trie gives to common tokens."""
-    escape, whole = np.log(common.unseen), np.log(1 - common.unseen) - np.log(max(1, common.total))
+def scorer(keys: np.ndarray, logs: np.ndarray, common: TokenCounts, trust: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows of ``SCORED``. ``rare`` has the tokens that are not in ``common``, which
+    ``base`` takes for tokens never seen, and the contexts that are not in ``keys``, which
+    ``score`` leaves out. ``trust`` is the share of right predictions after so many
+    right ones in a row."""
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, data, begins in arrays.byte_blocks(batch.column("text")):
                 texts = len(begins) - 1
-                tokens, first, kind = distinct_tokens(data, begins)
-                key, token = context_keys(tokens, first)
+                tokens = arrays.words(data, begins, in_word=IN_TOKEN)
                 sequence, text = with_ends(tokens, texts)
-                hashes = tokens.hash[first].view(np.int64)
-                place, there = found_at(common.keys, hashes)
-                counts = np.where(there, common.counts[place] if len(common.keys) else 0, 0)
-                last, known = found_at(common.keys, np.array([END]))
-                of_end = common.counts[last[0]] if known[0] else 0
-                sums = lambda x: np.bincount(tokens.text, x[kind], texts)
-                spelt = np.bincount(token, trie.log(key), len(first))
-                is_end = sequence == np.uint64(END)
-                log = np.full(len(sequence), whole + np.log(max(1, of_end)))
-                log[~is_end] = np.where(there, whole + np.log(np.maximum(counts, 1)), escape + spelt)[kind]
-                found, predicted = adapted(log, sequence, text, trust)
-                rare, open_ = ~there[kind], ~predicted[~is_end]
-                own = pa.array(log[~is_end][rare] / np.log(10), mask=~open_[rare])
-                lengths = np.bincount(tokens.text[rare], minlength=texts)
-                entries = pa.StructArray.from_arrays([pa.array(hashes[kind[rare]]), own], ["key", "log"])
+                predicted, right, run = repeats(sequence, text)
+                adapted = np.where(predicted < 0, 0, np.where(right, np.log(trust[run]), np.log1p(-trust[run])))
+                key, token = context_keys(tokens, texts)
+                spelt = ~right[token]
+                different, kind = np.unique(key[spelt].view(np.int64), return_inverse=True)
+                of_key = text[token[spelt]]
+                place, there = found_at(keys, different)
+                log = np.where(there, logs[place] if len(keys) else 0, 0)
+                score = np.bincount(text, adapted, texts) + np.bincount(of_key, log[kind], texts)
+                rare_key = ~there[kind]
+                hashes = sequence.view(np.int64)
+                place, known = found_at(common.keys, hashes)
+                counts = np.where(known, common.counts[place] if len(common.keys) else 0, 0)
+                rare_text = np.concatenate([text[~known], of_key[rare_key]])
+                order = np.argsort(rare_text, kind="stable")
+                kinds = np.repeat(np.array([TOKEN, CONTEXT], np.int32), [np.sum(~known), np.sum(rare_key)])
+                rare = np.concatenate([hashes[~known], different[kind[rare_key]]])
+                entries = pa.StructArray.from_arrays([pa.array(kinds[order]), pa.array(rare[order])], ["kind", "key"])
+                lengths = np.bincount(rare_text, minlength=texts)
                 columns = [
                     batch.column("doc_id").slice(at, texts),
                     batch.column("held_out").slice(at, texts),
-                    pa.array(np.bincount(tokens.text, minlength=texts) + 1),
-                    pa.array(sums(there).astype(np.int64) + int(of_end > 0)),
-                    pa.array(sums(common.log10(counts)) + common.log10(np.array([of_end]))[0]),
-                    pa.array(np.bincount(text, found, texts) / np.log(10)),
-                    pa.array(sums(np.where(there, np.exp(spelt) / np.maximum(counts, 1), 0))),
-                    pa.array(np.bincount(tokens.text[rare & open_], minlength=texts), pa.int32()),
+                    pa.array(np.bincount(text, minlength=texts)),
+                    pa.array(np.bincount(text[known], minlength=texts)),
+                    pa.array(np.bincount(text, common.log10(counts), texts)),
+                    pa.array(score / np.log(10)),
                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), entries),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in SCORED.split(", ")])
@@ -290,34 +270,12 @@ def scorer(trie: ByteTrie, common: TokenCounts, trust: np.ndarray) -> Callable[[
     return scored
 
 
-def learn(texts: DataFrame, folder: str) -> tuple[ByteTrie, TokenCounts, np.ndarray, DataFrame]:
-    """Count the tokens, contexts and right predictions of the column ``text``, in a
-    new ``folder``. The table that comes back has the counts of all tokens."""
-    counts = texts.select("text").mapInArrow(counted, COUNTS).groupBy("kind", "key").agg(F.sum("n").alias("n"))
-    counts.write.parquet(folder)
-    counts = texts.sparkSession.read.parquet(folder)
-    totals = {r.kind: r for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("keys"), F.count_if(F.col("n") == 1).alias("once")).collect()}
-
-    def common(kind: int) -> tuple[np.ndarray, np.ndarray]:
-        least = totals[kind].n / RAREST if kind in totals else 0
-        rows = counts.where((F.col("kind") == kind) & ((F.col("n") >= least) | (F.col("key") == int(END))))
-        rows = rows.select("key", "n").toPandas().sort_values("key")
-        return rows["key"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
-
-    keys, n = common(CONTEXT)
-    trie = ByteTrie(keys.view(np.uint64), n)
-    key, n = common(REPEAT)
-    wrong, right = np.bincount(key, n, 2 * RUNS + 2).reshape(-1, 2).T
-    tokens = TokenCounts(*common(TOKEN), *(totals[TOKEN][1:] if TOKEN in totals else (0, 0, 0)))
-    return trie, tokens, (right + 0.5) / (right + wrong + 1), counts.where(F.col("kind") == TOKEN)
-
-
 def held_out(doc_id: Column) -> Column:
     """One document in five, by a checksum of its id, is kept out of training."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 == 1
 
 
-def score_documents(documents: DataFrame) -> DataFrame:
+def score_documents(documents: DataFrame, rarest: int = RAREST) -> DataFrame:
     """``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``,
     ``base_score`` and ``score`` of every document. Scores are log10 probabilities of
     its tokens and its end: ``score`` by the model, ``base_score`` by the smoothed
@@ -325,23 +283,39 @@ def score_documents(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     folder = run_folder(spark, "language_model")
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), held_out(F.col("doc_id")).alias("held_out"))
-    trie, common, trust, counts = learn(texts.where("NOT held_out"), f"{folder}/counts")
-    scored = texts.select("doc_id", "held_out", "text").mapInArrow(scorer(trie, common, trust), SCORED)
+    counts = texts.select("text", "held_out").mapInArrow(counted, COUNTS).groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    counts.write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
+    totals = {r.kind: r for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("keys")).collect()}
+    total = lambda kind: totals[kind].n if kind in totals else 0
+    is_common = lambda kind: F.col("n") >= max(1, total(kind) / rarest)
+
+    def sorted_columns(rows: DataFrame) -> list[np.ndarray]:
+        return [c.to_numpy() for c in rows.toArrow().sort_by("key").columns]
+
+    tokens = counts.where(F.col("kind") == TOKEN).select("key", "n")
+    common = TokenCounts(*sorted_columns(tokens.where(is_common(TOKEN))), total(TOKEN), totals[TOKEN]["keys"] if TOKEN in totals else 0)
+    key, n = sorted_columns(counts.where(F.col("kind") == REPEAT).select("key", "n"))
+    wrong, right = np.bincount(key, n, 2 * RUNS + 2).reshape(-1, 2).T
+    logs = byte_logs(counts.where(F.col("kind") == CONTEXT), folder)
+    keys, log = sorted_columns(logs.where(is_common(CONTEXT)).select("key", "log"))
+    scored = texts.mapInArrow(scorer(keys, log, common, (right + 0.5) / (right + wrong + 1)), SCORED)
     scored.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
-    spelt = scored.where("NOT held_out").agg(F.sum("mass")).first()[0] or 0.0
-    unspelt = float(np.log10(1 - min(spelt, 0.99)))  # an escape rules out the common tokens
-    whole = float(np.log10((1 - common.unseen) / max(1, common.total)))
+    others = tokens.where(~is_common(TOKEN)).select(F.lit(TOKEN).alias("kind"), "key", F.log10((F.col("n") + 0.5) / 0.5).alias("more")).unionByName(
+        logs.where(~is_common(CONTEXT)).select(F.lit(CONTEXT).alias("kind"), "key", (F.col("log") / float(np.log(10))).alias("more"))
+    )
+    is_token = F.col("kind") == TOKEN
     rare = (
-        scored.select("row", F.explode("rare").alias("rare"))
-        .select("row", "rare.*")
-        .join(counts.where(F.col("n") < common.total / RAREST).select("key", "n"), "key")
+        scored.select("row", F.inline("rare"))
+        .groupBy("row", "kind", "key")
+        .agg(F.count("*").alias("times"))
+        .join(others, ["kind", "key"])
         .groupBy("row")
         .agg(
-            F.count("*").alias("known"),
-            F.sum(F.log10((F.col("n") + 0.5) / 0.5)).alias("base_more"),
-            F.count("log").alias("no_escapes"),
-            F.sum(F.log10("n") + whole - F.col("log")).alias("more"),
+            F.sum(F.when(is_token, F.col("times"))).alias("known"),
+            F.sum(F.when(is_token, F.col("times") * F.col("more"))).alias("base_more"),
+            F.sum(F.when(~is_token, F.col("times") * F.col("more"))).alias("more"),
         )
     )
     or_none = lambda c: F.coalesce(F.col(c), F.lit(0))
@@ -352,7 +326,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
         (F.col("n_known") + or_none("known")).alias("n_known"),
         F.lit(common.total).cast("long").alias("train_tokens"),
         (F.col("base") + or_none("base_more")).alias("base_score"),
-        (F.col("score") + or_none("more") - unspelt * (F.col("escapes") - or_none("no_escapes"))).alias("score"),
+        (F.col("score") + or_none("more")).alias("score"),
     )
 
 
