@@ -161,6 +161,16 @@ def test_items_are_found_with_other_parameters(spark, documents, empty):
     assert contamination.contaminated(empty, items.where("false")).count() == 0
 
 
+def test_items_of_many_numbers_and_copies_in_capitals_are_found(spark):
+    trains = "A train travels 60 miles in 2 hours and 90 miles in 3 hours. What is its average speed?"
+    farm = "On the farm of old Anna there are 12 geese and Bob counts all of their feet before lunch"
+    texts = [(1, f"so: {trains} ok"), (2, trains.replace("60", "70")), (3, farm.upper()), (4, "60 2 90 3 " * 9)]
+    found = contamination.contaminated(
+        spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame([(1, trains), (2, farm)], "item_id long, text string")
+    ).collect()
+    assert {(r.doc_id, r.item_id, r.matched_words, r.verbatim) for r in found} == {(1, 1, 19, True), (2, 1, 19, False), (3, 2, 19, True)}
+
+
 def test_archives_give_back_every_page(spark, scratch_dir):
     pages = [(1, "http://a/ b", "<p>é"), (2, None, "<p>é"), (3, "u", None), (4, "u", ""), (5, "u", "x" * 3_000_000), (5, "u", "x" * 3_000_000)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
