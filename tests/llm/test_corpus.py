@@ -171,6 +171,15 @@ def test_items_of_many_numbers_and_copies_in_capitals_are_found(spark):
     assert {(r.doc_id, r.item_id, r.matched_words, r.verbatim) for r in found} == {(1, 1, 19, True), (2, 1, 19, False), (3, 2, 19, True)}
 
 
+def test_short_items_are_found_as_a_whole(spark):
+    texts = [(1, "Q: what is the capital of France? Paris"), (2, "What is the capital of Spain?"), (3, "the capital of France")]
+    items = [(1, "What is the capital of France?"), (2, "?")]
+    found = contamination.contaminated(
+        spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    ).collect()
+    assert [(r.doc_id, r.item_id, r.matched_words, r.share, r.verbatim) for r in found] == [(1, 1, 6, 1.0, True)]
+
+
 def test_archives_give_back_every_page(spark, scratch_dir):
     pages = [(1, "http://a/ b", "<p>é"), (2, None, "<p>é"), (3, "u", None), (4, "u", ""), (5, "u", "x" * 3_000_000), (5, "u", "x" * 3_000_000)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
