@@ -106,6 +106,15 @@ def test_repeated_windows_go(documents, empty):
     assert repeats.cleaned_texts(empty).count() == 0
 
 
+def test_passages_of_over_50_words_go(spark):
+    words = lambda n, first: " ".join(f"{'abcdefghij'[k % 10]}{k}" for k in range(first, first + n))
+    long, short = words(51, 100), words(50, 200)
+    assert len(long) < repeats.WINDOW
+    texts = [(1, f"One {long} two {short} three"), (2, f"Four {short} five {long} six"), (3, None), (4, "")]
+    found = repeats.cleaned_texts(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: f"One  two {short} three", 2: f"Four {short} five  six", 3: None, 4: ""}
+
+
 def test_fingerprints_ignore_order_and_add_up(spark, documents, empty):
     found = fingerprints.edited_fingerprints(documents).collect()
     order = sorted(TEXTS, key=lambda x: (x[0] is None, -(x[0] or 0), x[1] or ""))

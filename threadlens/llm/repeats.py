@@ -1,9 +1,10 @@
 """Removal of long passages that occur more than once, in any documents.
 
-A passage is repeated if a string of ``WINDOW`` bytes in it also starts elsewhere. To
+A passage is repeated if a string of ``window`` bytes in it also starts elsewhere. For
+passages of so many words, texts are first written with ``CODE`` bytes for each word. To
 find all such strings without sorting every suffix of the corpus:
 
-1. Every window of ``WINDOW`` bytes has an anchor, its run of ``GRAM`` bytes with the
+1. Every window of ``window`` bytes has an anchor, its run of ``GRAM`` bytes with the
    least hash. Equal windows have equal anchors at equal offsets. Anchors that occur
    once rule out their windows. Where all that the windows of an anchor span occurs
    twice, all of them are repeated.
@@ -30,6 +31,8 @@ from threadlens.sources.tables import read_table
 from threadlens.workspace import run_folder
 
 WINDOW, GRAM = 400, 120
+#: Words that make a passage long, and bytes that stand for a word.
+PASSAGE_WORDS, CODE = 51, 8
 #: Suffixes that are merged together, on average.
 MERGED_ROWS = 40_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -54,22 +57,22 @@ class Hashes:
         return arrays.mixed((self.sums[end] - self.sums[begin]) * Hashes.known[1][begin])
 
 
-def anchors(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
+def anchors(data: np.ndarray, begins: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """Text, hash, hash of what its windows span, place, and first and last window of
     every anchor. Places are offsets in the text."""
     n = len(data) - GRAM + 1
     valid = np.zeros(max(n, 0) + 1, np.int8)
     lengths = np.diff(begins)
-    full = lengths >= WINDOW
+    full = lengths >= window
     valid[begins[:-1][full]] = 1
-    np.add.at(valid, begins[1:][full] - WINDOW + 1, -1)
+    np.add.at(valid, begins[1:][full] - window + 1, -1)
     start = np.flatnonzero(np.cumsum(valid[:-1], dtype=np.int8))
     if not len(start):
         return (np.zeros(0, np.int64),) * 6
     hashes = Hashes(data)
     place = np.arange(n)
     least = hashes.of(place, place + GRAM) >> np.uint64(32) << np.uint64(32) | place.astype(np.uint64)
-    width, covered = WINDOW - GRAM + 1, 1
+    width, covered = window - GRAM + 1, 1
     while covered < width:  # the least of ``covered`` hashes from each place on
         step = min(covered, width - covered)
         least[:-step] = np.minimum(least[:-step], least[step:])
@@ -79,19 +82,23 @@ def anchors(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
     first, at = start[new], at[new]
     last = start[np.append(new[1:], len(start)) - 1]
     text = np.searchsorted(begins, first, side="right") - 1
-    span = arrays.mixed(hashes.of(first, last + WINDOW) + (at - first).astype(np.uint64))
+    span = arrays.mixed(hashes.of(first, last + window) + (at - first).astype(np.uint64))
     offset = begins[text]
     return text, hashes.of(at, at + GRAM), span, at - offset, first - offset, last - offset
 
 
-def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def anchored(window: int):
     """Rows of ``ANCHORS`` for rows of ``text`` and ``value``."""
-    for batch in batches:
-        keys = batch.column("text").to_numpy()
-        for k, data, begins in arrays.byte_blocks(batch.column("value")):
-            text, gram, span, at, first, last = anchors(data, begins)
-            columns = [keys[k + text], gram.view(np.int64), span.view(np.int64), *(x.astype(np.int32) for x in (at, first, last))]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in ANCHORS.split(", ")])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("text").to_numpy()
+            for k, data, begins in arrays.byte_blocks(batch.column("value")):
+                text, gram, span, at, first, last = anchors(data, begins, window)
+                columns = [keys[k + text], gram.view(np.int64), span.view(np.int64), *(x.astype(np.int32) for x in (at, first, last))]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in ANCHORS.split(", ")])
+
+    return rows
 
 
 def shared_prefix(a: bytes, b: bytes, known: int = 0) -> int:
@@ -108,7 +115,7 @@ def shared_prefix(a: bytes, b: bytes, known: int = 0) -> int:
     return end
 
 
-def suffix_runs(parts: int):
+def suffix_runs(parts: int, window: int):
     """Sort a task's suffixes; rows of ``SUFFIXES``, front-coded in each part."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +125,7 @@ def suffix_runs(parts: int):
                 data, text = value.as_py().encode(), text.as_py()
                 for a in found.as_py():
                     gram, at = a["gram"], a["at"]
-                    suffix = gram.to_bytes(8, "big", signed=True) + data[at + GRAM : a["last"] + WINDOW]
+                    suffix = gram.to_bytes(8, "big", signed=True) + data[at + GRAM : a["last"] + window]
                     rows.append((gram % parts, suffix, data[a["first"] : at][::-1], text, at, a["first"], a["last"], a["single"]))
         rows.sort(key=lambda r: r[:2])
         run = TaskContext.get().taskAttemptId()
@@ -181,25 +188,25 @@ def merged(runs: list[Iterator[tuple[int, bytes, int]]]) -> Iterator[tuple[int,
             node //= 2
 
 
-def repeated_windows(shared: np.ndarray, before: np.ndarray, nearest: np.ndarray, furthest: np.ndarray) -> np.ndarray:
+def repeated_windows(shared: np.ndarray, before: np.ndarray, nearest: np.ndarray, furthest: np.ndarray, window: int) -> np.ndarray:
     """For suffixes in order: whether the window that starts so many bytes before the
     anchor (column) equals another one. ``shared`` counts bytes after the anchor that a
     suffix shares with the one above it, -1 at another anchor. ``before`` has the bytes
     before the anchor, the nearest first; a suffix has windows from ``nearest`` to
     ``furthest`` bytes before it."""
-    found = np.zeros((len(shared), WINDOW - GRAM + 1), bool)
+    found = np.zeros((len(shared), window - GRAM + 1), bool)
     left = np.zeros(len(shared), np.uint64)
     for back in range(found.shape[1]):
         if back:
             left = arrays.mixed(left * BASE + before[:, back - 1].astype(np.uint64) + np.uint64(1))
         rows = np.flatnonzero((nearest <= back) & (back <= furthest))
-        group = np.cumsum(shared < WINDOW - GRAM - back).astype(np.uint64)
+        group = np.cumsum(shared < window - GRAM - back).astype(np.uint64)
         _, kind, count = np.unique(arrays.mixed(left[rows] ^ group[rows] * BASE), return_inverse=True, return_counts=True)
         found[rows, back] = count[kind] > 1
     return found
 
 
-def merged_spans(table: pa.Table) -> pa.Table:
+def merged_spans(table: pa.Table, window: int) -> pa.Table:
     """Merge the runs of one part; rows of ``SPANS`` that its repeated windows cover."""
     table = table.sort_by([("run", "ascending"), ("place", "ascending")])
     run = table["run"].to_numpy()
@@ -209,7 +216,7 @@ def merged_spans(table: pa.Table) -> pa.Table:
     order, shared = np.array(list(merged(runs)), np.int64).reshape(-1, 2).T
     table = table.take(order)
     text, at, first, last, single = (table[c].to_numpy() for c in ("text", "at", "first", "last", "single"))
-    width = WINDOW - GRAM
+    width = window - GRAM
     spans = []
     # anchors are whole in each block, so no group is cut
     heads = np.append(np.flatnonzero(np.concatenate([[True], shared[1:] < 8])), len(shared))
@@ -220,23 +227,23 @@ def merged_spans(table: pa.Table) -> pa.Table:
         before = np.frombuffer(b"".join(b.ljust(width, b"\0") for b in table["before"][rows].to_pylist()), np.uint8).reshape(-1, width)
         after = np.where(shared[rows] < 8, -1, shared[rows] - 8)
         after[0] = -1
-        found = repeated_windows(after, before, at[rows] - last[rows], at[rows] - first[rows])
+        found = repeated_windows(after, before, at[rows] - last[rows], at[rows] - first[rows], window)
         found[~single[rows]] = False  # known to be repeated as a whole
         edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         (row, near), (_, far) = np.nonzero(edge == 1), np.nonzero(edge == -1)
-        spans.append(np.stack([text[rows][row], at[rows][row] - far + 1, at[rows][row] - near + WINDOW]))
+        spans.append(np.stack([text[rows][row], at[rows][row] - far + 1, at[rows][row] - near + window]))
         begin = end
     text, begins, ends = np.concatenate(spans, axis=1)
     return pa.table({"text": text, "begin": begins.astype(np.int32), "end": ends.astype(np.int32)})
 
 
-def repeated_spans(documents: DataFrame) -> DataFrame:
+def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """``text``, the hash of a text, and ``spans``, the sorted ranges of its bytes that
-    repeated windows cover. They may overlap."""
+    repeated strings of ``window`` bytes cover. They may overlap."""
     spark = documents.sparkSession
     folder = run_folder(spark, "repeats")
     values = documents.select(F.xxhash64("text").alias("text"), F.col("text").alias("value")).where("value IS NOT NULL")
-    values.mapInArrow(anchored, ANCHORS).write.parquet(f"{folder}/anchors")
+    values.mapInArrow(anchored(window), ANCHORS).write.parquet(f"{folder}/anchors")
     found = spark.read.parquet(f"{folder}/anchors")
     grams = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     repeated = found.join(grams, "gram")
@@ -249,7 +256,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     )
     several = by_place.groupBy("gram").agg(F.min("span").alias("low"), F.max("span").alias("high")).where("low < high").select("gram")
     whole = by_place.join(spans.where("n > 1").select("gram", "span"), ["gram", "span"]).select(
-        "text", F.col("first").alias("begin"), (F.col("last") + WINDOW).alias("end")
+        "text", F.col("first").alias("begin"), (F.col("last") + window).alias("end")
     )
     open_ = spans.join(several, "gram").select("one.*", "gram", (F.col("n") == 1).alias("single"))
     places = open_.groupBy("text").agg(F.collect_list(F.struct("gram", "at", "first", "last", "single")).alias("anchors"))
@@ -259,7 +266,11 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     one_each = F.row_number().over(Window.partitionBy("text").orderBy("text"))
     suffixes = values.join(places, "text").withColumn("copy", one_each).where("copy = 1").select("value", "text", "anchors")
     parts = max(1, -(-rows // MERGED_ROWS))
-    merged_ = suffixes.mapInArrow(suffix_runs(parts), SUFFIXES).groupBy("part").applyInArrow(merged_spans, SPANS)
+
+    def merge(table: pa.Table) -> pa.Table:
+        return merged_spans(table, window)
+
+    merged_ = suffixes.mapInArrow(suffix_runs(parts, window), SUFFIXES).groupBy("part").applyInArrow(merge, SPANS)
     return whole.unionByName(merged_).groupBy("text").agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("spans"))
 
 
@@ -309,10 +320,56 @@ def readable(kept: Column) -> Column:
     return texts(kept)
 
 
+def coded(value: Column) -> Column:
+    """The words of a text, ``CODE`` letters for each."""
+
+    @F.arrow_udf("string")
+    def codes(values: pa.Array) -> pa.Array:
+        out = []
+        for _, data, begins in arrays.byte_blocks(values):
+            words = arrays.words(data, begins)
+            six_bits = words.hash[:, None] >> (np.arange(CODE, dtype=np.uint64) * np.uint64(6)) & np.uint64(63)
+            letters = (six_bits + np.uint64(48)).astype(np.uint8).tobytes().decode()
+            edges = (np.searchsorted(words.text, np.arange(len(begins))) * CODE).tolist()
+            out += [letters[a:b] for a, b in zip(edges, edges[1:], strict=False)]
+        return pa.array(out, pa.string())
+
+    return codes(value)
+
+
+def with_passages(value: Column, spans: Column, passages: Column) -> Column:
+    """Sorted ranges of a text's bytes: ``spans``, and what the ranges ``passages`` of
+    the coded text stand for."""
+
+    @F.arrow_udf("array<struct<begin:int,end:int>>")
+    def ranges(values: pa.Array, spans: pa.Array, passages: pa.Array) -> pa.Array:
+        out = []
+        for value, own, found in zip(values, spans, passages, strict=True):
+            all_ = [(s["begin"], s["end"]) for s in own.as_py() or []]
+            if found.as_py():
+                data = np.frombuffer(value.as_py().encode(), np.uint8)
+                words = arrays.words(data, np.array([0, len(data)]))
+                for s in found.as_py():  # whole words only
+                    all_.append((int(words.start[-(-s["begin"] // CODE)]), int(words.end[s["end"] // CODE - 1])))
+            out.append([{"begin": a, "end": b} for a, b in sorted(all_)])
+        return pa.array(out, pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))
+
+    return ranges(value, spans, passages)
+
+
 def cleaned_texts(documents: DataFrame) -> DataFrame:
-    """The documents with the texts that ``without_repeats`` leaves, and their new
-    ``n_chars``. A document of which nothing is left has an empty text; null texts stay."""
-    cleaned = without_repeats(documents).select("row", F.when(F.col("row.text").isNotNull(), readable(F.col("kept"))).alias("left"))
+    """The documents without their repeated passages of ``PASSAGE_WORDS`` words or
+    ``WINDOW`` bytes, which also finds those in scripts without spaces, and their new
+    ``n_chars``. Words are compared without regard to case and punctuation. A document
+    of which nothing is left has an empty text; null texts stay."""
+    spans = repeated_spans(documents).select(F.col("text").alias("of_text"), "spans")
+    codes = documents.where("text IS NOT NULL").select(coded(F.col("text")).alias("text"))
+    passages = repeated_spans(codes, PASSAGE_WORDS * CODE).select(F.col("text").alias("of_code"), F.col("spans").alias("passages"))
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64(coded(F.col("text"))).alias("code"))
+    found = rows.join(spans, F.xxhash64("row.text") == F.col("of_text"), "left").join(passages, F.col("code") == F.col("of_code"), "left")
+    ranges = with_passages(F.col("row.text"), F.col("spans"), F.col("passages"))
+    left = readable(without_spans(F.col("row.text"), ranges)["kept"])
+    cleaned = found.select("row", F.when(F.col("row.text").isNotNull(), left).alias("left"))
     new = {"text": F.col("left").alias("text"), "n_chars": F.length("left").cast("long").alias("n_chars")}
     return cleaned.select(*(new.get(c, F.col("row")[c].alias(c)) for c in documents.columns))
 
