@@ -11,9 +11,10 @@ from threadlens.operators.references import reference_events, window_totals
 from threadlens.operators.threads import reply_depth
 from threadlens.plans import inputs
 from threadlens.plans.enrichment import enrich_feed, publish_lines
+from threadlens.plans.landed import landed_documents
 from threadlens.plans.streams import count_published, run_to_end
 from threadlens.schemas import LANDED_SCHEMA, RECORD_FIELDS, WIRE_SCHEMA
-from threadlens.streaming import late, terms
+from threadlens.streaming import batches, late, terms
 from threadlens.streaming.progress import ProgressLog
 from threadlens.streaming.triggers import AVAILABLE_NOW
 
@@ -73,10 +74,10 @@ def test_late_rows_rescore_old_windows(spark, scratch_dir):
     terms.start_top_terms(stream, ["the"], *args, trigger=AVAILABLE_NOW).awaitTermination()
 
     landed = spark.createDataFrame([r for p in parts for r in p], LANDED_SCHEMA)
-    hist, weights = tfidf.fit(terms.window_documents(landed, ["the"]), terms.WINDOW)
+    hist, weights = tfidf.fit(landed_documents(landed, ["the"], 60), terms.WINDOW)
     expected = tfidf.top_cells(hist, weights, terms.WINDOW).select("word", "tfidf", "rank", *terms.WINDOW)
     assert rows_of(terms.latest_rankings(spark, args[1])) == rows_of(expected)
-    last = spark.read.parquet(f"{args[1]}/batch=4")
+    last = batches.read_batches(spark, args[1]).where("batch = 4")
     assert [r[0] for r in last.select(F.unix_seconds("window_start")).distinct().collect()] == [START]
 
 

@@ -54,11 +54,10 @@ def test_deployment_matches_batch_analyses(spark, small_tables):
     landed_records(wire).write.parquet(f"{folder}/landed_records.parquet")
     spark.read.parquet(f"{small_tables}/stop_words.parquet").write.parquet(f"{folder}/stop_words.parquet")
     totals = {r.window_start: r.total_references for r in landed.reference_totals(spark, folder).collect()}
-    from threadlens.streaming.terms import window_documents
     from threadlens.operators import tfidf
     from threadlens.plans import inputs
 
-    docs = window_documents(spark.read.parquet(f"{folder}/landed_records.parquet"), inputs.stop_words(spark, folder))
+    docs = landed.landed_documents(spark.read.parquet(f"{folder}/landed_records.parquet"), inputs.stop_words(spark, folder), 60)
     hist, weights = tfidf.fit(docs, ["window_start", "window_end"])
     top = {
         r.window_start: (r.word, r.tfidf)

@@ -48,6 +48,16 @@ def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKETS, BUCKET)
 
 
+def read_keys(spark: SparkSession, path: str, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of the table whose ``key`` is among ``keys``, read from their buckets only."""
+    table = spark.read.parquet(path)
+    stored = table.select(BUCKETS).first()
+    if not stored:
+        return table.drop(BUCKETS, BUCKET)
+    touched = [r[0] for r in keys.select(bucket_of(F.col(key), stored[BUCKETS])).distinct().collect()]
+    return table.where(F.col(BUCKET).isin(touched)).drop(BUCKETS, BUCKET).join(keys.select(key), key, "left_semi")
+
+
 def upsert(spark: SparkSession, path: str, updates: DataFrame, key: str) -> None:
     """Merge ``updates`` (one row per key) into the table at ``path``: insert new
     keys, replace existing ones, delete nothing."""

@@ -30,14 +30,13 @@ from pyspark.sql import functions as F
 from threadlens.functions.text import sorted_term_counts
 
 DEFAULT_VOCAB_SIZE = 1000
-
+DEFAULT_TOP_K = 10
+SCORE_DECIMALS = 6
 
 
 def _marker() -> Column:
     """The cell each document adds to the histogram to be counted: null word, tf 0."""
     return F.struct(F.lit(None).cast("string").alias("word"), F.lit(0).cast("long").alias("tf"))
-DEFAULT_TOP_K = 10
-SCORE_DECIMALS = 6
 
 
 def corpus_sizes(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -109,24 +108,38 @@ def idf_weights(vocab: DataFrame, sizes: DataFrame, keys: Sequence[str]) -> Data
     return joined.withColumn("idf", idf_column(F.col("n_docs"), F.col("doc_freq")))
 
 
-def fit(docs: DataFrame, keys: Sequence[str], tokens_col: str = "tokens", vocab_size: int = DEFAULT_VOCAB_SIZE, min_df: int = 1):
-    """Histogram and per-corpus weights (vocabulary with idf) of a document set.
+def histogram(docs: DataFrame, keys: Sequence[str], tokens_col: str = "tokens") -> DataFrame:
+    """``keys + (word, tf, n_cells)`` of a document set.
 
     Every document also emits one marker cell (null word, ``tf`` 0), so the
     histogram carries each corpus's document count, tokenless documents included,
     and the documents are read and shuffled once for counts, vocabulary and scores.
+    Histograms of parts of a corpus add up, by ``merged_histogram``, to that of the whole.
     """
     marked = _sorted(docs, keys, tokens_col).select(
         *keys,
         F.explode(F.concat(F.array(_marker()), sorted_term_counts(F.col("_sorted")))).alias("_t"),
     ).select(*keys, F.col("_t.word").alias("word"), F.col("_t.tf").alias("tf"))
-    all_cells = tf_histogram(marked, keys)
+    return tf_histogram(marked, keys)
+
+
+def merged_histogram(histograms: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return histograms.groupBy(*keys, "word", "tf").agg(F.sum("n_cells").alias("n_cells"))
+
+
+def fit_histogram(all_cells: DataFrame, keys: Sequence[str], vocab_size: int = DEFAULT_VOCAB_SIZE, min_df: int = 1):
+    """A ``histogram`` without its markers, and per-corpus weights (vocabulary with idf)."""
     sizes = all_cells.where(F.col("word").isNull()).select(*keys, F.col("n_cells").alias("n_docs"))
     hist = all_cells.where(F.col("word").isNotNull())
     weights = idf_weights(vocabulary(term_stats(hist, keys), keys, vocab_size, min_df), sizes, keys)
     return hist, weights
 
 
+def fit(docs: DataFrame, keys: Sequence[str], tokens_col: str = "tokens", vocab_size: int = DEFAULT_VOCAB_SIZE, min_df: int = 1):
+    """``fit_histogram`` of a document set."""
+    return fit_histogram(histogram(docs, keys, tokens_col), keys, vocab_size, min_df)
+
+
 def score_cells(cells: DataFrame, weights: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``cells`` restricted to vocabulary words, with ``idf`` and ``tfidf``."""
     w = weights.select(*keys, "word", "idf")

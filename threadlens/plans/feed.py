@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.references import all_references, first_references
 from threadlens.functions.time import floor_time
-from threadlens.operators import activity, approx, enrich, threads
+from threadlens.operators import activity, approx, enrich, influence, threads
 from threadlens.operators import references as refs
 from threadlens.operators.versions import exact_dedup, latest_comments
 from threadlens.plans import inputs
+from threadlens.workspace import run_folder
 
 
 def channel_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,3 +130,8 @@ def mention_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The who-mentions-whom graph of authors and mentioned users."""
     return refs.mention_edges(inputs.comments(spark, tables_dir, mentions=refs.mention_counts(F.col("body"))))
 
+
+def reply_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors ranked by the replies they draw, those of influential authors counting more."""
+    replies = influence.reply_counts(inputs.comments(spark, tables_dir, shared=True))
+    return influence.influence(replies, run_folder(spark, "influence"))

@@ -10,7 +10,7 @@ from threadlens.functions.messages import encode_record, landed_columns
 from threadlens.functions import time as event_time
 from threadlens.operators import approx
 from threadlens.operators import references as refs
-from threadlens.operators import tfidf
+from threadlens.operators import tfidf, trends
 from threadlens.operators.versions import exact_dedup
 from threadlens.plans import inputs
 from threadlens.functions.text import tokens
@@ -96,3 +96,8 @@ def landed_documents(landed: DataFrame, stop_words: list[str], seconds: int) ->
     )
 
 
+def trending_terms_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words of each hour whose share of comments rose most since the hour before."""
+    docs = landed_documents(inputs.landed(spark, tables_dir), inputs.stop_words(spark, tables_dir), 3600)
+    rising = trends.rising_words(docs, "window_start", 3600)
+    return rising.select(F.col("window_start").alias("hour_start"), "rank", "word", "n_comments", "share", "rise")

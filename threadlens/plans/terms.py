@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import remove_stop_words, tokens, tokens_or_empty_word
+from threadlens.functions.time import floor_time
 from threadlens.operators import tfidf
 from threadlens.operators.approx import median
 from threadlens.plans import inputs
@@ -132,6 +133,14 @@ def channel_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def channel_hourly_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most distinctive words of each community in each hour."""
+    docs = _prepared(spark, tables_dir).withColumn("hour_start", floor_time(F.col("window_start"), 3600))
+    keys = ["channel", "hour_start"]
+    _, w = tfidf.fit(docs, keys)
+    return tfidf.top_distinct_words(w, keys).select(*keys, F.col("rank").cast("int").alias("rank"), "word", "tfidf")
+
+
 MODEL_COLUMNS = ["word", "term_index", "term_count", "doc_freq", "idf"]
 
 

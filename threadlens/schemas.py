@@ -18,6 +18,7 @@ RECORD_SCHEMA = T.StructType(
 
 # A landed record: the parsed message plus its event time in whole seconds.
 LANDED_SCHEMA = T.StructType(list(RECORD_SCHEMA.fields) + [T.StructField("timestamp", T.TimestampType())])
+LANDED_DDL = "comment string, prev_comment string, post string, author string, created_utc double, timestamp timestamp"
 
 LANDED_COLUMNS = RECORD_FIELDS + ("timestamp",)
 
@@ -51,5 +52,7 @@ COMMENT_SCHEMA = T.StructType(
     ]
 )
 
+POST_SCHEMA = "post_id long, channel string, author string, title string, selftext string, created_utc double, fetched_at timestamp"
+
 # An enriched comment: the wire record keyed by the comment it came from.
 ENRICHED_COLUMNS = ("comment_id",) + RECORD_FIELDS

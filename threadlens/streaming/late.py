@@ -30,7 +30,7 @@ def count_batch(totals_path: str, newest_path: str, delay_seconds: int):
         events = watermarks.arrival_references(messages).where("event_time is not null").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             batches.write_batch(watermarks.newest_per_trigger(events), newest_path, batch_id)
-            seen = batches.read_batches(messages.sparkSession, newest_path, NEWEST_SCHEMA).where(F.col(batches.BATCH_COLUMN) <= batch_id)
+            seen = batches.read_batches(messages.sparkSession, newest_path, NEWEST_SCHEMA)
             newest = seen.groupBy(watermarks.TRIGGER).agg(F.max("newest").alias("newest"))
             added = watermarks.window_totals_after_watermark(events, delay_seconds, newest=newest)
             batches.write_batch(added, totals_path, batch_id)

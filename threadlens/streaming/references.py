@@ -46,11 +46,13 @@ def window_kind_updates(landed: DataFrame, delay: str = WATERMARK_DELAY) -> Data
 def start_updates(
     updates: DataFrame, result_path: str, checkpoint: str, trigger: dict | None = None, query_name: str | None = None
 ) -> StreamingQuery:
-    """Write each micro-batch of window updates to the result table's batch folders."""
+    """Write each micro-batch of window updates to the result table. A later update of a
+    window, and of its kind or reference where there is one, replaces earlier ones."""
+    keys = [c for c in ("window_start", "kind", "reference") if c in updates.columns]
     spark = updates.sparkSession
     writer = (
         updates.writeStream.outputMode("update")
-        .foreachBatch(batches.batch_writer(result_path))
+        .foreachBatch(batches.batch_writer(result_path, batches.keep_latest(*keys)))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or EVERY_FIVE_SECONDS))
     )

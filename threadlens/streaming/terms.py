@@ -1,19 +1,16 @@
 """Top TF-IDF terms per tumbling window, as a stream that rescores a window
 whenever it gains rows, however late.
 
-One new document changes a window's document count and with it every score in
-the window, so each micro-batch:
-
-1. appends its documents (window and token array, no raw text) to a history
-   table, in a folder per batch id, sorted by window, so a replayed batch
-   replaces its own history;
-2. reads back the whole history of the windows it touched, and only those;
-3. scores those windows with the batch TF-IDF operator and writes their complete
-   rankings to the result table's folder for this batch.
-
-The current ranking of a window is the one written by the latest batch that
-touched it, so a window's ranking is always replaced whole. Text history lives in
-tables on shared storage, never in the Spark driver's memory or in streaming state.
+One new document changes a window's document count and with it every score in the
+window. What the scores are made of adds up, though: how many documents hold a word how
+often. Each micro-batch:
+
+1. counts its own documents into such a histogram and adds it to a table, sorted by window;
+2. sums up the histograms of the windows it touched, and only those;
+3. scores those windows and writes their complete rankings to the result table.
+
+So a late row costs its window's histogram, never the texts that came before. The current
+ranking of a window is the one written by the latest batch that touched it.
 """
 
 from __future__ import annotations
@@ -21,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,72 +29,71 @@ from threadlens.streaming.triggers import EVERY_FIVE_SECONDS
 
 WINDOW = ["window_start", "window_end"]
 WINDOW_KEY = "window_id"
+#: When the rows of a window arrived, where that is known.
+ARRIVED = "arrived"
 
 
-def window_rows(landed: DataFrame, seconds: int = 60) -> DataFrame:
-    """Landed rows with a time, with their epoch-aligned window: ``window_id``
-    (epoch seconds of the start), ``window_start``, ``window_end`` and ``comment``."""
+def window_rows(landed: DataFrame, seconds: int = 60, arrived: Column | None = None) -> DataFrame:
+    """Landed rows with a time: ``window_id`` (epoch seconds of the start of their
+    epoch-aligned window), ``comment`` and ``arrived``."""
     s = F.unix_seconds(F.col("timestamp"))
-    start = s - F.pmod(s, F.lit(seconds))
+    arrived = F.lit(None).cast("timestamp") if arrived is None else arrived
     return landed.where(F.col("timestamp").isNotNull()).select(
-        start.alias(WINDOW_KEY),
-        F.timestamp_seconds(start).alias("window_start"),
-        F.timestamp_seconds(start + seconds).alias("window_end"),
-        "comment",
+        (s - F.pmod(s, F.lit(seconds))).alias(WINDOW_KEY), "comment", arrived.alias(ARRIVED)
     )
 
 
-def as_documents(rows: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    return rows.select(WINDOW_KEY, *WINDOW, tokens(F.col("comment"), stop_words).alias("tokens"))
+def window_histogram(rows: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """How many documents of each window hold each word how often."""
+    docs = rows.select(WINDOW_KEY, tokens(F.col("comment"), stop_words).alias("tokens"))
+    return tfidf.histogram(docs, [WINDOW_KEY])
 
 
-def window_documents(landed: DataFrame, stop_words: Sequence[str], seconds: int = 60) -> DataFrame:
-    """Landed rows with a time as token documents of their window."""
-    return as_documents(window_rows(landed, seconds), stop_words)
+def added_up(histograms: DataFrame) -> DataFrame:
+    """Histograms of several batches as one, which counts as written by the last."""
+    last = F.max(batches.BATCH_COLUMN).alias(batches.BATCH_COLUMN)
+    return histograms.groupBy(WINDOW_KEY, "word", "tf").agg(F.sum("n_cells").alias("n_cells"), last)
+
+
+def rankings(cells: DataFrame, seconds: int, k: int, vocab_size: int) -> DataFrame:
+    """The top cells of every window, given its histogram."""
+    hist, weights = tfidf.fit_histogram(cells, [WINDOW_KEY], vocab_size)
+    start = F.col(WINDOW_KEY)
+    return tfidf.top_cells(hist, weights, [WINDOW_KEY], k).select(
+        WINDOW_KEY,
+        "word",
+        "tfidf",
+        F.col("rank").cast("int").alias("rank"),
+        F.timestamp_seconds(start).alias("window_start"),
+        F.timestamp_seconds(start + seconds).alias("window_end"),
+    )
 
 
 def rescore_batch(
     stop_words: Sequence[str],
     history_path: str,
     result_path: str,
+    seconds: int = 60,
     k: int = tfidf.DEFAULT_TOP_K,
     vocab_size: int = tfidf.DEFAULT_VOCAB_SIZE,
 ):
-    """The ``foreachBatch`` function of the ranking stream.
-
-    A batch's documents are range-partitioned and sorted by window before they are
-    written, so the text work spreads over the cluster and each history file holds
-    a contiguous run of windows whose Parquet statistics let later reads skip it.
-    """
+    """The ``foreachBatch`` function of the ranking stream."""
 
     def run(rows: DataFrame, batch_id: int) -> None:
-        # The batch is bounded by the stream's files per trigger and read three
-        # times (windows, range bounds, documents), so it is kept for the batch.
+        spark = rows.sparkSession
+        history = batches.StreamTable(spark, history_path, WINDOW_KEY, added_up)
         rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _rescore(rows, batch_id)
+            touched = rows.groupBy(WINDOW_KEY).agg(F.max(ARRIVED).alias("rescored_at"))
+            history.append(window_histogram(rows, stop_words), batch_id)
+            near = batches.near_values(F.col(WINDOW_KEY), touched.select(WINDOW_KEY))
+            cells = history.read().where(near).join(touched.select(WINDOW_KEY), WINDOW_KEY, "left_semi")
+            ranking = rankings(tfidf.merged_histogram(cells, [WINDOW_KEY]), seconds, k, vocab_size)
+            ranking = ranking.join(touched, WINDOW_KEY).select("word", "tfidf", "rank", *WINDOW, "rescored_at")
+            batches.write_batch(ranking, result_path, batch_id, batches.keep_latest("window_start"))
         finally:
             rows.unpersist()
 
-    def _rescore(rows: DataFrame, batch_id: int) -> None:
-        spark = rows.sparkSession
-        span = rows.agg(F.min(WINDOW_KEY).alias("first"), F.max(WINDOW_KEY).alias("last")).first()
-        if span["first"] is None:
-            return
-        n_files = max(1, spark.sparkContext.defaultParallelism)
-        spread = rows.repartitionByRange(n_files, WINDOW_KEY).sortWithinPartitions(WINDOW_KEY)
-        batches.write_batch(as_documents(spread, stop_words), history_path, batch_id)
-        history = batches.read_batches(spark, history_path).where(F.col(batches.BATCH_COLUMN) <= batch_id)
-        # The scan skips files outside the span; the join keeps the touched windows.
-        near = history.where(F.col(WINDOW_KEY).between(span["first"], span["last"]))
-        touched = spark.read.parquet(batches.batch_folder(history_path, batch_id)).select(WINDOW_KEY).distinct()
-        window_docs = near.join(touched, WINDOW_KEY, "left_semi")
-        hist, weights = tfidf.fit(window_docs, WINDOW, vocab_size=vocab_size)
-        ranking = tfidf.top_cells(hist, weights, WINDOW, k).select(
-            "word", "tfidf", F.col("rank").cast("int").alias("rank"), *WINDOW
-        )
-        batches.write_batch(ranking, result_path, batch_id)
-
     return run
 
 
@@ -111,10 +107,13 @@ def start_top_terms(
     seconds: int = 60,
     k: int = tfidf.DEFAULT_TOP_K,
     query_name: str | None = None,
+    arrived: Column | None = None,
 ) -> StreamingQuery:
+    """Rank the terms of a stream of landed rows. With ``arrived``, a column of the rows,
+    each ranking says when the last row came that it was rescored for."""
     writer = (
-        window_rows(landed, seconds)
-        .writeStream.foreachBatch(rescore_batch(stop_words, history_path, result_path, k))
+        window_rows(landed, seconds, arrived)
+        .writeStream.foreachBatch(rescore_batch(stop_words, history_path, result_path, seconds, k))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or EVERY_FIVE_SECONDS))
     )
@@ -124,11 +123,13 @@ def start_top_terms(
 
 
 RANKING_SCHEMA = (
-    f"word string, tfidf double, rank int, window_start timestamp, window_end timestamp, {batches.BATCH_COLUMN} long"
+    "word string, tfidf double, rank int, window_start timestamp, window_end timestamp, rescored_at timestamp, "
+    f"{batches.BATCH_COLUMN} long"
 )
 
 
-def latest_rankings(spark: SparkSession, result_path: str) -> DataFrame:
-    """Each window's ranking from the latest batch that rescored it."""
-    rows = batches.read_batches(spark, result_path, RANKING_SCHEMA)
-    return batches.latest_rows(rows, ["window_start"]).select("word", "tfidf", "rank", *WINDOW)
+def latest_rankings(spark: SparkSession, result_path: str, arrivals: bool = False) -> DataFrame:
+    """Each window's ranking from the latest batch that rescored it; with ``arrivals``,
+    also ``rescored_at``."""
+    rows = batches.latest_rows(batches.read_batches(spark, result_path, RANKING_SCHEMA), ["window_start"])
+    return rows if arrivals else rows.drop("rescored_at")
