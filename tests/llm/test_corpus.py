@@ -92,6 +92,43 @@ def test_near_copies_form_classes(documents, empty):
     assert near_copies.one_of_each_class(empty).count() == 0
 
 
+def test_edited_copies_are_found_by_words(spark):
+    """Copies with one word in 5 to 40 changed, left out or put in, and texts that share a
+    third of their words with them as one passage, against all pairs by brute force."""
+    pick, passage = random.Random(11), prose(60, 7).split()
+
+    def edited(words, every):
+        out = []
+        for w in words:
+            change = pick.randrange(3 * every)
+            out += [] if change == 0 else [w, prose(1, pick.random())] if change == 1 else [prose(1, pick.random())] if change == 2 else [w]
+        return out
+
+    def similarity(a, b):
+        row = [0] * (len(b) + 1)
+        for x in a:
+            before = row
+            row = [0]
+            for k, y in enumerate(b):
+                row.append(before[k] + 1 if x == y else max(before[k + 1], row[k]))
+        return row[-1] / (len(a) + len(b) - row[-1])
+
+    texts = []
+    for k in range(25):
+        own = [*prose(120, 100 + k).split(), *passage]
+        texts += [own, *(edited(own, every) for every in (5, 12, 20, 40))]
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_copies.near_copies(table).collect()}
+    near, far = [], []
+    for k, a in enumerate(texts):
+        for j in range(k):
+            alike = similarity(a, texts[j]) if k // 5 == j // 5 or (j + k) % 40 == 0 else None
+            if alike is not None:
+                (near if alike >= 0.85 else far if k // 5 != j // 5 else []).append(classes[k] == classes[j])
+    assert len(near) > 60 and sum(near) / len(near) > 0.97
+    assert len(far) > 50 and not any(far)
+
+
 def test_repeated_windows_go(documents, empty):
     values = [(i, (t or "").encode()) for i, t in TEXTS]
     width = repeats.WINDOW

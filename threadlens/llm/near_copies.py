@@ -1,17 +1,18 @@
 """Groups of documents that are near copies of each other, by Order MinHash.
 
-A text is the sequence of its runs of five words, each labelled with how often it has
+A text is also the sequence of its runs of five words, each labelled with how often it has
 occurred before. A sketch samples the labelled runs with the smallest hashes and keeps
 them in text order, so texts share sketches the likelier the fewer edits turn one into
-the other. Texts that share any of many sketches are candidates and are aligned: their
-similarity is the length of the longest common subsequence of runs over the number of
-runs in either, 0.8 or more for near copies.
-
-A group of candidates is first aligned with its most central member only. Texts that it leaves apart
-are joined with all texts of their groups by their rarest runs: near texts have so many
-runs in common that one must be among the rarest fifth of either. So no two near texts
-that share a sketch stay unlinked, and a group whose texts share a common passage needs
-no comparison of all pairs. Exact copies count as one text throughout.
+the other. Texts that share any of many sketches are candidates and are aligned word by
+word: their similarity is the length of the longest common subsequence of words over the
+number of words in either, 0.8 or more for near copies. One changed word touches five runs,
+so the sketches sample few runs each and still meet where every tenth word differs.
+
+A group of candidates is first aligned with its most central member only. Texts that it
+leaves apart have other sketches to meet by, of which only those drawn from a passage that
+many texts share lead to strangers. Those with 0.8 of their runs in common are found in any
+case: they are joined with the texts of their groups by their rarest runs, of which such texts
+share one. So no group is compared pair by pair. Exact copies count as one text throughout.
 """
 
 from __future__ import annotations
@@ -30,10 +31,8 @@ from threadlens.sources.tables import read_table
 from threadlens.workspace import run_folder
 
 RUN, SIMILARITY = 5, 0.8
-#: Sketches of a text, and runs that each samples: fewer in texts of up to ``SHORT``
-#: runs. Texts between the two limits have both kinds, to meet texts on either side.
-SKETCHES, SAMPLED, SAMPLED_SHORT = 24, 6, 2
-LONG_FROM, SHORT = 13, 16
+#: Sketches of a text, and runs that each samples.
+SKETCHES, SAMPLED = 24, 2
 
 SEEDS = arrays.mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64) * arrays.MULTIPLIER)
 SKETCHED = "doc_id long, key binary, sketches array<long>, words binary"
@@ -69,8 +68,8 @@ def labelled_runs(words: arrays.Words) -> tuple[np.ndarray, np.ndarray]:
 def sketches(text: np.ndarray, runs: np.ndarray, texts: int) -> list[list[int]]:
     """The sketches of every text."""
     count = np.bincount(text, minlength=texts)
-    # about four times the sampled runs lie under this limit
-    share = np.minimum(1.0, 4 * SAMPLED / np.maximum(count, 1))
+    # about eight times the sampled runs lie under this limit
+    share = np.minimum(1.0, 8 * SAMPLED / np.maximum(count, 1))
     limit = np.where(share < 1, share * 2.0**64, 2.0**64 - 2048).astype(np.uint64)[text]
     found: list[list[int]] = [[] for _ in range(texts)]
     for seed in SEEDS:
@@ -81,16 +80,15 @@ def sketches(text: np.ndarray, runs: np.ndarray, texts: int) -> list[list[int]]:
             low = np.flatnonzero((value <= limit) | np.isin(text, few))
         low = low[np.lexsort((value[low], text[low]))]
         rank = np.arange(len(low)) - np.searchsorted(text[low], text[low])
-        for sampled, fits in ((SAMPLED, count >= LONG_FROM), (SAMPLED_SHORT, (count > 0) & (count <= SHORT))):
-            kept = np.sort(low[(rank < sampled) & fits[text[low]]])  # in text order
-            if not len(kept):
-                continue
-            begin = np.flatnonzero(np.concatenate([[True], text[kept][1:] != text[kept][:-1]]))
-            place = np.arange(len(kept)) - np.repeat(begin, np.diff(np.append(begin, len(kept))))
-            power = arrays.powers(np.uint64(0xE7037ED1A0B428DB), sampled)
-            total = arrays.mixed(np.add.reduceat(runs[kept] * power[place], begin) ^ seed ^ np.uint64(sampled))
-            for t, sketch in zip(text[kept][begin].tolist(), total.view(np.int64).tolist(), strict=True):
-                found[t].append(sketch)
+        kept = np.sort(low[rank < SAMPLED])  # in text order
+        if not len(kept):
+            continue
+        begin = np.flatnonzero(np.concatenate([[True], text[kept][1:] != text[kept][:-1]]))
+        place = np.arange(len(kept)) - np.repeat(begin, np.diff(np.append(begin, len(kept))))
+        power = arrays.powers(np.uint64(0xE7037ED1A0B428DB), SAMPLED)
+        total = arrays.mixed(np.add.reduceat(runs[kept] * power[place], begin) ^ seed)
+        for t, sketch in zip(text[kept][begin].tolist(), total.view(np.int64).tolist(), strict=True):
+            found[t].append(sketch)
     return found
 
 
@@ -112,21 +110,17 @@ def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "sketches", "words"])
 
 
-def runs_of(words: bytes) -> list[bytes]:
-    return [words[k : k + 2 * RUN] for k in range(0, len(words) - 2 * RUN + 1, 2)]
-
-
-def aligned(a: list[bytes], b: list[bytes], band: int) -> int:
+def aligned(a: list[int], b: list[int], band: int) -> int:
     """Length of the longest common subsequence whose members lie at most ``band``
     places apart. The bits of a number stand for the places of ``b``: a bit is 0
     where the subsequence grows."""
-    places: dict[bytes, int] = {}
-    for k, run in enumerate(b):
-        places[run] = places.get(run, 0) | 1 << k
+    places: dict[int, int] = {}
+    for k, word in enumerate(b):
+        places[word] = places.get(word, 0) | 1 << k
     every = (1 << len(b)) - 1
     open_, width = every, (1 << 2 * band + 1) - 1
-    for k, run in enumerate(a):
-        if match := places.get(run):
+    for k, word in enumerate(a):
+        if match := places.get(word):
             match &= width << k - band if k >= band else width >> band - k
             grown = open_ & match
             open_ = (open_ + grown | open_ - grown) & every
@@ -135,12 +129,12 @@ def aligned(a: list[bytes], b: list[bytes], band: int) -> int:
 
 def compared(a: bytes, b: bytes, least: float = SIMILARITY) -> bool:
     """Whether two texts are near."""
-    a, b = runs_of(a), runs_of(b)
+    a, b = np.frombuffer(a, np.uint16).tolist(), np.frombuffer(b, np.uint16).tolist()
     total = len(a) + len(b)
     shared = (Counter(a) & Counter(b)).total()
     if not total or shared < least * (total - shared) - 1e-9:
         return False
-    # near texts differ in so few runs that no match lies further apart
+    # near texts differ in so few words that no match lies further apart
     common = aligned(a, b, int(total * (1 - least) / (1 + least)) + 1)
     return common >= least * (total - common) - 1e-9
 
