@@ -161,12 +161,37 @@ def test_fingerprints_ignore_order_and_add_up(spark, documents, empty):
         half = len(text) // 2
         want.append((i, len(text), hashlib.sha256((text[: len(text) - half] + after[:half]).encode()).hexdigest()))
     assert same_rows([r[:3] for r in found], want)
-    swapped = spark.createDataFrame([(1, "a b.\nc d."), (2, "c d.\na b."), (3, "a b.\nc e.")], "doc_id long, text string")
+    swapped = spark.createDataFrame([(1, "a b.\nc d"), (2, "c d\na b."), (3, "a b.\nc e")], "doc_id long, text string")
     one, two, three = (r.fingerprint for r in fingerprints.edited_fingerprints(swapped).orderBy("doc_id").collect())
     assert one == two != three
     assert fingerprints.edited_fingerprints(empty).count() == 0
 
 
+def test_paragraphs_are_added_and_removed_in_any_order(spark):
+    pick = random.Random(4)
+    paragraphs = [pick.choice(["a b.", "c d", "", "e, f; g.", "h!  i?", "| |", prose(20, k)]) for k in range(30)]
+    shuffled = pick.sample(paragraphs, len(paragraphs))
+    texts = [(1, paragraphs), (2, shuffled), (3, paragraphs[:11]), (4, paragraphs[11:]), (5, paragraphs[:29])]
+    table = spark.createDataFrame([(k, "\n".join(t)) for k, t in texts], "doc_id long, text string")
+    found = {r.doc_id: r.vector for r in fingerprints.vectors(table, "doc_id").collect()}
+    both = lambda a, b, sign: spark.createDataFrame([(a, b)], "a array<long>, b array<long>").select(fingerprints.combined(F.col("a"), F.col("b"), sign)).first()[0]
+    assert found[1] == found[2] == both(found[3], found[4], 1) != found[5]
+    assert both(found[1], found[4], -1) == found[3]
+    # counted one by one
+    sums = Counter(p for t in paragraphs for p in re.split(r"[.,;:!?|]+\s*", t) if p)
+    assert found[1][0] == sums.total()
+    # rows of one key are the paragraphs of one text
+    apart = spark.createDataFrame([(1, p) for p in shuffled], "doc_id long, text string")
+    assert fingerprints.vectors(apart, "doc_id").first().vector == found[1]
+
+
+def test_ranges_hold_as_many_documents_wherever_ids_lie(spark):
+    ids = spark.range(6 * fingerprints.RANGE_ROWS).selectExpr("id * id % 1000003 AS doc_id", "'a' AS text")
+    table = ids.unionByName(spark.createDataFrame([(10**15, "b"), (-(10**15), "c"), (None, "d")], ids.schema))
+    counts = [r["count"] for r in fingerprints.in_ranges(table).groupBy("range").count().collect()]
+    assert max(counts) < 1.2 * fingerprints.RANGE_ROWS
+
+
 def test_scores_follow_the_token_counts(documents, empty):
     tokens = lambda t: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")) + ["\n"]
     unseen = lambda i: zlib.crc32(("" if i is None else str(i)).encode()) % 5 == 1

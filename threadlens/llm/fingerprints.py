@@ -18,20 +18,23 @@ Everything is a column expression or an aggregate of Spark.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.sources.tables import read_table
 
-#: Where one phrase ends and the next begins.
-PHRASE_END = r"[\n.,;:!?|]+\s*"
+#: Where one phrase of a paragraph ends and the next begins.
+PHRASE_END = r"[.,;:!?|]+\s*"
 HASHES = 4
 #: Three counters of 21 bits share a long.
 COUNTER_BITS, COUNTERS = 21, sum(1 << 21 * k for k in range(3))
 MODULUS = 1 << 32
-#: Documents of a range of ids, which are sorted together, and ranges at most.
-RANGE_ROWS, MAX_RANGES = 2_000, 100_000
-
+#: Documents of a range of ids, which are sorted together, and ranges at most: with more
+#: documents the ranges grow.
+RANGE_ROWS, MAX_RANGES = 2_000, 10_000
 
 LANES = [f"lane_{k}" for k in range(2 * HASHES)]
 COUNTER_LONGS = [f"counters_{k}" for k in range(2 * COUNTER_BITS)]
@@ -39,9 +42,11 @@ VECTOR = ["phrases", *LANES, *COUNTER_LONGS]
 
 
 def pieces(text: Column) -> Column:
-    """The paragraphs and the phrases of a text, to be exploded."""
+    """The paragraphs of a text, and the phrases of each, to be exploded."""
     as_pieces = lambda parts, whole: F.transform(parts, lambda p: F.struct(F.lit(whole).alias("whole"), p.alias("text")))
-    return F.concat(as_pieces(F.split(text, "\n"), True), as_pieces(F.split(text, PHRASE_END), False))
+    paragraphs = F.split(text, "\n")
+    phrases = F.flatten(F.transform(paragraphs, lambda p: F.split(p, PHRASE_END)))
+    return F.concat(as_pieces(paragraphs, True), as_pieces(F.filter(phrases, lambda p: p != ""), False))
 
 
 def vector_sums(piece: Column) -> list[Column]:
@@ -65,6 +70,13 @@ def combined(a: Column, b: Column, sign: int = 1) -> Column:
     return F.transform(total, lambda x, k: F.when(k.between(1, len(LANES)), F.pmod(x, F.lit(MODULUS))).otherwise(x))
 
 
+def vectors(texts: DataFrame, key: str) -> DataFrame:
+    """``key`` and the ``vector`` of the paragraphs of all its rows' ``text`` together; a
+    null text has no paragraph."""
+    found = texts.select(key, F.explode_outer(pieces(F.col("text"))).alias("piece"))
+    return found.groupBy(key).agg(*vector_sums(F.col("piece"))).select(key, F.array(*VECTOR).alias("vector"))
+
+
 def signs(vector: Column) -> Column:
     """The sum of signs of every counter of a vector."""
     longs = F.slice(vector, 2 + len(LANES), len(COUNTER_LONGS))
@@ -88,15 +100,15 @@ def in_ranges(documents: DataFrame) -> DataFrame:
     """Documents with the ``range`` of ids they belong to. The first document of every
     range, in falling order of ids, also closes the range above it (``closing``), so
     that every document meets its successor within one range; the very first follows
-    the very last. Ranges are counted, not sized, beyond ``MAX_RANGES``: the table of
-    their first documents is broadcast and has no more rows than that."""
-    ids = documents.select(F.col("doc_id").cast("double").alias("id"))
-    low, high, rows = ids.agg(F.min("id"), F.max("id"), F.count("*")).first()
-    ranges = max(1, min(MAX_RANGES, rows // RANGE_ROWS))
-    width = max(1.0, ((high or 0.0) - (low or 0.0) + 1) / ranges)
-    numbered = documents.withColumn(
-        "range", F.coalesce(F.floor((F.col("doc_id").cast("double") - F.lit(low or 0.0)) / width), F.lit(0)).cast("int")
-    )
+    the very last. Ranges have about as many documents each, wherever the ids lie; null ids
+    are in the lowest. The table of first documents is broadcast and has ``MAX_RANGES`` rows at most."""
+    numbered = documents.withColumn("id", F.col("doc_id").cast("double"))
+    ranges = max(1, min(MAX_RANGES, documents.count() // RANGE_ROWS))
+    shares = [k / ranges for k in range(1, ranges)]
+    borders = numbered.agg(F.percentile_approx("id", shares, 10 * ranges)).first()[0] if shares else []
+    splits = [-math.inf, *sorted(set(borders or [0.0])), math.inf]
+    numbered = Bucketizer(splits=splits, inputCol="id", outputCol="found", handleInvalid="keep").transform(numbered)
+    numbered = numbered.withColumn("range", F.when(F.col("id").isNull(), 0).otherwise(F.col("found")).cast("int"))
     above = F.lag("range").over(Window.orderBy(F.desc("range")))
     firsts = numbered.groupBy("range").agg(F.max("doc_id").alias("first_id"))
     firsts = firsts.select("first_id", F.coalesce(above, F.min("range").over(Window.partitionBy())).alias("closes"))
