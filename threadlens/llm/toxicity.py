@@ -32,6 +32,7 @@ PREFIXES = (4, 5)
 #: between the classes that a feature must show, in standard errors.
 SAMPLE, FEATURES, LEAST_Z = 20_000, 4_096, 5.0
 FOLDS = 3
+TOGETHER = 250
 REJECTED_FROM = 0.5
 
 #: What the words of a toxic document say about its kind, where they do.
@@ -53,9 +54,17 @@ def features(text: str | None) -> set[str]:
     return words | {f"{w[:n]}*" for w in words for n in PREFIXES if len(w) >= n}
 
 
+def slices(texts: pa.Array) -> Iterator[list[str | None]]:
+    """The texts of an Arrow batch, ``TOGETHER`` at a time: as Python objects, features take
+    many times the memory of their text."""
+    for at in range(0, len(texts), TOGETHER):
+        yield texts.slice(at, TOGETHER).to_pylist()
+
+
 @F.arrow_udf(T.ArrayType(T.StringType()))
 def text_features(texts: pa.Array) -> pa.Array:
-    return pa.array([sorted(features(t)) for t in texts.to_pylist()], pa.list_(pa.string()))
+    kind = pa.list_(pa.string())
+    return pa.concat_arrays([pa.array([], kind), *(pa.array([sorted(features(t)) for t in part], kind) for part in slices(texts))])
 
 
 @dataclass
@@ -135,7 +144,7 @@ def probabilities(chain: Chain, text: Column) -> Column:
     @F.arrow_udf(", ".join(f"{c} double" for c in CATEGORIES))
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = chain.probabilities(texts.to_pylist())
+            found = np.concatenate([np.zeros((0, len(CATEGORIES))), *map(chain.probabilities, slices(texts))])
             yield pa.StructArray.from_arrays([pa.array(c) for c in found.T], list(CATEGORIES))
 
     return scored(text)
