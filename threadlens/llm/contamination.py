@@ -30,6 +30,9 @@ WINDOW = 8
 LEAST_WORDS, LEAST_SHARE = 13, 0.6
 #: An occurrence with other parameters and fewer words that are no placeholders says nothing.
 LEAST_LITERALS = 5
+#: Windows with fewer words that are no placeholders match by their values: tables of numbers
+#: would all look alike.
+WINDOW_LITERALS = 2
 BITMAP_BITS = 22
 
 UNITS = (
@@ -82,6 +85,10 @@ def window_rows(texts: pa.Array, bitmap: np.ndarray | None, width: int, short: S
         for form, (n, hashes, slot) in enumerate(forms):
             first, hashes = replace(words, hash=hashes).windows(n)
             keep = np.ones(len(first), bool)
+            if form < 2:
+                literals = np.concatenate([[0], np.cumsum(~slot)])
+                few = literals[first + n] - literals[first] < WINDOW_LITERALS
+                hashes = np.where(few, arrays.mixed(words.windows(n)[1]), hashes)
             if form == 1:
                 keep = names[first + n] > names[first]
             elif n < width and short is None:
@@ -117,18 +124,16 @@ def window_bitmap(items: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", width: int = WINDOW) -> DataFrame:
-    """``key``, ``item_id``, ``matched_words``, ``share`` of the item's words and
-    ``verbatim`` (no slot differs) for each item found in a document, at its best
-    occurrence. Items shorter than a window are found as a whole only; null texts and
-    texts without words match nothing."""
+def matched_windows(documents: DataFrame, benchmark: DataFrame, key: str, width: int) -> DataFrame:
+    """One row for every window of a document that a benchmark item has too."""
     items = benchmark.select("item_id", F.explode(template_windows(F.col("text"), width=width)).alias("w")).select("item_id", "w.*")
     short = sorted(r.words for r in items.where(F.col("words") < width).select("words").distinct().collect())
     found = documents.select(
-        F.col(key).alias("key"), F.explode(template_windows(F.col("text"), window_bitmap(items), width, short)).alias("w")
-    ).select("key", "w.hash", "w.at", "w.slots")
-    pairs = found.alias("d").join(items.alias("b"), "hash").select(
+        F.col(key).alias("key"), F.xxhash64("text").alias("text"), F.explode(template_windows(F.col("text"), window_bitmap(items), width, short)).alias("w")
+    ).select("key", "text", "w.hash", "w.at", "w.slots")
+    return found.alias("d").join(items.alias("b"), "hash").select(
         "key",
+        "text",
         "item_id",
         (F.col("d.at") - F.col("b.at")).alias("shift"),
         F.col("b.at").alias("at"),
@@ -136,7 +141,16 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id"
         "literals",
         F.arrays_zip(F.col("b.slots").alias("asked"), F.col("d.slots").alias("here")).alias("slots"),
     )
-    occurrences = pairs.groupBy("key", "item_id", "shift", "words").agg(
+
+
+def contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", width: int = WINDOW) -> DataFrame:
+    """``key``, ``item_id``, ``matched_words``, ``share`` of the item's words and
+    ``verbatim`` (no slot differs) for each item found in a document, at its best
+    occurrence. Items shorter than a window are found as a whole only; null texts and
+    texts without words match nothing. Of texts that share a ``key``, each is searched by
+    itself and the best occurrence counts."""
+    pairs = matched_windows(documents, benchmark, key, width)
+    occurrences = pairs.groupBy("key", "text", "item_id", "shift", "words").agg(
         F.size(F.collect_set("at")).cast("long").alias("windows"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
         F.size(F.array_distinct(F.flatten(F.collect_set("literals")))).alias("literals"),
