@@ -33,6 +33,9 @@ from threadlens.workspace import run_folder
 RUN, SIMILARITY = 5, 0.8
 #: Sketches of a text, and runs that each samples.
 SKETCHES, SAMPLED = 24, 2
+#: Sketches that a text shares with others at least if it has 0.8 of its runs in common with
+#: one: 15 on average, fewer than this once in 5,000 times.
+LEAST_SHARED = 7
 
 SEEDS = arrays.mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64) * arrays.MULTIPLIER)
 SKETCHED = "doc_id long, key binary, sketches array<long>, words binary"
@@ -240,7 +243,8 @@ def near_copies(documents: DataFrame) -> DataFrame:
     placed = placed.join(led, "leader", "left").select("sketch", "key", "component", apart.alias("apart"))
     mixed = placed.where("apart").select("sketch").distinct()
     open_ = placed.join(mixed, "sketch", "left_semi").groupBy("key", "component").agg(F.max("apart").alias("apart"))
-    open_.write.parquet(f"{folder}/open")
+    met = members.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_SHARED)
+    open_.join(met, "key", "left_semi").write.parquet(f"{folder}/open")
     open_ = spark.read.parquet(f"{folder}/open")
     words = rows.join(open_, "key", "left_semi").groupBy("key").agg(F.first("words").alias("words"))
     rarest_runs(words).join(open_, "key").write.parquet(f"{folder}/rarest")
