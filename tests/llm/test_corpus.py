@@ -67,11 +67,16 @@ def test_pieces_equal_the_library(documents, empty, library):
     assert pieces.encode_documents(empty, pieces.read_vocabulary()).count() == 0
 
 
-def test_agenda_and_arrays_merge_alike(library):
+@pytest.mark.parametrize("kept", [pieces.WORDS_KEPT, 50])
+def test_agenda_and_arrays_merge_alike(library, monkeypatch, kept):
+    monkeypatch.setattr(pieces, "WORDS_KEPT", kept)
     merge = pieces.PieceMerger(pieces.read_vocabulary())
     pick = random.Random(1)
-    texts = ["".join(pick.choice("theing  é日\n▁<0x>") for _ in range(pick.randrange(90))) for _ in range(500)]
-    assert list(merge.encode(texts)) == [library.encode(t) for t in texts]
+    texts = ["".join(pick.choice("theing  é日\n▁<0x>") for _ in range(pick.randrange(90))) for _ in range(500)] + ["x" * 300, "", "日" * 50]
+    for k in range(0, len(texts), 60):
+        ids, begins = merge.encode(texts[k : k + 60], [7, 8])
+        found = [ids[a:b].tolist() for a, b in zip(begins, begins[1:], strict=False)]
+        assert found == [[*library.encode(t), 7, 8] for t in texts[k : k + 60]]
 
 
 @pytest.mark.parametrize(("chunk", "overlap"), [(7, 2), (50, 10), (400, 20)])
@@ -242,6 +247,23 @@ def test_items_of_many_numbers_and_copies_in_capitals_are_found(spark):
     assert {(r.doc_id, r.item_id, r.matched_words, r.verbatim) for r in found} == {(1, 1, 19, True), (2, 1, 19, False), (3, 2, 19, True)}
 
 
+def test_tables_of_numbers_match_by_value(spark):
+    pick = random.Random(2)
+    numbers = lambda n: " ".join(str(pick.randrange(10_000)) for _ in range(n))
+    row = numbers(30)
+    texts = spark.createDataFrame([(k, numbers(5_000)) for k in range(10)] + [(10, f"{numbers(50)} {row}")], "doc_id long, text string")
+    items = spark.createDataFrame([(0, row)] + [(k, numbers(30)) for k in range(1, 41)], "item_id long, text string")
+    assert contamination.matched_windows(texts, items, "doc_id", contamination.WINDOW).count() == 23
+    assert [(r.doc_id, r.item_id, r.verbatim) for r in contamination.contaminated(texts, items).collect()] == [(10, 0, True)]
+
+
+def test_texts_that_share_an_id_are_searched_apart(spark):
+    asked = [f"{w}{k}" for k in range(4) for w in ("oak", "elm", "fir", "ash", "yew")]
+    halves = [(1, " ".join(asked[:11])), (1, " ".join(asked[9:])), (None, " ".join(asked[:11])), (None, " ".join(asked[9:]))]
+    items = spark.createDataFrame([(1, " ".join(asked))], "item_id long, text string")
+    assert contamination.contaminated(spark.createDataFrame(halves, "doc_id long, text string"), items).count() == 0
+
+
 def test_short_items_are_found_as_a_whole(spark):
     texts = [(1, "Q: what is the capital of France? Paris"), (2, "What is the capital of Spain?"), (3, "the capital of France")]
     items = [(1, "What is the capital of France?"), (2, "?")]

@@ -5,7 +5,8 @@ of symbols that forms a piece of the vocabulary, best score first and leftmost
 first among equals; taking the top pair merges it and offers the pairs the merge
 creates. No piece holds a space after another character, so merges never cross the
 start of a word and equal words always get equal ids: each worker remembers the
-words it has merged, and merges the new words of a batch side by side in arrays.
+words it has merged, and merges the new words of a batch side by side in arrays. When it
+remembers too many, it forgets those it has met only once.
 
 A share of the texts of every Arrow batch is also encoded by the ``sentencepiece``
 library, and a difference stops the job. Decoding is the library's.
@@ -16,9 +17,9 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,9 @@ DEFAULT_VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Words, line ends and spaces of a text whose spaces are written as ``SPACE``.
 WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-#: A worker forgets its words beyond this many; longer words are not remembered.
-WORDS_KEPT, LONGEST_KEPT = 200_000, 40
+#: Words, and ids of them, beyond which a worker forgets some; longer words are merged by
+#: themselves.
+WORDS_KEPT, IDS_KEPT, LONGEST = 300_000, 3_000_000, 40
 #: Texts encoded at a time.
 TOGETHER = 500
 NONE = np.iinfo(np.int32).max
@@ -43,6 +45,19 @@ CHECK_EVERY = 32
 ENCODED = "struct<ids:array<int>,decoded:string>"
 
 
+class Numbered(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __init__(self, words: Iterable[str] = ()):
+        super().__init__(zip(words, count()))
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        self.new.append(word)
+        return number
+
+
 class PieceMerger:
     """The merge rules of one vocabulary file, given as its bytes."""
 
@@ -59,7 +74,10 @@ class PieceMerger:
                 if SPACE in piece.lstrip(SPACE) or "\n" in piece:
                     raise ValueError(f"piece {piece!r} spans words")
                 self.ids[piece], self.cost[piece] = i, -sp.get_score(i)
-        self.known: dict[str, list[int]] = {}
+        self.known = Numbered()
+        # of each known word: where its ids begin, how many there are, how often it was met
+        self.begin = self.length = self.met = np.zeros(0, np.int64)
+        self.word_pieces = np.zeros(0, np.int32)
         self._pair_table()
 
     def _pair_table(self) -> None:
@@ -91,13 +109,46 @@ class PieceMerger:
         return np.where(found, self.pair_order[at], NONE), self.pair_code[at]
 
     def learn(self, words: list[str]) -> None:
-        """Merge words of at most ``LONGEST_KEPT`` characters side by side: each step
-        takes the best pair of every word that still has one."""
-        words.sort(key=len)
-        for k in range(0, len(words), 20_000):
-            self._learn(words[k : k + 20_000])
-
-    def _learn(self, words: list[str]) -> None:
+        """Add new words in the order of their numbers. Those of at most ``LONGEST``
+        characters are merged side by side: each step takes the best pair of every word that
+        still has one."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(lengths, kind="stable")
+        short = int(np.searchsorted(lengths[order], LONGEST, side="right"))
+        count, kept, alone = np.zeros(len(words), np.int64), [], order[short:].tolist()
+        begin, end = count.copy(), len(self.word_pieces)
+        for k in range(0, short, 20_000):
+            part = order[k : min(short, k + 20_000)]
+            ids, count[part] = self._merge([words[i] for i in part.tolist()])
+            begin[part] = end + np.cumsum(count[part]) - count[part]
+            kept.append(ids)
+            end += len(ids)
+            if (ids < 0).any():  # words with characters that are no pieces
+                alone += part[np.unique(np.searchsorted(np.cumsum(count[part]), np.flatnonzero(ids < 0), side="right"))].tolist()
+        for i in alone:
+            ids = np.array(self.word_ids(words[i]), np.int32)
+            begin[i], count[i] = end, len(ids)
+            kept.append(ids)
+            end += len(ids)
+        self.word_pieces = np.concatenate([self.word_pieces, *kept])
+        self.begin, self.length = np.concatenate([self.begin, begin]), np.concatenate([self.length, count])
+        self.met = np.concatenate([self.met, np.zeros(len(words), np.int64)])
+
+    def forget(self) -> None:
+        """Keep the words that were met more than once since this was last done, or none if
+        those are still too many."""
+        often = self.met > 1
+        if often.sum() > WORDS_KEPT // 2 or self.length[often].sum() > IDS_KEPT // 2:
+            often[:] = False
+        self.known = Numbered(w for w, keep in zip(self.known, often.tolist(), strict=True) if keep)
+        begin, self.length = self.begin[often], self.length[often]
+        self.begin = np.cumsum(self.length) - self.length
+        self.word_pieces = self.word_pieces[np.repeat(begin - self.begin, self.length) + np.arange(self.length.sum())]
+        self.met = np.zeros(len(begin), np.int64)
+
+    def _merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words sorted by length, one after another, and how many each has. -1
+        stands for a character that is no piece."""
         n, width = len(words), len(words[-1]) + 2
         code = np.full((n, width), -1, np.int32)  # a free column on either side
         lengths = np.fromiter(map(len, words), np.int64, n)
@@ -123,12 +174,7 @@ class PieceMerger:
             h = before[rows, i]
             order[rows, i], forms[rows, i] = self._look_up(code[rows, i], code[rows, j])
             order[rows, h], forms[rows, h] = self._look_up(code[rows, h], code[rows, i])
-        left = code[alive]
-        kept = self.piece_ids[left].tolist()
-        ends = np.cumsum(alive.sum(axis=1))
-        self.known.update((w, kept[a:b]) for w, a, b in zip(words, [0, *ends[:-1].tolist()], ends.tolist(), strict=True))
-        for k in np.unique(np.searchsorted(ends, np.flatnonzero(self.piece_ids[left] < 0), side="right")):
-            self.known[words[k]] = self.word_ids(words[k])  # it has characters that are no pieces
+        return self.piece_ids[code[alive]], alive.sum(axis=1)
 
     def merged(self, word: str) -> list[str]:
         """The pieces left when no adjacent pair of symbols forms a piece."""
@@ -159,22 +205,26 @@ class PieceMerger:
             out += [i] if i is not None else [self.bytes[b] for b in piece.encode()]
         return out
 
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
-        """Ids of each text, without begin or end id."""
-        for k in range(0, len(texts), TOGETHER):
-            split = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts[k : k + TOGETHER]]
-            words = set().union(*split)
-            new = words - self.known.keys()
-            if len(self.known) + len(new) > WORDS_KEPT:
-                self.known.clear()
-                new = words
-            self.learn([w for w in new if len(w) <= LONGEST_KEPT])
-            longer = [w for w in new if len(w) > LONGEST_KEPT]
-            self.known.update((w, self.word_ids(w)) for w in longer)
-            for words in split:
-                yield [*chain.from_iterable(map(self.known.__getitem__, words))]
-            for word in longer:
-                del self.known[word]
+    def encode(self, texts: list[str], last: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by ``last``, and where each text's begin and
+        the last one's end."""
+        split = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        words = np.cumsum([0, *map(len, split)])
+        numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, int(words[-1]))
+        if self.known.new:
+            self.learn(self.known.new)
+            self.known.new = []
+        self.met += np.bincount(numbers, minlength=len(self.met))
+        length = self.length[numbers]
+        ends = np.concatenate([[0], np.cumsum(length)])
+        ids = self.word_pieces[np.repeat(self.begin[numbers] - ends[:-1], length) + np.arange(ends[-1])]
+        begins = ends[words]
+        if last:
+            ids = np.insert(ids, np.repeat(begins[1:], len(last)), np.tile(last, len(texts)))
+            begins = begins + len(last) * np.arange(len(begins))
+        if len(self.known) > WORDS_KEPT or len(self.word_pieces) > IDS_KEPT:
+            self.forget()
+        return ids, begins
 
 
 @lru_cache(maxsize=1)
@@ -192,15 +242,14 @@ def encoder(model: bytes, end: bool = True, check_every: int = CHECK_EVERY):
         for batch in batches:
             for at in range(0, len(batch), TOGETHER):
                 texts = [t or "" for t in batch.slice(at, TOGETHER).to_pylist()]
-                ids, decoded = [], []
-                for k, (text, found) in enumerate(zip(texts, merge.encode(texts), strict=True)):
-                    found += last
+                ids, begins = merge.encode(texts, last)
+                decoded = []
+                for k, text in enumerate(texts):
+                    found = ids[begins[k] : begins[k + 1]].tolist()
                     if k % check_every == 0 and found != library.encode(text, add_eos=end):
                         raise AssertionError(f"ids differ from the library's for {text[:200]!r}")
                     decoded.append(library.decode(found))
-                    ids.append(pa.array(found, pa.int32()))
-                ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
-                lists = pa.ListArray.from_arrays(ends, pa.concat_arrays(ids))
+                lists = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
 
     return encoded
