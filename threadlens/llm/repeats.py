@@ -35,6 +35,7 @@ WINDOW, GRAM = 400, 120
 PASSAGE_WORDS, CODE = 51, 8
 #: Suffixes that are merged together, on average.
 MERGED_ROWS = 40_000
+HOT = 1_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -237,6 +238,15 @@ def merged_spans(table: pa.Table, window: int) -> pa.Table:
     return pa.table({"text": text, "begin": begins.astype(np.int32), "end": ends.astype(np.int32)})
 
 
+def joined(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """``rows`` that have one of the ``keys``. ``n`` of a key is its number of rows: keys with
+    more than one in ``HOT`` of all rows, of which there are ``HOT`` at most, are broadcast,
+    so that their rows stay where they are."""
+    many = F.col("n") > F.lit(rows.count() // HOT)
+    hot, others = F.broadcast(keys.where(many).select(*on)), keys.where(~many).select(*on)
+    return rows.join(hot, on, "left_semi").unionByName(rows.join(hot, on, "left_anti").join(others, on, "left_semi"))
+
+
 def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """``text``, the hash of a text, and ``spans``, the sorted ranges of its bytes that
     repeated strings of ``window`` bytes cover. They may overlap."""
@@ -245,20 +255,19 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     values = documents.select(F.xxhash64("text").alias("text"), F.col("text").alias("value")).where("value IS NOT NULL")
     values.mapInArrow(anchored(window), ANCHORS).write.parquet(f"{folder}/anchors")
     found = spark.read.parquet(f"{folder}/anchors")
-    grams = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    repeated = found.join(grams, "gram")
+    repeated = joined(found, found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"), ["gram"])
     # copies of a text, and of a passage within it, count once each but are counted
     by_place = repeated.groupBy("gram", "span", "text", "at", "first", "last").agg(F.count("*").alias("n"))
     by_place.write.parquet(f"{folder}/repeated")
     by_place = spark.read.parquet(f"{folder}/repeated")
     spans = by_place.groupBy("gram", "span").agg(
-        F.sum("n").alias("n"), F.min(F.struct("text", "at", "first", "last")).alias("one")
+        F.sum("n").alias("times"), F.count("*").alias("n"), F.min(F.struct("text", "at", "first", "last")).alias("one")
     )
     several = by_place.groupBy("gram").agg(F.min("span").alias("low"), F.max("span").alias("high")).where("low < high").select("gram")
-    whole = by_place.join(spans.where("n > 1").select("gram", "span"), ["gram", "span"]).select(
+    whole = joined(by_place, spans.where("times > 1"), ["gram", "span"]).select(
         "text", F.col("first").alias("begin"), (F.col("last") + window).alias("end")
     )
-    open_ = spans.join(several, "gram").select("one.*", "gram", (F.col("n") == 1).alias("single"))
+    open_ = spans.join(several, "gram").select("one.*", "gram", (F.col("times") == 1).alias("single"))
     places = open_.groupBy("text").agg(F.collect_list(F.struct("gram", "at", "first", "last", "single")).alias("anchors"))
     places.write.parquet(f"{folder}/open")
     places = spark.read.parquet(f"{folder}/open")
