@@ -19,6 +19,7 @@ find all such strings without sorting every suffix of the corpus:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ PASSAGE_WORDS, CODE = 51, 8
 #: Suffixes that are merged together, on average.
 MERGED_ROWS = 40_000
 HOT = 1_000
+TOGETHER = 500
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -294,16 +296,25 @@ def cut(value: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
     return b"".join([*kept, value[at:]]), gaps
 
 
+def slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[tuple[pa.Array, ...]]:
+    """The columns of Arrow batches, ``TOGETHER`` rows at a time, so that copies of texts
+    take little memory."""
+    for columns in batches:
+        for at in range(0, len(columns[0]), TOGETHER):
+            yield tuple(c.slice(at, TOGETHER) for c in columns)
+
+
 def without_spans(value: Column, spans: Column) -> Column:
     """Struct of the bytes ``kept`` of a text and the number of ``gaps``. A character
     may be cut."""
 
     @F.arrow_udf("kept binary, gaps long")
-    def left(values: pa.Array, spans: pa.Array) -> pa.Array:
-        found = [cut((v.as_py() or "").encode(), s.as_py()) for v, s in zip(values, spans, strict=True)]
-        return pa.StructArray.from_arrays(
-            [pa.array([k for k, _ in found], pa.binary()), pa.array([g for _, g in found], pa.int64())], ["kept", "gaps"]
-        )
+    def left(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for values, spans in slices(batches):
+            found = [cut((v.as_py() or "").encode(), s.as_py()) for v, s in zip(values, spans, strict=True)]
+            yield pa.StructArray.from_arrays(
+                [pa.array([k for k, _ in found], pa.binary()), pa.array([g for _, g in found], pa.int64())], ["kept", "gaps"]
+            )
 
     return left(value, spans)
 
@@ -323,8 +334,9 @@ def readable(kept: Column) -> Column:
     """Bytes as text, without the remains of characters that were cut."""
 
     @F.arrow_udf("string")
-    def texts(kept: pa.Array) -> pa.Array:
-        return pa.array([k.as_py().decode(errors="ignore") for k in kept], pa.string())
+    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for (kept,) in slices((b,) for b in batches):
+            yield pa.array([k.as_py().decode(errors="ignore") for k in kept], pa.string())
 
     return texts(kept)
 
@@ -333,15 +345,13 @@ def coded(value: Column) -> Column:
     """The words of a text, ``CODE`` letters for each."""
 
     @F.arrow_udf("string")
-    def codes(values: pa.Array) -> pa.Array:
-        out = []
-        for _, data, begins in arrays.byte_blocks(values):
+    def codes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for _, data, begins in chain.from_iterable(map(arrays.byte_blocks, batches)):
             words = arrays.words(data, begins)
             six_bits = words.hash[:, None] >> (np.arange(CODE, dtype=np.uint64) * np.uint64(6)) & np.uint64(63)
             letters = (six_bits + np.uint64(48)).astype(np.uint8).tobytes().decode()
             edges = (np.searchsorted(words.text, np.arange(len(begins))) * CODE).tolist()
-            out += [letters[a:b] for a, b in zip(edges, edges[1:], strict=False)]
-        return pa.array(out, pa.string())
+            yield pa.array([letters[a:b] for a, b in zip(edges, edges[1:], strict=False)], pa.string())
 
     return codes(value)
 
@@ -351,17 +361,18 @@ def with_passages(value: Column, spans: Column, passages: Column) -> Column:
     the coded text stand for."""
 
     @F.arrow_udf("array<struct<begin:int,end:int>>")
-    def ranges(values: pa.Array, spans: pa.Array, passages: pa.Array) -> pa.Array:
-        out = []
-        for value, own, found in zip(values, spans, passages, strict=True):
-            all_ = [(s["begin"], s["end"]) for s in own.as_py() or []]
-            if found.as_py():
-                data = np.frombuffer(value.as_py().encode(), np.uint8)
-                words = arrays.words(data, np.array([0, len(data)]))
-                for s in found.as_py():  # whole words only
-                    all_.append((int(words.start[-(-s["begin"] // CODE)]), int(words.end[s["end"] // CODE - 1])))
-            out.append([{"begin": a, "end": b} for a, b in sorted(all_)])
-        return pa.array(out, pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))
+    def ranges(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for columns in slices(batches):
+            out = []
+            for value, own, found in zip(*columns, strict=True):
+                all_ = [(s["begin"], s["end"]) for s in own.as_py() or []]
+                if found.as_py():
+                    data = np.frombuffer(value.as_py().encode(), np.uint8)
+                    words = arrays.words(data, np.array([0, len(data)]))
+                    for s in found.as_py():  # whole words only
+                        all_.append((int(words.start[-(-s["begin"] // CODE)]), int(words.end[s["end"] // CODE - 1])))
+                out.append([{"begin": a, "end": b} for a, b in sorted(all_)])
+            yield pa.array(out, pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))
 
     return ranges(value, spans, passages)
 

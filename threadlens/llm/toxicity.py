@@ -21,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from threadlens.llm import linear
 from threadlens.sources.tables import read_table
@@ -61,10 +60,14 @@ def slices(texts: pa.Array) -> Iterator[list[str | None]]:
         yield texts.slice(at, TOGETHER).to_pylist()
 
 
-@F.arrow_udf(T.ArrayType(T.StringType()))
-def text_features(texts: pa.Array) -> pa.Array:
-    kind = pa.list_(pa.string())
-    return pa.concat_arrays([pa.array([], kind), *(pa.array([sorted(features(t)) for t in part], kind) for part in slices(texts))])
+def with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with the ``features`` of their ``text`` in its place."""
+    for batch in batches:
+        place = batch.schema.get_field_index("text")
+        for at in range(0, len(batch), TOGETHER):
+            part = batch.slice(at, TOGETHER)
+            found = pa.array([sorted(features(t)) for t in part.column(place).to_pylist()], pa.list_(pa.string()))
+            yield part.set_column(place, "features", found)
 
 
 @dataclass
@@ -120,7 +123,8 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Chai
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     )
     texts = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    rows = texts.select("doc_id", *categories(F.col("toxic"), F.col("text")), text_features("text").alias("features"))
+    marked = texts.select("doc_id", *categories(F.col("toxic"), F.col("text")), "text")
+    rows = marked.mapInArrow(with_features, f"doc_id long, {', '.join(f'{c} int' for c in CATEGORIES)}, features array<string>")
     known = [F.sum(c) for c in CATEGORIES]
     n, *positive = rows.agg(F.count("*"), *known).first()
     if not n or not positive[-1] or positive[-1] == n:
@@ -144,8 +148,8 @@ def probabilities(chain: Chain, text: Column) -> Column:
     @F.arrow_udf(", ".join(f"{c} double" for c in CATEGORIES))
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = np.concatenate([np.zeros((0, len(CATEGORIES))), *map(chain.probabilities, slices(texts))])
-            yield pa.StructArray.from_arrays([pa.array(c) for c in found.T], list(CATEGORIES))
+            for part in slices(texts):
+                yield pa.StructArray.from_arrays([pa.array(c) for c in chain.probabilities(part).T], list(CATEGORIES))
 
     return scored(text)
 
