@@ -35,9 +35,9 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: Words, and ids of them, beyond which a worker forgets some; longer words are merged by
 #: themselves.
-WORDS_KEPT, IDS_KEPT, LONGEST = 300_000, 3_000_000, 40
+WORDS_KEPT, IDS_KEPT, LONGEST = 120_000, 1_500_000, 40
 #: Texts encoded at a time.
-TOGETHER = 500
+TOGETHER = 250
 NONE = np.iinfo(np.int32).max
 #: One text in this many, and the first of each batch, is checked against the library.
 CHECK_EVERY = 32

@@ -330,17 +330,6 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     return joined.select("row", without_spans(F.col("row.text"), F.col("spans")).alias("left")).select("row", "left.*")
 
 
-def readable(kept: Column) -> Column:
-    """Bytes as text, without the remains of characters that were cut."""
-
-    @F.arrow_udf("string")
-    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for (kept,) in slices((b,) for b in batches):
-            yield pa.array([k.as_py().decode(errors="ignore") for k in kept], pa.string())
-
-    return texts(kept)
-
-
 def coded(value: Column) -> Column:
     """The words of a text, ``CODE`` letters for each."""
 
@@ -356,25 +345,29 @@ def coded(value: Column) -> Column:
     return codes(value)
 
 
-def with_passages(value: Column, spans: Column, passages: Column) -> Column:
-    """Sorted ranges of a text's bytes: ``spans``, and what the ranges ``passages`` of
-    the coded text stand for."""
+def passage_spans(value: bytes, passages: list[dict]) -> list[dict]:
+    """Ranges of a text's bytes that ranges of the coded text stand for: whole words only."""
+    data = np.frombuffer(value, np.uint8)
+    words = arrays.words(data, np.array([0, len(data)]))
+    return [{"begin": int(words.start[-(-s["begin"] // CODE)]), "end": int(words.end[s["end"] // CODE - 1])} for s in passages]
+
 
-    @F.arrow_udf("array<struct<begin:int,end:int>>")
-    def ranges(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+def readable_rest(value: Column, spans: Column, passages: Column) -> Column:
+    """A text without its ``spans`` and what the ranges ``passages`` of the coded text stand
+    for, and without the remains of characters that were cut."""
+
+    @F.arrow_udf("string")
+    def texts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for columns in slices(batches):
             out = []
             for value, own, found in zip(*columns, strict=True):
-                all_ = [(s["begin"], s["end"]) for s in own.as_py() or []]
+                value, gone = (value.as_py() or "").encode(), own.as_py() or []
                 if found.as_py():
-                    data = np.frombuffer(value.as_py().encode(), np.uint8)
-                    words = arrays.words(data, np.array([0, len(data)]))
-                    for s in found.as_py():  # whole words only
-                        all_.append((int(words.start[-(-s["begin"] // CODE)]), int(words.end[s["end"] // CODE - 1])))
-                out.append([{"begin": a, "end": b} for a, b in sorted(all_)])
-            yield pa.array(out, pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))
+                    gone = sorted([*gone, *passage_spans(value, found.as_py())], key=lambda s: s["begin"])
+                out.append(cut(value, gone)[0].decode(errors="ignore"))
+            yield pa.array(out, pa.string())
 
-    return ranges(value, spans, passages)
+    return texts(value, spans, passages)
 
 
 def cleaned_texts(documents: DataFrame) -> DataFrame:
@@ -387,8 +380,7 @@ def cleaned_texts(documents: DataFrame) -> DataFrame:
     passages = repeated_spans(codes, PASSAGE_WORDS * CODE).select(F.col("text").alias("of_code"), F.col("spans").alias("passages"))
     rows = documents.select(F.struct("*").alias("row"), F.xxhash64(coded(F.col("text"))).alias("code"))
     found = rows.join(spans, F.xxhash64("row.text") == F.col("of_text"), "left").join(passages, F.col("code") == F.col("of_code"), "left")
-    ranges = with_passages(F.col("row.text"), F.col("spans"), F.col("passages"))
-    left = readable(without_spans(F.col("row.text"), ranges)["kept"])
+    left = readable_rest(F.col("row.text"), F.col("spans"), F.col("passages"))
     cleaned = found.select("row", F.when(F.col("row.text").isNotNull(), left).alias("left"))
     new = {"text": F.col("left").alias("text"), "n_chars": F.length("left").cast("long").alias("n_chars")}
     return cleaned.select(*(new.get(c, F.col("row")[c].alias(c)) for c in documents.columns))
