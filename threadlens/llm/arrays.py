@@ -6,8 +6,10 @@ hashed for all of them at once, in blocks of bounded size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,22 @@ IN_WORD = np.zeros(256, bool)
 IN_WORD[128:] = IN_WORD[ord("a") : ord("z") + 1] = IN_WORD[ord("A") : ord("Z") + 1] = IN_WORD[ord("0") : ord("9") + 1] = True
 
 
+def tidied(rows: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A function over the Arrow batches of a task that gives freed memory back to the system
+    at the end. Spark keeps its Python workers for later tasks of any kind, and what one kind
+    needed would stay with each of them."""
+
+    @wraps(rows)
+    def run(batches: Iterator) -> Iterator:
+        yield from rows(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    return run
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit hashes over all bits."""
     x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)

@@ -95,6 +95,7 @@ def sketches(text: np.ndarray, runs: np.ndarray, texts: int) -> list[list[int]]:
     return found
 
 
+@arrays.tidied
 def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of ``SKETCHED``; ``words`` has two bytes of each word's hash."""
     for batch in batches:

@@ -27,6 +27,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens.llm import arrays
 from threadlens.sources.tables import read_table
 
 DEFAULT_VOCABULARY = "piece_bpe_32k.model"
@@ -236,6 +237,7 @@ def encoder(model: bytes, end: bool = True, check_every: int = CHECK_EVERY):
     """An Arrow function from texts to ``ENCODED``: the ids, and the ids decoded."""
 
     @F.arrow_udf(ENCODED)
+    @arrays.tidied
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         merge = merger(model)
         library, last = merge.library, [merge.library.eos_id()] if end else []

@@ -93,6 +93,7 @@ def anchors(data: np.ndarray, begins: np.ndarray, window: int) -> tuple[np.ndarr
 def anchored(window: int):
     """Rows of ``ANCHORS`` for rows of ``text`` and ``value``."""
 
+    @arrays.tidied
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("text").to_numpy()
@@ -121,6 +122,7 @@ def shared_prefix(a: bytes, b: bytes, known: int = 0) -> int:
 def suffix_runs(parts: int, window: int):
     """Sort a task's suffixes; rows of ``SUFFIXES``, front-coded in each part."""
 
+    @arrays.tidied
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for batch in batches:
@@ -309,6 +311,7 @@ def without_spans(value: Column, spans: Column) -> Column:
     may be cut."""
 
     @F.arrow_udf("kept binary, gaps long")
+    @arrays.tidied
     def left(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for values, spans in slices(batches):
             found = [cut((v.as_py() or "").encode(), s.as_py()) for v, s in zip(values, spans, strict=True)]
@@ -334,6 +337,7 @@ def coded(value: Column) -> Column:
     """The words of a text, ``CODE`` letters for each."""
 
     @F.arrow_udf("string")
+    @arrays.tidied
     def codes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for _, data, begins in chain.from_iterable(map(arrays.byte_blocks, batches)):
             words = arrays.words(data, begins)
@@ -357,6 +361,7 @@ def readable_rest(value: Column, spans: Column, passages: Column) -> Column:
     for, and without the remains of characters that were cut."""
 
     @F.arrow_udf("string")
+    @arrays.tidied
     def texts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for columns in slices(batches):
             out = []

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm import linear
+from threadlens.llm import arrays, linear
 from threadlens.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -60,6 +60,7 @@ def slices(texts: pa.Array) -> Iterator[list[str | None]]:
         yield texts.slice(at, TOGETHER).to_pylist()
 
 
+@arrays.tidied
 def with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows with the ``features`` of their ``text`` in its place."""
     for batch in batches:
@@ -146,6 +147,7 @@ def probabilities(chain: Chain, text: Column) -> Column:
     """A struct with the probability of each category."""
 
     @F.arrow_udf(", ".join(f"{c} double" for c in CATEGORIES))
+    @arrays.tidied
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in slices(texts):
