@@ -4,7 +4,7 @@ A text becomes symbols of one character each. An agenda holds every adjacent pai
 of symbols that forms a piece of the vocabulary, best score first and leftmost
 first among equals; taking the top pair merges it and offers the pairs the merge
 creates. No piece holds a space after another character, so merges never cross the
-start of a word and equal words always get equal ids: each worker remembers the
+start of a word and equal words always get equal ids: each task remembers the
 words it has merged, and merges the new words of a batch side by side in arrays. When it
 remembers too many, it forgets those it has met only once.
 
@@ -34,7 +34,7 @@ DEFAULT_VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Words, line ends and spaces of a text whose spaces are written as ``SPACE``.
 WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-#: Words, and ids of them, beyond which a worker forgets some; longer words are merged by
+#: Words, and ids of them, beyond which a task forgets some; longer words are merged by
 #: themselves.
 WORDS_KEPT, IDS_KEPT, LONGEST = 120_000, 1_500_000, 40
 #: Texts encoded at a time.
@@ -75,11 +75,14 @@ class PieceMerger:
                 if SPACE in piece.lstrip(SPACE) or "\n" in piece:
                     raise ValueError(f"piece {piece!r} spans words")
                 self.ids[piece], self.cost[piece] = i, -sp.get_score(i)
+        self.forget_all()
+        self._pair_table()
+
+    def forget_all(self) -> None:
         self.known = Numbered()
         # of each known word: where its ids begin, how many there are, how often it was met
         self.begin = self.length = self.met = np.zeros(0, np.int64)
         self.word_pieces = np.zeros(0, np.int32)
-        self._pair_table()
 
     def _pair_table(self) -> None:
         """Every pair of symbols that forms a piece, as sorted arrays."""
@@ -253,6 +256,7 @@ def encoder(model: bytes, end: bool = True, check_every: int = CHECK_EVERY):
                     decoded.append(library.decode(found))
                 lists = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
+        merge.forget_all()
 
     return encoded
 

@@ -383,8 +383,11 @@ def cleaned_texts(documents: DataFrame) -> DataFrame:
     spans = repeated_spans(documents).select(F.col("text").alias("of_text"), "spans")
     codes = documents.where("text IS NOT NULL").select(coded(F.col("text")).alias("text"))
     passages = repeated_spans(codes, PASSAGE_WORDS * CODE).select(F.col("text").alias("of_code"), F.col("spans").alias("passages"))
-    rows = documents.select(F.struct("*").alias("row"), F.xxhash64(coded(F.col("text"))).alias("code"))
-    found = rows.join(spans, F.xxhash64("row.text") == F.col("of_text"), "left").join(passages, F.col("code") == F.col("of_code"), "left")
+    # what is found is gathered by text first, so texts themselves are joined once
+    texts = documents.where("text IS NOT NULL").select(F.xxhash64("text").alias("of_text"), F.xxhash64(coded(F.col("text"))).alias("code")).distinct()
+    gone = texts.join(passages, F.col("code") == F.col("of_code"), "left").join(spans, "of_text", "left")
+    gone = gone.where("passages IS NOT NULL OR spans IS NOT NULL").select("of_text", "spans", "passages")
+    found = documents.select(F.struct("*").alias("row")).join(gone, F.xxhash64("row.text") == F.col("of_text"), "left")
     left = readable_rest(F.col("row.text"), F.col("spans"), F.col("passages"))
     cleaned = found.select("row", F.when(F.col("row.text").isNotNull(), left).alias("left"))
     new = {"text": F.col("left").alias("text"), "n_chars": F.length("left").cast("long").alias("n_chars")}
