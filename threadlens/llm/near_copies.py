@@ -37,6 +37,9 @@ SKETCHES, SAMPLED = 24, 2
 #: one: 15 on average, fewer than this once in 5,000 times.
 LEAST_SHARED = 7
 
+#: Texts whose runs are listed at a time.
+TOGETHER = 250
+
 SEEDS = arrays.mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64) * arrays.MULTIPLIER)
 SKETCHED = "doc_id long, key binary, sketches array<long>, words binary"
 
@@ -147,13 +150,16 @@ def labelled(words: Column) -> Column:
     """Hashes of the labelled runs of a text, given as its ``words``."""
 
     @F.arrow_udf("array<long>")
-    def runs(texts: pa.Array) -> pa.Array:
-        found = []
-        for text in texts:
-            word = np.frombuffer(text.as_py(), np.uint16).astype(np.uint64)
-            none = np.zeros(len(word), np.int64)
-            found.append(labelled_runs(arrays.Words(word, none, none, none, arrays.mixed(word + np.uint64(1))))[1].view(np.int64))
-        return pa.array(found, pa.list_(pa.int64()))
+    @arrays.tidied
+    def runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for at in range(0, len(batch), TOGETHER):
+                found = []
+                for text in batch.slice(at, TOGETHER):
+                    word = np.frombuffer(text.as_py(), np.uint16).astype(np.uint64)
+                    none = np.zeros(len(word), np.int64)
+                    found.append(labelled_runs(arrays.Words(word, none, none, none, arrays.mixed(word + np.uint64(1))))[1].view(np.int64))
+                yield pa.array(found, pa.list_(pa.int64()))
 
     return runs(words)
 
@@ -178,8 +184,10 @@ def near(a: Column, b: Column) -> Column:
     """Whether two texts, given as their ``words``, are near."""
 
     @F.arrow_udf("boolean")
-    def pairs(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([compared(x.as_py(), y.as_py()) for x, y in zip(a, b, strict=True)], pa.bool_())
+    @arrays.tidied
+    def pairs(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for a, b in batches:
+            yield pa.array([compared(x.as_py(), y.as_py()) for x, y in zip(a, b, strict=True)], pa.bool_())
 
     return pairs(a, b)
 
@@ -188,6 +196,7 @@ def text_key(text: Column) -> Column:
     """The key of a text in the tables of this module."""
 
     @F.arrow_udf("binary")
+    @arrays.tidied
     def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             blocks = ((arrays.words(d, b), len(b) - 1) for _, d, b in arrays.byte_blocks(texts))
