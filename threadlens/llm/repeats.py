@@ -380,9 +380,14 @@ def cleaned_texts(documents: DataFrame) -> DataFrame:
     ``WINDOW`` bytes, which also finds those in scripts without spaces, and their new
     ``n_chars``. Words are compared without regard to case and punctuation. A document
     of which nothing is left has an empty text; null texts stay."""
-    spans = repeated_spans(documents).select(F.col("text").alias("of_text"), "spans")
+    spark = documents.sparkSession
+    folder = run_folder(spark, "passages")
+    # each search is written, so that Spark can drop its shuffle files before the next one
+    repeated_spans(documents).select(F.col("text").alias("of_text"), "spans").write.parquet(f"{folder}/bytes")
     codes = documents.where("text IS NOT NULL").select(coded(F.col("text")).alias("text"))
-    passages = repeated_spans(codes, PASSAGE_WORDS * CODE).select(F.col("text").alias("of_code"), F.col("spans").alias("passages"))
+    found = repeated_spans(codes, PASSAGE_WORDS * CODE).select(F.col("text").alias("of_code"), F.col("spans").alias("passages"))
+    found.write.parquet(f"{folder}/words")
+    spans, passages = (spark.read.parquet(f"{folder}/{k}") for k in ("bytes", "words"))
     # what is found is gathered by text first, so texts themselves are joined once
     texts = documents.where("text IS NOT NULL").select(F.xxhash64("text").alias("of_text"), F.xxhash64(coded(F.col("text"))).alias("code")).distinct()
     gone = texts.join(passages, F.col("code") == F.col("of_code"), "left").join(spans, "of_text", "left")
