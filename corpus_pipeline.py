@@ -18,15 +18,23 @@ from threadlens.sources.tables import read_table
 from threadlens.workspace import run_folder
 
 
+def drop_finished_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of a query when it ends, from now on. Stages
+    write what they go on with, so such files would only fill the executors' disks."""
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.without_toxic(docs, read_table(spark, sf_dir, "labels"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    drop_finished_shuffles(spark)
     return near_copies.one_of_each_class(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    drop_finished_shuffles(spark)
     return repeats.cleaned_texts(docs)
 
 
