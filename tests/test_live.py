@@ -21,7 +21,7 @@ from threadlens.plans import inputs, reference_sql
 from threadlens.plans import live as jobs
 from threadlens.plans.landed import landed_documents
 from threadlens.schemas import COMMENT_SCHEMA
-from threadlens.streaming import batches, live, references, waiting
+from threadlens.streaming import batches, inbox, live, references, waiting
 from threadlens.streaming.landing import landed_records
 
 
@@ -109,6 +109,33 @@ def test_landed_lines_equal_enriched_records_after_a_restart(spark, tables, scra
     assert {r.window_start for r in totals.collect()} <= {r.window_start for r in window_totals(reference_events(landed, "comment", ["timestamp"]), "timestamp").collect()}
 
 
+@pytest.mark.parametrize("parts", [1, 5, 12])
+def test_notices_do_not_depend_on_batches(spark, tables, scratch_dir, parts):
+    stream = in_parts(spark, feed(spark, tables), "retrieved_at", parts, f"{scratch_dir}/in")
+    found = jobs.user_inbox(spark, tables, stream)
+    assert {r.kind for r in found.collect()} == {"reply", "mention"}
+    assert diff(found, reference_sql("user_inbox"), f"{tables}/sql") == []
+
+
+def test_notices_are_sent_once_also_after_a_restart(spark, scratch_dir):
+    # made-up deliveries: a reply before its parent, and a mention added by an edit
+    rows = [
+        (2, 1, "bob", "hello", 10), (1, None, "ann", "see /u/bob and /u/ann", 20), (2, 1, "bob", "hello /u/cid", 30),
+        (2, 1, None, "[deleted]", 40), (3, 2, None, "to /u/cid", 50), (3, 2, None, "to /u/cid", 50), (4, 1, "ann", "mine", 60),
+    ]
+    schema = "comment_id long, parent_id long, author string, body string, at long"
+    deliveries = spark.createDataFrame(rows, schema).withColumn("retrieved_at", F.timestamp_seconds("at"))
+    run = inbox.notify_batch(scratch_dir)
+    for batch, at in enumerate((10, 20, 20, 30, 40, 50, 60)):
+        # the delivery of second 20 comes again, as after a failure
+        run(deliveries.where(F.col("at") == at), batch - (batch > 1))
+    found = inbox.notices(spark, scratch_dir).withColumn("notified_at", F.unix_seconds("notified_at"))
+    assert sorted(map(tuple, found.collect()), key=lambda r: (r[4], r[0], r[2])) == [
+        ("ann", 2, "reply", "bob", 20), ("bob", 1, "mention", "ann", 20), ("cid", 2, "mention", "bob", 30),
+        ("bob", 3, "reply", None, 50), ("cid", 3, "mention", None, 50),
+    ]
+
+
 def test_purge_leaves_no_deleted_text(spark, tables):
     found = jobs.deleted_text_purge(spark, tables)
     assert diff(found, reference_sql("deleted_text_purge"), f"{tables}/sql") == []

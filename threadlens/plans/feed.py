@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.references import all_references, first_references
+from threadlens.functions.text import tokens
 from threadlens.functions.time import floor_time
-from threadlens.operators import activity, approx, enrich, influence, threads
+from threadlens.operators import activity, approx, enrich, growth, influence, moments, spread, threads
 from threadlens.operators import references as refs
 from threadlens.operators.versions import exact_dedup, latest_comments
 from threadlens.plans import inputs
@@ -135,3 +136,37 @@ def reply_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Authors ranked by the replies they draw, those of influential authors counting more."""
     replies = influence.reply_counts(inputs.comments(spark, tables_dir, shared=True))
     return influence.influence(replies, run_folder(spark, "influence"))
+
+
+def _dated_comments(spark: SparkSession, tables_dir: str, **derived) -> DataFrame:
+    """One row per comment, without those whose time no calendar can hold."""
+    return inputs.comments(spark, tables_dir, **derived).where("event_time IS NOT NULL")
+
+
+def link_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each link, the communities that posted it, in order, with who brought it there."""
+    return spread.link_spread(_dated_comments(spark, tables_dir, links=spread.shared_links(F.col("body"))))
+
+
+def match_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moments when a community suddenly writes much more, with the words that mark them."""
+    minute = F.floor(F.unix_seconds("event_time") / 60).alias("minute")
+    written = _dated_comments(spark, tables_dir).select(F.lower("channel").alias("channel"), minute, "body")
+    return moments.moments(written, tokens(F.col("body"), inputs.stop_words(spark, tables_dir)))
+
+
+def thread_growth_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many comments the threads of the later half of the feed get within two hours,
+    forecast from their first 15 minutes by what the threads of the earlier half did."""
+    written = _dated_comments(spark, tables_dir).select("post_id", "parent_id", "author", "created_utc")
+    first, last = written.agg(F.min("created_utc"), F.max("created_utc")).first()
+    if first is None:
+        first = last = 0.0
+    folder = f"{run_folder(spark, 'growth')}/threads"
+    growth.early_signs(written).write.parquet(folder)  # learnt from and forecast, so computed once
+    half, start = F.lit((first + last) / 2), F.col("start")
+    return growth.forecast_growth(
+        spark.read.parquet(folder),
+        learn=start + growth.GROWN_AT <= half,
+        forecast=(start + growth.JUDGED_AT >= half) & (start + growth.GROWN_AT <= F.lit(last)),
+    )
