@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import json
 import math
+import statistics
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from threadlens.operators import approx
 from threadlens.plans import enrichment, feed, inputs, landed, streams
 
 
@@ -115,3 +118,10 @@ def test_progress_reports_every_query(spark, small_tables):
     assert {r.query for r in rows} == {"landing", "reference_totals", "top_terms"}
     landed_rows = sum(r.num_input_rows for r in rows if r.query == "landing")
     assert landed_rows == spark.read.parquet(f"{small_tables}/wire_messages.parquet").count()
+
+
+@pytest.mark.parametrize("values", [[3.0], [1, 2], [5] * 40 + [9] * 40, [k * k % 9973 for k in range(5001)], [k % 700 for k in range(6000)] + [-1e9]])
+@pytest.mark.parametrize("most", [20, 10_000])
+def test_median_is_exact_however_few_values_are_collected(spark, values, most):
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "v double")
+    assert approx.exact_median(df, F.col("v"), accuracy=100, most=most) == statistics.median(values)
