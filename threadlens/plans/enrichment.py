@@ -3,6 +3,7 @@ published wire lines, keyed upserts of later batches and retries of rejects."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +16,8 @@ from threadlens.schemas import RECORD_FIELDS
 from threadlens.workspace import run_folder
 
 
-def enrich_feed(comments: DataFrame, posts: DataFrame, channels=inputs.SELECTED_CHANNELS):
-    """``(enriched, rejects)`` for the selected communities' comments.
+def feed_lookup(comments: DataFrame, posts: DataFrame, channels=inputs.SELECTED_CHANNELS) -> DataFrame:
+    """The selected communities' comments with what was found of their parents and posts.
 
     ``comments`` holds feed rows (any number of deliveries per comment) and
     ``posts`` post fetches. The channel selection runs before the lookups; parents
@@ -24,7 +25,12 @@ def enrich_feed(comments: DataFrame, posts: DataFrame, channels=inputs.SELECTED_
     """
     history = latest_comments(comments, shared=True)
     selected = enrich.select_channels(history, channels)
-    lookup = enrich.thread_lookup(selected, history, latest_posts(posts))
+    return enrich.thread_lookup(selected, history, latest_posts(posts))
+
+
+def enrich_feed(comments: DataFrame, posts: DataFrame, channels=inputs.SELECTED_CHANNELS):
+    """``(enriched, rejects)`` of ``feed_lookup``."""
+    lookup = feed_lookup(comments, posts, channels)
     return enrich.enriched(lookup), enrich.rejects(lookup)
 
 
@@ -32,9 +38,13 @@ def feed_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrich the selected communities' comments; write the enriched records and
     the rejects as tables and return the enriched table."""
     run = run_folder(spark, "feed_enrich")
-    enriched, rejects = enrich_feed(inputs.comment_feed(spark, tables_dir), inputs.post_fetches(spark, tables_dir))
-    enriched.write.mode("errorifexists").parquet(f"{run}/enriched")
-    rejects.write.mode("errorifexists").parquet(f"{run}/rejects")
+    lookup = feed_lookup(inputs.comment_feed(spark, tables_dir), inputs.post_fetches(spark, tables_dir))
+    lookup.persist(StorageLevel.MEMORY_AND_DISK)  # both tables are written from one lookup
+    try:
+        enrich.enriched(lookup).write.mode("errorifexists").parquet(f"{run}/enriched")
+        enrich.rejects(lookup).write.mode("errorifexists").parquet(f"{run}/rejects")
+    finally:
+        lookup.unpersist()
     return spark.read.parquet(f"{run}/enriched")
 
 
@@ -49,7 +59,9 @@ def publish_lines(enriched: DataFrame, folder: str) -> DataFrame:
 def enriched_message_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enriched comments published as JSON lines, the landing job's wire form."""
     enriched, _ = enrich_feed(inputs.comment_feed(spark, tables_dir), inputs.post_fetches(spark, tables_dir))
-    return publish_lines(enriched, f"{run_folder(spark, 'publish')}/messages")
+    run = run_folder(spark, "publish")
+    enriched.write.parquet(f"{run}/enriched")  # published and returned without enriching again
+    return publish_lines(spark.read.parquet(f"{run}/enriched"), f"{run}/messages")
 
 
 def _split_time(comments: DataFrame) -> float:
