@@ -68,7 +68,7 @@ def release_batch(folder: str):
         near = lambda ids: batches.near_values(F.col("id"), ids)
         rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            texts.append(rows.select(*KEY, "at", "text").dropDuplicates([*KEY, "at"]), batch_id)
+            texts.append(rows.select(*KEY, "at", "text"), batch_id)  # with copies, of which lookups take one
             seen = texts.read().where(before & near(rows.select("id"))).select(*KEY)
             fresh = rows.select(*KEY).distinct().join(seen, KEY, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
             new = first_deliveries(rows.where("own IS NOT NULL").select("own.*"))
