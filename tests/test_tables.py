@@ -81,3 +81,18 @@ def test_streams_over_tables_stored_as_folders(spark, scratch_dir, small_tables)
     assert streams.reference_totals_stream(spark, scratch_dir).count() == 0
     ranking = streams.top_terms_stream(spark, scratch_dir).collect()
     assert sorted(r.word for r in ranking) == ["plain", "words"]
+
+
+def test_an_upsert_computes_its_updates_once(spark, scratch_dir):
+    path, computed = f"{scratch_dir}/once", spark.sparkContext.accumulator(0)
+
+    def counted(key):
+        computed.add(1)
+        return key
+
+    merge.write_keyed_table(spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "id long, v string"), path, "id", buckets=4)
+    updates = spark.createDataFrame([(2, "B"), (3, "C"), (None, "D")], "id long, v string")
+    merge.upsert(spark, path, updates.withColumn("id", F.udf(counted, "long")("id")), "id")
+    assert computed.value == 3
+    found = {tuple(r) for r in merge.read_keyed_table(spark, path).select("id", "v").collect()}
+    assert found == {(1, "a"), (2, "B"), (3, "C"), (None, "c"), (None, "D")}

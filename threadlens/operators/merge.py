@@ -15,7 +15,7 @@ midway is finished by running it again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BUCKETS, BUCKET = "buckets", "bucket"
@@ -31,10 +31,15 @@ def in_buckets(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.withColumn(BUCKETS, F.lit(buckets)).withColumn(BUCKET, bucket_of(F.col(key), buckets))
 
 
+def buckets_for(rows: int) -> int:
+    """Number of buckets that hold about ``ROWS_PER_BUCKET`` each."""
+    return max(LEAST_BUCKETS, -(-rows // ROWS_PER_BUCKET))
+
+
 def write_keyed_table(df: DataFrame, path: str, key: str, buckets: int | None = None) -> None:
     """Create the table at ``path`` from ``df``, bucketed by ``key``. By default the
-    rows are counted first, for buckets of about ``ROWS_PER_BUCKET``."""
-    buckets = buckets or max(LEAST_BUCKETS, -(-df.count() // ROWS_PER_BUCKET))
+    rows are counted first, which computes ``df`` twice."""
+    buckets = buckets or buckets_for(df.count())
     (
         in_buckets(df, key, buckets)
         .repartition(BUCKET)
@@ -63,11 +68,13 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, key: str) -> None
     keys, replace existing ones, delete nothing."""
     current = spark.read.parquet(path)
     stored = current.select(BUCKETS).first()
-    upd = in_buckets(updates, key, stored[BUCKETS] if stored else LEAST_BUCKETS)
-    touched = upd.select(BUCKET).distinct()
-    current_touched = current.join(touched, BUCKET, "left_semi")
-    kept = current_touched.join(upd.select(key), key, "left_anti")
-    merged = kept.unionByName(upd.select(*current.columns)).repartition(BUCKET).checkpoint()
+    upd = in_buckets(updates, key, stored[BUCKETS] if stored else LEAST_BUCKETS).select(*current.columns).checkpoint()
+    current_touched = current.join(F.broadcast(upd.select(BUCKET).distinct()), BUCKET, "left_semi")
+    both = current_touched.withColumn("_new", F.lit(False)).unionByName(upd.withColumn("_new", F.lit(True)))
+    # buckets are gathered once: a key's rows are compared and written where their bucket is
+    replaced = F.max("_new").over(Window.partitionBy(BUCKET, key)) & F.col(key).isNotNull()
+    merged = both.repartition(BUCKET).withColumn("_replaced", replaced).where("_new OR NOT _replaced")
+    merged = merged.drop("_new", "_replaced").checkpoint()
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -73,9 +73,11 @@ def _before(comments: DataFrame, micros: float) -> DataFrame:
     return comments.where(F.unix_micros(F.col("retrieved_at")) < F.lit(micros))
 
 
-def _enrich_all(comments: DataFrame, posts: DataFrame) -> DataFrame:
+def _enrich_all(comments: DataFrame, posts: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The latest comments enriched, or those whose ``comment_id`` is in ``wanted``."""
     history = latest_comments(comments, shared=True)
-    return enrich.enriched(enrich.thread_lookup(history, history, latest_posts(posts)))
+    children = history if wanted is None else history.join(wanted, "comment_id", "left_semi")
+    return enrich.enriched(enrich.thread_lookup(children, history, latest_posts(posts)))
 
 
 def enriched_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,10 +88,11 @@ def enriched_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = inputs.post_fetches(spark, tables_dir)
     m = _split_time(feed)
     table = f"{run_folder(spark, 'enriched_upsert')}/enriched"
-    merge.write_keyed_table(_enrich_all(_before(feed, m), posts), table, "comment_id")
+    early = _before(feed, m)
+    # no more records than deliveries, which are counted without enriching them
+    merge.write_keyed_table(_enrich_all(early, posts), table, "comment_id", merge.buckets_for(early.count()))
     later = feed.where(F.unix_micros(F.col("retrieved_at")) >= F.lit(m)).select("comment_id").distinct()
-    batch = _enrich_all(feed, posts).join(later, "comment_id", "left_semi")
-    merge.upsert(spark, table, batch, "comment_id")
+    merge.upsert(spark, table, _enrich_all(feed, posts, later), "comment_id")
     return merge.read_keyed_table(spark, table)
 
 
