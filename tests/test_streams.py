@@ -14,7 +14,7 @@ from threadlens.plans.enrichment import enrich_feed, publish_lines
 from threadlens.plans.landed import landed_documents
 from threadlens.plans.streams import count_published, run_to_end
 from threadlens.schemas import LANDED_SCHEMA, RECORD_FIELDS, WIRE_SCHEMA
-from threadlens.streaming import batches, late, terms
+from threadlens.streaming import batches, enrich, late, terms
 from threadlens.streaming.progress import ProgressLog
 from threadlens.streaming.triggers import AVAILABLE_NOW
 
@@ -115,3 +115,12 @@ def test_reply_chains(spark):
     expected = {f"a{k}": ("a0", k, True) for k in range(10)}
     assert found == expected | {"b1": (None, 0, False), "b2": (None, 1, False), "c": ("c", 0, True)}
     assert reply_depth(spark.createDataFrame([], "comment_id string, parent_id string")).isEmpty()
+
+
+def test_comments_without_a_parent_do_not_meet_in_one_task(spark):
+    rows = spark.range(4000, numPartitions=8).select("id", F.when(F.col("id") % 10 == 0, F.col("id")).alias("parent_id"))
+    parents = spark.range(0, 4000, 20).select(F.col("id").alias("_parent_key"))
+    looked_up = enrich.with_parents(rows, parents.hint("merge"))
+    assert looked_up.where("_parent_key IS NOT NULL").count() == 200
+    largest = looked_up.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert looked_up.count() == 4000 and largest < 1000

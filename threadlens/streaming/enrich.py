@@ -27,6 +27,13 @@ def _needed(table: DataFrame, table_key: str, rows: DataFrame, row_key: str) ->
     return table.join(keys, table_key, "left_semi")
 
 
+def with_parents(rows: DataFrame, parents: DataFrame) -> DataFrame:
+    """``rows`` with the columns of their parent, whose id is ``_parent_key``. Comments
+    without a parent take no part in the join, where they would all meet in one task."""
+    replies = rows.where("parent_id IS NOT NULL").join(parents, F.col("parent_id") == F.col("_parent_key"), "left")
+    return replies.unionByName(rows.where("parent_id IS NULL"), allowMissingColumns=True)
+
+
 def enrich_batch(history: DataFrame, posts: DataFrame, enriched_path: str, rejects_path: str):
     """The ``foreachBatch`` function: every feed row of the batch, repeats and
     re-deliveries included, is either enriched or rejected with its reason.
@@ -43,8 +50,8 @@ def enrich_batch(history: DataFrame, posts: DataFrame, enriched_path: str, rejec
             found_parents = _needed(parents, "_parent_key", rows, "parent_id")
             found_posts = _needed(post_text, "_post_key", rows, "post_id")
             looked_up = (
-                rows.join(found_parents, rows["parent_id"] == found_parents["_parent_key"], "left")
-                .join(found_posts, rows["post_id"] == found_posts["_post_key"], "left")
+                with_parents(rows, found_parents)
+                .join(found_posts, F.col("post_id") == F.col("_post_key"), "left")
                 .select(
                     "comment_id",
                     F.col("body").alias("comment"),
