@@ -39,7 +39,8 @@ def enrich_batch(history: DataFrame, posts: DataFrame, enriched_path: str, rejec
     re-deliveries included, is either enriched or rejected with its reason.
 
     The history tables are narrowed to the keys the batch refers to before the
-    lookups; Spark sends few keys to every task and shuffles many.
+    lookups; Spark sends few keys to every task and shuffles many. The posts are
+    stored once narrowed, so that Spark can split the comments of one huge post.
     """
     parents = history.select(F.col("comment_id").alias("_parent_key"), F.col("body").alias("_parent_body"))
     post_text = posts.select(F.col("post_id").alias("_post_key"), F.col("selftext").alias("_post_text"))
@@ -48,7 +49,7 @@ def enrich_batch(history: DataFrame, posts: DataFrame, enriched_path: str, rejec
         rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             found_parents = _needed(parents, "_parent_key", rows, "parent_id")
-            found_posts = _needed(post_text, "_post_key", rows, "post_id")
+            found_posts = _needed(post_text, "_post_key", rows, "post_id").checkpoint()
             looked_up = (
                 with_parents(rows, found_parents)
                 .join(found_posts, F.col("post_id") == F.col("_post_key"), "left")
