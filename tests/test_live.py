@@ -156,6 +156,16 @@ def test_second_purge_writes_nothing(spark, scratch_dir):
     assert files() == before
 
 
+def test_parents_are_found_without_shuffling_comments_that_have_no_reply(spark):
+    versions = spark.range(20_000).select(F.col("id").alias("comment_id"), F.lit("text").alias("body"))
+    wanted = spark.range(0, 20_000, 100).select(F.when(F.col("id") > 0, F.col("id")).alias("parent_id"))
+    found = batches.possible_matches(versions, "comment_id", wanted)
+    ids = [r.comment_id for r in found.collect()]
+    assert set(range(100, 20_000, 100)) <= set(ids) and len(ids) == len(set(ids)) < 250
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("parts", [1, 6])
 def test_waiting_replies_are_released_by_what_they_lack(spark, tables, scratch_dir, parts):
     arrived = waiting.arrivals(feed(spark, tables), spark.read.parquet(f"{tables}/forum_posts.parquet"))
