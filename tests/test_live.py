@@ -156,6 +156,19 @@ def test_second_purge_writes_nothing(spark, scratch_dir):
     assert files() == before
 
 
+def test_update_changes_given_keys_and_leaves_other_buckets(spark, scratch_dir):
+    table = f"{scratch_dir}/table"
+    rows = [(k, f"text {k}") for k in range(200)] + [(None, "no key"), (7, "text 7")]
+    merge.write_keyed_table(spark.createDataFrame(rows, "id long, text string"), table, "id")
+    files = lambda: {r.f for r in spark.read.parquet(table).select(F.input_file_name().alias("f")).collect()}
+    before = files()
+    changes = spark.createDataFrame([(7, None), (8, "text 8"), (999, "new"), (None, "x")], "id long, given string")
+    merge.update(spark, table, changes, "id", {"text": F.col("given")})
+    expected = Counter((k, None if k == 7 else text) for k, text in rows)
+    assert Counter(map(tuple, merge.read_keyed_table(spark, table).select("id", "text").collect())) == expected
+    assert len(files() - before) == 1
+
+
 def test_parents_are_found_without_shuffling_comments_that_have_no_reply(spark):
     versions = spark.range(20_000).select(F.col("id").alias("comment_id"), F.lit("text").alias("body"))
     wanted = spark.range(0, 20_000, 100).select(F.when(F.col("id") > 0, F.col("id")).alias("parent_id"))

@@ -15,6 +15,8 @@ midway is finished by running it again.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +47,7 @@ def write_keyed_table(df: DataFrame, path: str, key: str, buckets: int | None =
         .repartition(BUCKET)
         .write.mode("errorifexists")
         .partitionBy(BUCKETS, BUCKET)
+        .option("compression", "zstd")
         .parquet(path)
     )
 
@@ -79,5 +82,38 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, key: str) -> None
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKETS, BUCKET)
+        .option("compression", "zstd")
+        .parquet(path)
+    )
+
+
+def update(spark: SparkSession, path: str, changes: DataFrame, key: str, values: Mapping[str, Column]) -> None:
+    """Set columns of the table's rows whose ``key`` has ``changes`` (one row per key) to
+    ``values``, which may read the columns of both. The rows of the touched buckets are
+    gathered once, and only buckets in which a value differs from before are written."""
+    current = spark.read.parquet(path)
+    stored = current.select(BUCKETS).first()
+    if not stored:
+        return
+    given = [c for c in changes.columns if c != key]
+    changes = in_buckets(changes.where(F.col(key).isNotNull()).withColumn("_change", F.lit(True)), key, stored[BUCKETS])
+    touched = current.join(F.broadcast(changes.select(BUCKET).distinct()), BUCKET, "left_semi")
+    both = touched.unionByName(changes, allowMissingColumns=True).repartition(BUCKET)
+    change = F.max_by(F.struct(*given), "_change").over(Window.partitionBy(BUCKET, key))
+    rows = both.withColumn("_given", change).where("_change IS NULL").drop("_change", *given)
+    rows = rows.select("*", *(F.col("_given")[c].alias(c) for c in given)).withColumn("_found", F.col("_given").isNotNull()).drop("_given")
+    new = {c: F.when(F.col("_found"), v).otherwise(F.col(c)) for c, v in values.items()}
+    differs = F.lit(False)
+    for c, v in new.items():
+        differs |= ~v.eqNullSafe(F.col(c))
+    rows = rows.select("*", differs.alias("_differs")).withColumns(new).select(*current.columns, "_differs").checkpoint()
+    changed = rows.where("_differs").select(BUCKET).distinct()
+    (
+        rows.join(F.broadcast(changed), BUCKET, "left_semi")
+        .select(*current.columns)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKETS, BUCKET)
+        .option("compression", "zstd")
         .parquet(path)
     )

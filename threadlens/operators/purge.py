@@ -22,15 +22,12 @@ def store_records(records: DataFrame, table: str, index: str) -> None:
 
 def purge(spark: SparkSession, table: str, index: str, gone: DataFrame) -> None:
     """Give every record the text that is left of ``gone`` comments (``comment_id`` and
-    ``body``, one row each), in its own text and in its parent's. Records that have it
-    already are not written, so a second purge changes nothing."""
-    gone = gone.select("comment_id", F.struct("body").alias("left"))
+    ``body``, one row each), in its own text and in its parent's. Buckets whose records all
+    have it already are not written, so a second purge changes nothing."""
+    gone = gone.select("comment_id", F.struct("body").alias("left")).checkpoint()
     replies = merge.read_keys(spark, index, gone.select(F.col("comment_id").alias("parent_id")), "parent_id")
     of_parents = replies.join(gone.select(F.col("comment_id").alias("parent_id"), F.col("left").alias("parent_left")), "parent_id")
     changes = gone.join(of_parents.select("comment_id", "parent_left"), "comment_id", "full").checkpoint()
-    stored = merge.read_keys(spark, table, changes.select("comment_id"), "comment_id").join(changes, "comment_id")
     text = F.when(F.col("left").isNotNull(), F.col("left.body")).otherwise(F.col("comment"))
     parent_text = F.when(F.col("parent_left").isNotNull(), F.col("parent_left.body")).otherwise(F.col("prev_comment"))
-    changed = stored.where(~text.eqNullSafe(F.col("comment")) | ~parent_text.eqNullSafe(F.col("prev_comment")))
-    purged = changed.withColumns({"comment": text, "prev_comment": parent_text}).drop("left", "parent_left")
-    merge.upsert(spark, table, purged, "comment_id")
+    merge.update(spark, table, changes, "comment_id", {"comment": text, "prev_comment": parent_text})
