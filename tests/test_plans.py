@@ -49,6 +49,15 @@ def test_term_ranking_reads_comments_once(spark, small_tables):
     assert "Reused" in plan
 
 
+def _text_preparations(plan: str) -> int:
+    return sum("regexp_replace" in line for line in plan.split("== Initial Plan ==")[0].splitlines())
+
+
+@pytest.mark.parametrize("job", [terms.tfidf_top_terms, terms.tfidf_top_terms_empty_token, terms.channel_top_terms], ids=lambda job: job.__name__)
+def test_term_ranking_prepares_texts_once(spark, small_tables, job):
+    assert _text_preparations(executed_plan(job(spark, small_tables))) == 1
+
+
 def test_enrichment_reads_comments_once(spark, small_tables):
     plan = executed_plan(feed.thread_enrich(spark, small_tables))
     # One scan of comments (shared by a comment and its parent) and one of posts.

@@ -78,19 +78,26 @@ def term_counts(words: Column) -> Column:
     return F.when(n > 0, runs).otherwise(F.array().cast("array<struct<word:string,tf:bigint>>"))
 
 
-def sorted_term_counts(sorted_words: Column) -> Column:
-    """As :func:`term_counts`, for a column that already holds a sorted array.
+def word_starts(sorted_words: Column) -> Column:
+    """Where each distinct word of a sorted array begins, from 1.
 
-    The lambdas index the column directly, which is cheap only when it is a
+    The lambda indexes the column directly, which is cheap only when it is a
     column of an earlier projection (``sort_array`` in one ``select``, this in the
     next), not an expression that would be evaluated again for each element.
     """
     s = sorted_words
+    return F.filter(
+        F.sequence(F.lit(1), F.greatest(F.size(s), F.lit(1))),
+        lambda i: (i == 1) | (F.try_element_at(s, i) != F.try_element_at(s, i - 1)),
+    )
+
+
+def sorted_term_counts(sorted_words: Column, starts: Column) -> Column:
+    """As :func:`term_counts`, for a sorted array and its :func:`word_starts`, both
+    columns of earlier projections."""
+    s = sorted_words
     n = F.size(s)
     one = F.greatest(n, F.lit(1))
-    starts = F.filter(
-        F.sequence(F.lit(1), one), lambda i: (i == 1) | (F.try_element_at(s, i) != F.try_element_at(s, i - 1))
-    )
     ends = F.concat(F.slice(starts, 2, one), F.array(n + 1))
     runs = F.zip_with(
         starts, ends, lambda a, b: F.struct(F.try_element_at(s, a).alias("word"), (b - a).cast("long").alias("tf"))

@@ -27,11 +27,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.functions.text import sorted_term_counts
+from threadlens.functions.text import sorted_term_counts, word_starts
 
 DEFAULT_VOCAB_SIZE = 1000
 DEFAULT_TOP_K = 10
 SCORE_DECIMALS = 6
+#: Column of the documents that :func:`counted` returns.
+COUNTS = "term_counts"
 
 
 def _marker() -> Column:
@@ -45,23 +47,36 @@ def corpus_sizes(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return docs.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_docs"))
 
 
-def _sorted(docs: DataFrame, keep: Sequence[str], tokens_col: str) -> DataFrame:
-    """``keep + _sorted``: each document's tokens sorted once, in their own
-    projection, for :func:`sorted_term_counts` to index."""
-    return docs.select(*keep, F.sort_array(F.col(tokens_col)).alias("_sorted"))
+def counted(docs: DataFrame, keep: Sequence[str], tokens_col: str = "tokens") -> DataFrame:
+    """``keep + term_counts``: each document with its distinct words and their counts.
+
+    Every function here that takes documents takes these too, so a job that needs
+    them more than once can store them and count once."""
+    if COUNTS in docs.columns:
+        return docs.select(*keep, COUNTS)
+    words = docs.select(*keep, F.sort_array(F.col(tokens_col)).alias("_sorted"))
+    words = words.select(*keep, "_sorted", word_starts(F.col("_sorted")).alias("_starts"))
+    return words.select(*keep, sorted_term_counts(F.col("_sorted"), F.col("_starts")).alias(COUNTS))
 
 
 def term_cells(docs: DataFrame, keys: Sequence[str], tokens_col: str, id_cols: Sequence[str] = ()) -> DataFrame:
     """``keys + id_cols + (word, tf)``: one row per document and distinct word."""
-    sorted_docs = _sorted(docs, [*keys, *id_cols], tokens_col)
-    return sorted_docs.select(*keys, *id_cols, F.explode(sorted_term_counts(F.col("_sorted"))).alias("_t")).select(
+    return counted(docs, [*keys, *id_cols], tokens_col).select(*keys, *id_cols, F.explode(COUNTS).alias("_t")).select(
         *keys, *id_cols, F.col("_t.word").alias("word"), F.col("_t.tf").alias("tf")
     )
 
 
-def tf_histogram(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``keys + (word, tf, n_cells)``: how many documents hold each word exactly tf times."""
-    return cells.groupBy(*keys, "word", "tf").agg(F.count(F.lit(1)).alias("n_cells"))
+def tf_histogram(cells: DataFrame, keys: Sequence[str], latest: Sequence[str] = ()) -> DataFrame:
+    """``keys + (word, tf, n_cells)``: how many documents hold each word exactly tf times,
+    and the greatest value of each column in ``latest`` among them.
+
+    ``tf`` comes out as an aggregate. Spark would move a filter on a grouping column
+    below the counting, and then each use of the histogram would count the documents
+    again instead of sharing one count."""
+    found = cells.groupBy(*keys, "word", F.col("tf").alias("_tf")).agg(
+        F.max("tf").alias("tf"), F.count(F.lit(1)).alias("n_cells"), *(F.max(c).alias(c) for c in latest)
+    )
+    return found.drop("_tf")
 
 
 def term_stats(hist: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -102,25 +117,24 @@ def idf_weights(vocab: DataFrame, sizes: DataFrame, keys: Sequence[str]) -> Data
     if keys:
         joined = vocab.join(sizes, list(keys))
     else:
-        size = sizes.first()
-        n = size["n_docs"] if size else 0
-        joined = vocab.withColumn("n_docs", F.lit(n).cast("long"))
+        joined = vocab.crossJoin(sizes)
     return joined.withColumn("idf", idf_column(F.col("n_docs"), F.col("doc_freq")))
 
 
-def histogram(docs: DataFrame, keys: Sequence[str], tokens_col: str = "tokens") -> DataFrame:
-    """``keys + (word, tf, n_cells)`` of a document set.
+def histogram(docs: DataFrame, keys: Sequence[str], tokens_col: str = "tokens", latest: Sequence[str] = ()) -> DataFrame:
+    """``keys + (word, tf, n_cells)`` of a document set, and its columns ``latest`` as in
+    :func:`tf_histogram`.
 
     Every document also emits one marker cell (null word, ``tf`` 0), so the
     histogram carries each corpus's document count, tokenless documents included,
     and the documents are read and shuffled once for counts, vocabulary and scores.
     Histograms of parts of a corpus add up, by ``merged_histogram``, to that of the whole.
     """
-    marked = _sorted(docs, keys, tokens_col).select(
-        *keys,
-        F.explode(F.concat(F.array(_marker()), sorted_term_counts(F.col("_sorted")))).alias("_t"),
-    ).select(*keys, F.col("_t.word").alias("word"), F.col("_t.tf").alias("tf"))
-    return tf_histogram(marked, keys)
+    kept = [*keys, *latest]
+    marked = counted(docs, kept, tokens_col).select(
+        *kept, F.explode(F.concat(F.array(_marker()), F.col(COUNTS))).alias("_t")
+    ).select(*kept, F.col("_t.word").alias("word"), F.col("_t.tf").alias("tf"))
+    return tf_histogram(marked, keys, latest)
 
 
 def merged_histogram(histograms: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -129,8 +143,9 @@ def merged_histogram(histograms: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def fit_histogram(all_cells: DataFrame, keys: Sequence[str], vocab_size: int = DEFAULT_VOCAB_SIZE, min_df: int = 1):
     """A ``histogram`` without its markers, and per-corpus weights (vocabulary with idf)."""
-    sizes = all_cells.where(F.col("word").isNull()).select(*keys, F.col("n_cells").alias("n_docs"))
-    hist = all_cells.where(F.col("word").isNotNull())
+    sizes = all_cells.where(F.col("tf") == 0).select(*keys, F.col("n_cells").alias("n_docs"))
+    # A join on a column that may be null filters its nulls below the counting, see tf_histogram.
+    hist = all_cells.where(F.col("tf") > 0).withColumn("word", F.coalesce("word", F.lit("")))
     weights = idf_weights(vocabulary(term_stats(hist, keys), keys, vocab_size, min_df), sizes, keys)
     return hist, weights
 
@@ -209,9 +224,7 @@ def dense_features(docs: DataFrame, weights: DataFrame, keys: Sequence[str], id_
     vocab = weights.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("term_index", "word", "idf"))).alias("_vocab")
     )
-    per_doc = _sorted(docs, [*keys, id_col], tokens_col).select(
-        *keys, id_col, F.map_from_entries(sorted_term_counts(F.col("_sorted"))).alias("_tf")
-    )
+    per_doc = counted(docs, [*keys, id_col], tokens_col).select(*keys, id_col, F.map_from_entries(COUNTS).alias("_tf"))
     joined = per_doc.join(vocab, list(keys))
     cells = F.transform(
         F.col("_vocab"),
