@@ -58,6 +58,10 @@ def test_term_ranking_prepares_texts_once(spark, small_tables, job):
     assert _text_preparations(executed_plan(job(spark, small_tables))) == 1
 
 
+def test_scores_use_stored_term_counts(spark, small_tables):
+    assert _text_preparations(executed_plan(terms.tfidf_scores(spark, small_tables))) == 0
+
+
 def test_enrichment_reads_comments_once(spark, small_tables):
     plan = executed_plan(feed.thread_enrich(spark, small_tables))
     # One scan of comments (shared by a comment and its parent) and one of posts.

@@ -69,58 +69,66 @@ def term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tfidf.term_cells(_prepared(spark, tables_dir), WINDOW, "tokens", ["comment_id"])
 
 
-def _weights(spark: SparkSession, tables_dir: str, vocab_size: int = tfidf.DEFAULT_VOCAB_SIZE, empty_word: bool = False):
-    docs = _prepared(spark, tables_dir, empty_word)
-    hist, weights = tfidf.fit(docs, WINDOW, vocab_size=vocab_size)
-    return docs, hist, weights
+def _weights(spark: SparkSession, tables_dir: str, empty_word: bool = False):
+    return tfidf.fit(_prepared(spark, tables_dir, empty_word), WINDOW)
+
+
+def _counted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comments with their minute and term counts, stored for jobs that fit weights on
+    them and then score each of them: texts are prepared once."""
+    path = f"{run_folder(spark, 'term_counts')}/comments"
+    tfidf.counted(_prepared(spark, tables_dir), [*WINDOW, "comment_id"]).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def window_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each minute's 1,000 most frequent words with counts and index."""
-    _, _, w = _weights(spark, tables_dir)
+    _, w = _weights(spark, tables_dir)
     return w.select(*WINDOW, "word", "term_count", "doc_freq", "term_index")
 
 
 def window_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inverse document frequency of each vocabulary word within its minute."""
-    _, _, w = _weights(spark, tables_dir)
+    _, w = _weights(spark, tables_dir)
     return w.select(*WINDOW, "word", "idf")
 
 
 def tfidf_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF of every vocabulary word present in every comment, per minute corpus."""
-    docs, _, w = _weights(spark, tables_dir)
+    docs = _counted(spark, tables_dir)
+    _, w = tfidf.fit(docs, WINDOW)
     cells = tfidf.term_cells(docs, WINDOW, "tokens", ["comment_id"])
     return tfidf.score_cells(cells, w, WINDOW).select(*WINDOW, "comment_id", "word", "tfidf")
 
 
 def tfidf_dense_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense TF-IDF rows over each minute's first 20 vocabulary words, zeros included."""
-    docs, _, w = _weights(spark, tables_dir, vocab_size=20)
+    docs = _counted(spark, tables_dir)
+    _, w = tfidf.fit(docs, WINDOW, vocab_size=20)
     return tfidf.dense_features(docs, w, WINDOW, "comment_id")
 
 
 def tfidf_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten highest (comment, word) TF-IDF cells of each minute."""
-    _, hist, w = _weights(spark, tables_dir)
+    hist, w = _weights(spark, tables_dir)
     return tfidf.top_cells(hist, w, WINDOW).withColumn("rank", F.col("rank").cast("int"))
 
 
 def tfidf_top_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best distinct words of each minute, each scored by its best comment."""
-    _, _, w = _weights(spark, tables_dir)
+    _, w = _weights(spark, tables_dir)
     return tfidf.top_distinct_words(w, WINDOW).withColumn("rank", F.col("rank").cast("int"))
 
 
 def tfidf_top_terms_padded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten cells of each minute's dense matrix, where absent words score zero."""
-    _, hist, w = _weights(spark, tables_dir)
+    hist, w = _weights(spark, tables_dir)
     return tfidf.padded_top_cells(hist, w, WINDOW).withColumn("rank", F.col("rank").cast("int"))
 
 
 def tfidf_top_terms_empty_token(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten cells of each minute when a wordless comment holds one empty word."""
-    _, hist, w = _weights(spark, tables_dir, empty_word=True)
+    hist, w = _weights(spark, tables_dir, empty_word=True)
     return tfidf.top_cells(hist, w, WINDOW).withColumn("rank", F.col("rank").cast("int"))
 
 
