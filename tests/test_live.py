@@ -23,6 +23,7 @@ from threadlens.plans.landed import landed_documents
 from threadlens.schemas import COMMENT_SCHEMA
 from threadlens.streaming import batches, inbox, live, references, waiting
 from threadlens.streaming.landing import landed_records
+from threadlens.streaming.terms import window_histogram
 
 
 @pytest.fixture(scope="module")
@@ -208,6 +209,13 @@ def test_late_messages_rescore_closed_minutes(spark, small_tables, scratch_dir,
     assert all(r.rescored_at == last[r.window_start] for r in found)
 
 
+def test_histogram_tells_when_rows_of_a_window_arrived(spark):
+    # made-up comments, one of them without words
+    rows = spark.range(4).selectExpr("id DIV 2 * 60 AS window_id", "if(id = 3, '', 'late goal') AS comment", "timestamp_seconds(id) AS arrived")
+    found = window_histogram(rows, []).groupBy("window_id").agg(F.unix_seconds(F.max("arrived")).alias("s"))
+    assert {tuple(r) for r in found.collect()} == {(0, 1), (60, 3)}
+
+
 def test_many_batches_become_few_parts(spark, scratch_dir):
     latest = batches.StreamTable(spark, f"{scratch_dir}/latest", combine=batches.keep_latest("k"))
     every = batches.StreamTable(spark, f"{scratch_dir}/every", sort_by="k")

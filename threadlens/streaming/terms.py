@@ -44,9 +44,10 @@ def window_rows(landed: DataFrame, seconds: int = 60, arrived: Column | None = N
 
 
 def window_histogram(rows: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """How many documents of each window hold each word how often."""
-    docs = rows.select(WINDOW_KEY, tokens(F.col("comment"), stop_words).alias("tokens"))
-    return tfidf.histogram(docs, [WINDOW_KEY])
+    """How many documents of each window hold each word how often, and when the last of
+    them ``arrived``."""
+    docs = rows.select(WINDOW_KEY, ARRIVED, tokens(F.col("comment"), stop_words).alias("tokens"))
+    return tfidf.histogram(docs, [WINDOW_KEY], latest=[ARRIVED])
 
 
 def added_up(histograms: DataFrame) -> DataFrame:
@@ -82,17 +83,17 @@ def rescore_batch(
     def run(rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
         history = batches.StreamTable(spark, history_path, WINDOW_KEY, added_up)
-        rows.persist(StorageLevel.MEMORY_AND_DISK)
+        new = window_histogram(rows, stop_words).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            touched = rows.groupBy(WINDOW_KEY).agg(F.max(ARRIVED).alias("rescored_at"))
-            history.append(window_histogram(rows, stop_words), batch_id)
+            touched = new.groupBy(WINDOW_KEY).agg(F.max(ARRIVED).alias("rescored_at"))
+            history.append(new.drop(ARRIVED), batch_id)
             near = batches.near_values(F.col(WINDOW_KEY), touched.select(WINDOW_KEY))
             cells = history.read().where(near).join(touched.select(WINDOW_KEY), WINDOW_KEY, "left_semi")
             ranking = rankings(tfidf.merged_histogram(cells, [WINDOW_KEY]), seconds, k, vocab_size)
             ranking = ranking.join(touched, WINDOW_KEY).select("word", "tfidf", "rank", *WINDOW, "rescored_at")
             batches.write_batch(ranking, result_path, batch_id, batches.keep_latest("window_start"))
         finally:
-            rows.unpersist()
+            new.unpersist()
 
     return run
 
