@@ -36,8 +36,9 @@ def reply_notices(replies: DataFrame, parents: DataFrame) -> DataFrame:
 
 
 def mention_notices(deliveries: DataFrame, comments: DataFrame) -> DataFrame:
-    """A notice to every user whom a comment names in any of these deliveries."""
-    named = deliveries.select("comment_id", "retrieved_at", F.explode(F.array_distinct(mentioned_users(F.col("body")))).alias("to_user"))
+    """A notice to every user whom a comment names in any of these deliveries, given with
+    the users ``named``."""
+    named = deliveries.select("comment_id", "retrieved_at", F.explode("named").alias("to_user"))
     named = named.groupBy("comment_id", "to_user").agg(F.min("retrieved_at").alias("notified_at"))
     author = comments.select("comment_id", F.col("author").alias("from_author"))
     return named.join(author, "comment_id").withColumn("kind", F.lit(MENTION)).select(*NOTICE)
@@ -53,7 +54,9 @@ def notify_batch(folder: str):
         notices = batches.StreamTable(spark, f"{folder}/notices", sort_by="comment_id")
         before = F.col(batches.BATCH_COLUMN) < batch_id  # a batch that runs again must not see itself
         near = lambda column, ids: batches.near_values(F.col(column), ids)
-        rows.persist(StorageLevel.MEMORY_AND_DISK)
+        # the batch is read several times, its texts only here
+        named = F.array_distinct(mentioned_users(F.col("body"))).alias("named")
+        rows = rows.select("comment_id", "parent_id", "author", "retrieved_at", named).persist(StorageLevel.MEMORY_AND_DISK)
         new = None
         try:
             ids = rows.select(F.explode(F.array("comment_id", "parent_id")).alias("id")).where("id IS NOT NULL")
