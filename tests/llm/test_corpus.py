@@ -18,6 +18,7 @@ import corpus_pipeline
 from threadlens.llm import (
     contamination, fingerprints, language_model, near_copies, pieces, quality, repeats, token_counts, toxicity, warc,
 )
+from threadlens.llm.components import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row int, key string"
 
@@ -134,6 +135,29 @@ def test_edited_copies_are_found_by_words(spark):
     assert len(far) > 50 and not any(far)
 
 
+def test_texts_of_one_component_hardly_meet(spark):
+    # component, length and place of the run for each text; the last two texts are other components
+    rows = [(f"{k}", 100, k % 12, "r", "big", True) for k in range(200)] + [("x", 99, 3, "r", "x", True), ("y", 80, 0, "r", "y", False)]
+    rarest = spark.createDataFrame(rows, "key string, size int, at int, run string, component string, apart boolean")
+    found = near_copies.meetings(rarest).select("a.key", "b.key", "a.component", "b.component").collect()
+    enough = lambda a, b: min(a[1] - a[2], b[1] - b[2]) >= (a[1] + b[1]) * 0.8 / 1.8 - 1e-6
+    want = Counter((a[0], b[0]) for a in rows if a[5] for b in rows if a[4] != b[4] and enough(a, b))
+    assert Counter((a, b) for a, b, c, d in found if c != d) == want
+    assert len(found) <= 2 * want.total()
+
+
+def test_components_equal_a_plain_search(spark, scratch_dir):
+    pick = random.Random(5)
+    edges = [(pick.randrange(300), pick.randrange(300, 600)) for _ in range(250)] + [(k + 1, k) for k in range(1000, 1008)] + [(7, 2000 + k) for k in range(50)]
+    least = {n: n for e in edges for n in e}
+    for _ in least:
+        for a, b in edges:
+            least[a] = least[b] = min(least[a], least[b])
+    found = components(spark.createDataFrame(edges, "a long, b long"), f"{scratch_dir}/some").collect()
+    assert same_rows(found, least.items())
+    assert components(spark.createDataFrame([], "a long, b long"), f"{scratch_dir}/none").count() == 0
+
+
 def test_repeated_windows_go(documents, empty):
     values = [(i, (t or "").encode()) for i, t in TEXTS]
     width = repeats.WINDOW

@@ -8,25 +8,29 @@ from pyspark.sql import functions as F
 
 def components(edges: DataFrame, folder: str) -> DataFrame:
     """``node`` and ``component``, the least node it is connected to, for every node of
-    the edges ``a`` - ``b``. Each round takes the least label among the neighbours and
-    then the label of that label, so distances halve; rounds are written to ``folder``,
-    which must be new."""
+    the edges ``a`` - ``b`` between different nodes. Each round merges every node with its
+    least neighbour and goes on with the edges that are left between merged nodes, so few
+    rows take part in later rounds. It takes few rounds where the order of nodes has nothing
+    to do with the edges, as with hashes. Rounds are written to ``folder``, which must be new."""
     spark = edges.sparkSession
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both.write.parquet(f"{folder}/edges")
-    both = spark.read.parquet(f"{folder}/edges")
-    found = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least")).select("node", F.least("node", "least").alias("label"))
-    k = 0
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    rounds: list[DataFrame] = []
     while True:
-        found.write.parquet(f"{folder}/{k}")
-        labels = spark.read.parquet(f"{folder}/{k}")
-        if k and not labels.where("changed").limit(1).count():
-            return labels.select("node", F.col("label").alias("component"))
-        k += 1
-        labels = labels.select("node", "label")
-        near = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near"))
-        stepped = labels.join(near, "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
-        of_label = labels.select(F.col("node").alias("label"), F.col("label").alias("further"))
-        found = stepped.join(of_label, "label").select(
-            "node", F.least("label", "further").alias("label"), (F.least("label", "further") < F.col("old")).alias("changed")
-        )
+        ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        edges = written(ordered.where("a < b").distinct(), f"edges_{len(rounds)}")
+        if rounds and edges.isEmpty():
+            break
+        least = edges.select(F.col("b").alias("node"), "a").unionByName(edges.select(F.col("a").alias("node"), "a"))
+        merged = written(least.groupBy("node").agg(F.min("a").alias("label")), f"merged_{len(rounds)}")
+        rounds.append(merged)
+        of_a, of_b = (merged.select(F.col("node").alias(k), F.col("label").alias(f"label_{k}")) for k in "ab")
+        edges = edges.join(of_a, "a").join(of_b, "b").select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))
+    found = rounds.pop().withColumnRenamed("label", "component")
+    while rounds:
+        later = found.withColumnRenamed("node", "label")
+        found = rounds.pop().join(later, "label", "left").select("node", F.coalesce("component", "label").alias("component"))
+    return written(found, "found")

@@ -17,6 +17,7 @@ share one. So no group is compared pair by pair. Exact copies count as one text
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -36,6 +37,8 @@ SKETCHES, SAMPLED = 24, 2
 #: Sketches that a text shares with others at least if it has 0.8 of its runs in common with
 #: one: 15 on average, fewer than this once in 5,000 times.
 LEAST_SHARED = 7
+#: How much longer the longest texts of a band are than its shortest.
+BAND = 1.05
 
 #: Texts whose runs are listed at a time.
 TOGETHER = 250
@@ -180,6 +183,33 @@ def rarest_runs(texts: DataFrame) -> DataFrame:
     )
 
 
+def meetings(rarest: DataFrame) -> DataFrame:
+    """Rows ``a`` and ``b`` of texts of different components that share one of their rarest
+    runs, ``a`` being ``apart``, where what they can still share from this run on is enough
+    to be near. Some rows of one component are among them.
+
+    The largest component of a run is not joined with itself, so that no more rows of one
+    component meet than of different ones, and texts only meet those of a length that
+    their place of the run allows."""
+    sizes = rarest.groupBy("run", "component").agg(F.count("*").alias("n")).groupBy("run")
+    largest = sizes.agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("n")).where("n > 1")
+    mixed = rarest.join(largest.select("run", F.col("most.component").alias("largest")), "run")
+    within = F.col("component") == F.col("largest")
+    needed = SIMILARITY / (1 + SIMILARITY)  # of the runs of both that near texts share
+
+    def band(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(BAND))
+
+    longest = (F.col("size") - F.col("at")) / needed - F.col("size")
+    bands = F.sequence(band(F.col("size") * SIMILARITY - 1e-3), band(longest + 1e-3))
+    a = mixed.where("apart").withColumn("band", F.explode(bands))
+    a = a.withColumn("within", F.explode(F.when(within, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))).alias("a")
+    b = mixed.select("*", within.alias("within"), band(F.col("size")).alias("band")).alias("b")
+    left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+    same = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in ("run", "within", "band")]
+    return a.join(b, same).where(left >= needed * (F.col("a.size") + F.col("b.size")) - 1e-6)
+
+
 def near(a: Column, b: Column) -> Column:
     """Whether two texts, given as their ``words``, are near."""
 
@@ -259,17 +289,18 @@ def near_copies(documents: DataFrame) -> DataFrame:
     words = rows.join(open_, "key", "left_semi").groupBy("key").agg(F.first("words").alias("words"))
     rarest_runs(words).join(open_, "key").write.parquet(f"{folder}/rarest")
     rarest = spark.read.parquet(f"{folder}/rarest")
-    a, b = rarest.where("apart").alias("a"), rarest.alias("b")
-    # what two texts can still share from this run on must be enough to be near
-    left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    alike = left >= SIMILARITY / (1 + SIMILARITY) * (F.col("a.size") + F.col("b.size")) - 1e-6
-    more = a.join(b, F.col("a.run") == F.col("b.run")).where((F.col("a.component") != F.col("b.component")) & alike)
+    more = meetings(rarest).where("a.component <> b.component")
     second = verified(more.select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b")).distinct(), "second")
 
     links = first.where("linked").unionByName(second.where("linked")).select("a", "b")
-    found = components(links, f"{folder}/components")
     counted = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
-    classes = found.withColumnRenamed("node", "key").join(counted, "key")
+    # the second links connect components of the first
+    for end in ("a", "b"):
+        of_end = joined.select(F.col("node").alias(end), "component")
+        second = second.where("linked").join(of_end, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    merged = components(second, f"{folder}/merged").select(F.col("node").alias("component"), F.col("component").alias("least"))
+    classes = counted.join(joined.withColumnRenamed("node", "key"), "key", "left").select("key", "links", component)
+    classes = classes.join(merged, "component", "left").select("key", "links", F.coalesce("least", "component").alias("component"))
     ids = rows.groupBy("key").agg(F.min("doc_id").alias("first_id")).join(classes, "key", "left")
     ids = ids.select("key", "first_id", component, F.coalesce("links", F.lit(0)).alias("links"))
     least = ids.groupBy("component").agg(F.min(F.struct("first_id", "key")).alias("least"))
