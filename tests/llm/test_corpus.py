@@ -181,6 +181,14 @@ def test_passages_of_over_50_words_go(spark):
     assert {r.doc_id: r.text for r in found} == {1: f"One  two {short} three", 2: f"Four {short} five  six", 3: None, 4: ""}
 
 
+def test_tasks_that_search_texts_need_one_python_worker(documents, capsys):
+    texts = documents.select("text", near_copies.text_key(F.col("text")).alias("key")).where("key IS NOT NULL")
+    texts.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    repeats.repeated_spans(documents, repeats.PASSAGE_WORDS * repeats.CODE, by_words=True).explain()
+    assert "ArrowEvalPython" not in capsys.readouterr().out
+
+
 def test_fingerprints_ignore_order_and_add_up(spark, documents, empty):
     found = fingerprints.edited_fingerprints(documents).collect()
     order = sorted(TEXTS, key=lambda x: (x[0] is None, -(x[0] or 0), x[1] or ""))

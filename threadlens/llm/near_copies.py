@@ -164,7 +164,8 @@ def labelled(words: Column) -> Column:
                     found.append(labelled_runs(arrays.Words(word, none, none, none, arrays.mixed(word + np.uint64(1))))[1].view(np.int64))
                 yield pa.array(found, pa.list_(pa.int64()))
 
-    return runs(words)
+    # Spark would evaluate it again to filter by it
+    return runs.asNondeterministic()(words)
 
 
 def rarest_runs(texts: DataFrame) -> DataFrame:
@@ -232,7 +233,8 @@ def text_key(text: Column) -> Column:
             blocks = ((arrays.words(d, b), len(b) - 1) for _, d, b in arrays.byte_blocks(texts))
             yield pa.array([k.tobytes() for w, n in blocks for k in text_keys(w, n)], pa.binary())
 
-    return keys(text)
+    # Spark would evaluate it again to filter by it
+    return keys.asNondeterministic()(text)
 
 
 def near_copies(documents: DataFrame) -> DataFrame:
